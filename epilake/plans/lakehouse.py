@@ -390,8 +390,8 @@ def _describe_sql() -> str:
     parts = [
         f"SELECT '{name}' AS table_name, column_name, count_star() AS row_count, "
         f"count_star() - count(value) AS null_count "
-        f"FROM (UNPIVOT (SELECT * FROM ({query})) ON COLUMNS(*) INTO NAME column_name VALUE value "
-        f"INCLUDE NULLS) GROUP BY column_name"
+        f"FROM (FROM (SELECT CAST(COLUMNS(*) AS VARCHAR) FROM ({query})) "
+        f"UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))) GROUP BY column_name"
         for name, query in tables.items()
     ]
     return with_ctes(

@@ -72,13 +72,20 @@ def csv_export(df: DataFrame, path: str, single_file: bool = False) -> None:
 
 
 def csv_read_back(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read a folder written by ``csv_export`` with the given schema."""
+    """Read a folder written by ``csv_export`` with the given schema.
+
+    An unquoted empty field is NULL and a quoted one (``""``) an empty
+    string.  Spark turns any field equal to ``nullValue`` into NULL after
+    parsing, so the reader's ``nullValue`` is set to a NUL character, which
+    never occurs in the exported text.
+    """
     return (
         spark.read.schema(schema)
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
-        .option("nullValue", "")
+        .option("nullValue", "\u0000")
+        .option("emptyValue", "")
         .option("mode", "FAILFAST")
         .csv(path)
     )

@@ -17,6 +17,7 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Callable, Iterable
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -50,6 +51,8 @@ from epilake.sources.tables import (
 log = logging.getLogger(__name__)
 
 MANIFEST = "_manifest"
+# Tables built at the same time when their inputs are ready.
+BUILD_THREADS = 4
 MANIFEST_SCHEMA = StructType(
     [
         StructField("table_name", StringType(), False),
@@ -115,7 +118,7 @@ def _missing(err: AnalysisException) -> bool:
 def read_manifest(spark: SparkSession, root: str) -> dict[str, dict]:
     """Latest manifest entry per table (empty before the first write)."""
     try:
-        entries = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{root}/{MANIFEST}")
+        entries = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{root}/{MANIFEST}/*")
         latest = entries.groupBy("table_name").agg(
             F.max_by(F.struct("rows", "token", "upstream"), "written_at").alias("e")
         )
@@ -127,10 +130,16 @@ def read_manifest(spark: SparkSession, root: str) -> dict[str, dict]:
 
 
 def _record(spark: SparkSession, root: str, table: str, rows: int, token: str, upstream: str) -> None:
-    entry = spark.createDataFrame(
-        [(table, rows, token, upstream)], "table_name string, rows long, token string, upstream string"
-    ).withColumn("written_at", F.current_timestamp())
-    entry.coalesce(1).write.mode("append").parquet(f"{root}/{MANIFEST}")
+    """Append one manifest entry, in a folder of its own so that concurrent
+    table builds never share a commit directory."""
+    entry = spark.range(1).select(
+        F.lit(table).alias("table_name"),
+        F.lit(rows).cast("long").alias("rows"),
+        F.lit(token).alias("token"),
+        F.lit(upstream).alias("upstream"),
+        F.current_timestamp().alias("written_at"),
+    )
+    entry.coalesce(1).write.mode("errorifexists").parquet(f"{root}/{MANIFEST}/{token}")
 
 
 def _stored_rows(spark: SparkSession, root: str, step: Step) -> int | None:
@@ -178,27 +187,41 @@ def build_lakehouse(
         log.warning("daily feed missing at %s; skipping %s", feed_path(source_dir, "daily_reports"), DAILY_TABLES)
 
     manifest = read_manifest(spark, root) if resume else {}
+    planned = [
+        step for step in STEPS
+        if step.table in wanted and not (step.table in DAILY_TABLES and not daily_ok)
+    ]
+    planned_tables = {step.table for step in planned}
     tokens: dict[str, str] = {}
-    done: list[str] = []
-    for step in STEPS:
-        if step.table not in wanted or (step.table in DAILY_TABLES and not daily_ok):
-            continue
+
+    def run(step: Step) -> str:
         if step.feed is not None:
             upstream = f"{feed_path(source_dir, step.feed)}#{read_feed(spark, source_dir, step.feed).count()}"
         else:
             upstream = ",".join(tokens.get(dep) or _need(manifest, dep) for dep in step.inputs)
         entry = manifest.get(step.table)
         if entry and entry["upstream"] == upstream and _stored_rows(spark, root, step) == entry["rows"]:
-            tokens[step.table] = entry["token"]
-            done.append(step.table)
-            continue
-        write_table(step.build(spark, source_dir, root), root, step.zone, step.name)
-        rows = read_table(spark, root, step.zone, step.name).count()
+            return entry["token"]
+        rows = write_table(step.build(spark, source_dir, root), root, step.zone, step.name)
         token = uuid.uuid4().hex
         _record(spark, root, step.table, rows, token, upstream)
-        tokens[step.table] = token
-        done.append(step.table)
-    return done
+        return token
+
+    # Tables whose inputs are ready are built concurrently (the two feeds'
+    # chains, and the tables derived from the same parent); Spark schedules
+    # their jobs side by side.
+    pending = list(planned)
+    running = {}
+    with ThreadPoolExecutor(max_workers=BUILD_THREADS) as pool:
+        while pending or running:
+            for step in [s for s in pending if all(d in tokens or d not in planned_tables for d in s.inputs)]:
+                pending.remove(step)
+                running[pool.submit(run, step)] = step
+            finished, _ = wait(running, return_when=FIRST_COMPLETED)
+            for future in finished:
+                step = running.pop(future)
+                tokens[step.table] = future.result()
+    return [step.table for step in planned]
 
 
 def _need(manifest: dict[str, dict], table: str) -> str:

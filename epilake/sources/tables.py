@@ -8,7 +8,7 @@ stage reads the stored zone before it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 ZONES = ("bronze", "silver", "gold")
@@ -31,8 +31,9 @@ def write_table(
     name: str,
     fmt: str = "parquet",
     partition_by: list[str] | None = None,
-) -> str:
-    """Replace the zone table ``<root>/<zone>/<name>`` with ``df``; returns its path.
+) -> int:
+    """Replace the zone table ``<root>/<zone>/<name>`` with ``df``; returns the
+    number of rows written, observed during the write itself (no second pass).
 
     Fails if ``df`` reads the very table it would replace.
     """
@@ -40,11 +41,12 @@ def write_table(
     target = _normalise(path) + "/"
     if any(_normalise(f).startswith(target) for f in df.inputFiles()):
         raise ValueError(f"refusing to overwrite {path}: the same plan reads it")
-    writer = df.write.format(fmt).mode("overwrite")
+    written = Observation(f"rows_{zone}_{name}")
+    writer = df.observe(written, F.count(F.lit(1)).alias("rows")).write.format(fmt).mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
-    return path
+    return int(written.get["rows"])
 
 
 def read_table(spark: SparkSession, root: str, zone: str, name: str, fmt: str = "parquet") -> DataFrame:

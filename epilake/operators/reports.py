@@ -147,6 +147,24 @@ def deaths_by_month(silver: DataFrame, by_region: bool = False) -> DataFrame:
     return silver.groupBy(*keys).agg(F.sum("new_deaths").alias("monthly_new_deaths"))
 
 
+def month_keys(months) -> list[tuple[int, int]]:
+    """Sorted distinct (year, month) pairs of ``yyyy-MM`` texts."""
+    keys = sorted({(int(m[:4]), int(m[5:7])) for m in months})
+    if not keys:
+        raise ValueError("months must name at least one yyyy-MM month")
+    return keys
+
+
+def report_text_range(months) -> tuple[str, str]:
+    """Half-open text range ``[first day, day after the last month)`` of the
+    months.  Valid ``yyyy-MM-dd`` texts sort like their dates, so this range
+    can prefilter raw report dates at the Parquet scan before parsing."""
+    keys = month_keys(months)
+    (y0, m0), (y1, m1) = keys[0], keys[-1]
+    y_after, m_after = (y1 + 1, 1) if m1 == 12 else (y1, m1 + 1)
+    return f"{y0:04d}-{m0:02d}-01", f"{y_after:04d}-{m_after:02d}-01"
+
+
 def monthly_deaths_report(silver: DataFrame, months=DEFAULT_MONTHS) -> DataFrame:
     """Deaths of the chosen ``yyyy-MM`` months, labelled and in month order.
 
@@ -154,9 +172,7 @@ def monthly_deaths_report(silver: DataFrame, months=DEFAULT_MONTHS) -> DataFrame
     predicate; a date range around it is applied first, so when Silver is a
     stored table, Parquet row groups outside the range are skipped.
     """
-    keys = sorted({(int(m[:4]), int(m[5:7])) for m in months})
-    if not keys:
-        raise ValueError("months must name at least one yyyy-MM month")
+    keys = month_keys(months)
     first = F.make_date(F.lit(keys[0][0]), F.lit(keys[0][1]), F.lit(1))
     last_y, last_m = keys[-1]
     after = F.add_months(F.make_date(F.lit(last_y), F.lit(last_m), F.lit(1)), 1)

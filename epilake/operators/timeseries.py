@@ -41,8 +41,10 @@ def date_bounds(obs: DataFrame, date: str = "date_updated") -> DataFrame:
 
 
 def bound_columns(obs: DataFrame, date: str = "date_updated") -> tuple[Column, Column]:
-    """Calendar bounds as scalar subqueries, usable inside any projection."""
-    return obs.select(F.min(date)).scalar(), obs.select(F.max(date)).scalar()
+    """Calendar bounds from one scalar subquery (one pass over ``obs``),
+    usable inside any projection; Spark evaluates it once and inlines it."""
+    bounds = obs.select(F.struct(F.min(date).alias("lo"), F.max(date).alias("hi"))).scalar()
+    return bounds.getField("lo"), bounds.getField("hi")
 
 
 def calendar(obs: DataFrame, date: str = "date_updated", start=None, end=None) -> DataFrame:

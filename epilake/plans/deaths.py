@@ -8,7 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
 from epilake.operators import reports, stats
+from epilake.operators.cleaning import silver_deaths
 from epilake.plans import inputs
 from epilake.plans.sql_fragments import (
     DATED_DAILY_CTE,
@@ -20,7 +23,7 @@ from epilake.plans.sql_fragments import (
     with_ctes,
 )
 from epilake.plans.vaccination import latest_status
-from epilake.sources.feeds import vaccination_reports
+from epilake.sources.feeds import daily_reports, vaccination_reports
 
 _DEATHS = with_ctes(SILVER_DEATHS_CTE)
 
@@ -48,8 +51,15 @@ FROM deaths GROUP BY 1, 2, 3"""
 
 
 def monthly_deaths_report(spark: SparkSession, source_dir: str, months=reports.DEFAULT_MONTHS) -> DataFrame:
-    """Worldwide deaths of the chosen months, labelled, for the monthly chart."""
-    return reports.monthly_deaths_report(inputs.silver_death_rows(spark, source_dir), months)
+    """Worldwide deaths of the chosen months, labelled, for the monthly chart.
+
+    The raw report-date text is range-filtered first, which Spark pushes to
+    the Parquet scan; strict parsing still decides which rows are dated.
+    """
+    lo, hi = reports.report_text_range(months)
+    text = F.col("Date_reported")
+    raw = daily_reports(spark, source_dir).filter((text >= lo) & (text < hi))
+    return reports.monthly_deaths_report(silver_deaths(raw), months)
 
 
 MONTHLY_DEATHS_REPORT_SQL = _DEATHS + """

@@ -241,3 +241,28 @@ def vaccination_vs_mortality(obs: DataFrame, silver_deaths_rows: DataFrame) -> D
         F.sum("new_deaths").alias("total_new_deaths")
     )
     return latest.join(deaths, latest["country"] == deaths["_dc"], "left").drop("_dc")
+
+
+def case_fatality(dated_daily: DataFrame) -> DataFrame:
+    """Cases, deaths and deaths per 100 cases per region and calendar month.
+
+    Input: daily rows with a valid ``report_date``; NULL counts are skipped,
+    and the ratio is NULL unless the month's cases are positive.
+    """
+    d = F.col("report_date")
+    monthly = dated_daily.groupBy(
+        F.col("WHO_region").alias("who_region"), F.year(d).alias("year"), F.month(d).alias("month")
+    ).agg(F.sum("New_cases").alias("new_cases"), F.sum("New_deaths").alias("new_deaths"))
+    return monthly.withColumn(
+        "deaths_per_100_cases", per_population("new_deaths", "new_cases", 100)
+    )
+
+
+def weekly_totals(dated_daily: DataFrame) -> DataFrame:
+    """Cases, deaths and row counts per country and Monday-to-Sunday week."""
+    week_start = F.date_trunc("week", F.col("report_date")).cast("date")
+    return dated_daily.groupBy(F.col("Country").alias("country"), week_start.alias("week_start")).agg(
+        F.sum("New_cases").alias("new_cases"),
+        F.sum("New_deaths").alias("new_deaths"),
+        F.count(F.lit(1)).alias("rows"),
+    )

@@ -191,3 +191,30 @@ def deaths_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily deaths forecast per country for the four weeks after its last report."""
     daily = reports.deaths_by_day(inputs.silver_death_rows(spark, source_dir), "country")
     return stats.forecast_deaths(daily)
+
+
+def case_fatality_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Deaths per 100 reported cases per WHO region and calendar month."""
+    return reports.case_fatality(inputs.dated_daily(spark, source_dir))
+
+
+CASE_FATALITY_BY_REGION_SQL = with_ctes(DATED_DAILY_CTE) + """
+, monthly AS (
+  SELECT WHO_region AS who_region, CAST(year(report_date) AS INTEGER) AS year,
+         CAST(month(report_date) AS INTEGER) AS month,
+         CAST(sum(New_cases) AS BIGINT) AS new_cases, CAST(sum(New_deaths) AS BIGINT) AS new_deaths
+  FROM dated GROUP BY 1, 2, 3)
+SELECT *, CASE WHEN new_cases > 0 THEN 100.0 * new_deaths / new_cases END AS deaths_per_100_cases
+FROM monthly"""
+
+
+def weekly_cases_and_deaths(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cases and deaths per country and Monday-to-Sunday week of report date."""
+    return reports.weekly_totals(inputs.dated_daily(spark, source_dir))
+
+
+WEEKLY_CASES_AND_DEATHS_SQL = with_ctes(DATED_DAILY_CTE) + """
+SELECT Country AS country, CAST(date_trunc('week', report_date) AS DATE) AS week_start,
+       CAST(sum(New_cases) AS BIGINT) AS new_cases, CAST(sum(New_deaths) AS BIGINT) AS new_deaths,
+       count(*) AS rows
+FROM dated GROUP BY 1, 2"""

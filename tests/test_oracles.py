@@ -73,6 +73,8 @@ JOBS = {
     "region_totals_table": (lakehouse.region_totals_table, lakehouse.REGION_TOTALS_TABLE_SQL),
     "country_average_table": (lakehouse.country_average_table, lakehouse.COUNTRY_AVERAGE_TABLE_SQL),
     "star_csv_export": (lakehouse.star_csv_export, lakehouse.STAR_CSV_EXPORT_SQL),
+    "case_fatality_by_region": (deaths.case_fatality_by_region, deaths.CASE_FATALITY_BY_REGION_SQL),
+    "weekly_cases_and_deaths": (deaths.weekly_cases_and_deaths, deaths.WEEKLY_CASES_AND_DEATHS_SQL),
 }
 
 

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 # Report dates arrive as text; only this exact layout is accepted.
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-ISO_DATE_FORMAT = "yyyy-MM-dd"
 
 # Season names by month: 3-5 Spring, 6-8 Summer, 9-11 Fall, anything else Winter.
 SEASONS = (("Spring", 3, 5), ("Summer", 6, 8), ("Fall", 9, 11))
@@ -24,14 +23,14 @@ def _col(c: Column | str) -> Column:
 def parse_date(c: Column | str) -> Column:
     """Text exactly ``yyyy-MM-dd`` naming a real calendar day, as a date; else NULL.
 
-    ``try_to_date`` returns NULL instead of failing under ANSI mode, and its
-    strict resolver rejects days such as ``2023-02-30``.  The pattern check
-    rejects other layouts (``20220515``, ``31/12/2022``, padded text).
+    The pattern check admits only that exact layout (rejecting ``20220515``,
+    ``31/12/2022``, ``2023-1-05`` and padded text); the cast then turns
+    impossible days such as ``2023-02-30`` into NULL instead of failing under
+    ANSI mode.  A plain cast is much cheaper per row than a formatter-based
+    parse, and on this layout the two agree.
     """
     c = _col(c)
-    return F.when(
-        (F.length(c) == 10) & c.rlike(ISO_DATE_PATTERN), F.try_to_date(c, ISO_DATE_FORMAT)
-    )
+    return F.when((F.length(c) == 10) & c.rlike(ISO_DATE_PATTERN), c.try_cast("date"))
 
 
 def date_parts(d: Column | str) -> dict[str, Column]:

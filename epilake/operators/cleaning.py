@@ -14,6 +14,9 @@ from epilake.functions import is_finite, parse_date
 # Vaccination columns that Silver leaves out.
 VACCINATION_DROPPED = ("VACCINES_USED", "NUMBER_VACCINES_TYPES_USED", "DATA_SOURCE")
 UNKNOWN_REGION = "Unknown"
+# Characters trimmed before testing a name for blankness: space, tab, line
+# feed, carriage return, form feed and vertical tab.
+WHITE_SPACE = " \t\n\r\f\v"
 
 # The four vaccination measures kept in the Gold fact.
 VACCINATION_MEASURES = (
@@ -71,9 +74,20 @@ def dated_daily_rows(daily: DataFrame, date_col: str = "report_date") -> DataFra
 
 
 def _reasons(checks: list[tuple[str, Column]]) -> Column:
-    """Array of the names of failed checks, in the order given."""
-    flagged = [F.when(cond, F.lit(name)) for name, cond in checks]
-    return F.filter(F.array(*flagged), lambda x: x.isNotNull())
+    """Array of the names of failed checks, in the order given.
+
+    Built by concatenating one-element or empty arrays, which stays inside
+    generated code (a higher-order ``filter`` would be interpreted per row).
+    """
+    none = F.array().cast("array<string>")
+    return F.concat(*[F.when(cond, F.array(F.lit(name))).otherwise(none) for name, cond in checks])
+
+
+def _any_failed(checks: list[tuple[str, Column]]) -> Column:
+    out = None
+    for _, cond in checks:
+        out = cond if out is None else (out | cond)
+    return out
 
 
 def daily_checks() -> list[tuple[str, Column]]:
@@ -84,7 +98,7 @@ def daily_checks() -> list[tuple[str, Column]]:
     """
     return [
         ("bad_date", parse_date("Date_reported").isNull()),
-        ("blank_country", F.coalesce(F.col("Country"), F.lit("")).rlike(r"^\s*$")),
+        ("blank_country", F.btrim(F.coalesce(F.col("Country"), F.lit("")), F.lit(WHITE_SPACE)) == ""),
         (
             "negative_cumulative",
             F.coalesce(F.col("Cumulative_cases") < 0, F.lit(False))
@@ -115,10 +129,9 @@ def with_reasons(df: DataFrame, checks: list[tuple[str, Column]]) -> DataFrame:
 def split_quarantine(df: DataFrame, checks: list[tuple[str, Column]]) -> tuple[DataFrame, DataFrame]:
     """Split rows into (quarantined with reasons, clean).
 
-    Both sides come from one projection; a row lands on exactly one side, so
+    Every check is a non-NULL boolean, so a row lands on exactly one side and
     quarantined plus clean rows equal the input.
     """
-    flagged = with_reasons(df, checks)
-    failed = flagged.filter(F.size("reasons") > 0)
-    clean = flagged.filter(F.size("reasons") == 0).drop("reasons")
+    failed = df.filter(_any_failed(checks)).withColumn("reasons", _reasons(checks))
+    clean = df.filter(~_any_failed(checks))
     return failed, clean

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from epilake.functions import parse_date
-from epilake.operators.cleaning import daily_checks, silver_deaths, with_reasons
+from epilake.operators.cleaning import daily_checks, silver_deaths, split_quarantine
 from epilake.operators.upsert import (
     latest_report_per_country,
     vaccination_current,
@@ -74,9 +74,7 @@ def quarantine_daily(
     """Divert daily rows failing validation, with reasons, to ``quarantine``
     and pass the others on to ``clean``; two queries with their own sinks and
     checkpoints, so each side is exactly once."""
-    flagged = with_reasons(stream, daily_checks())
-    failed = flagged.filter(F.size("reasons") > 0)
-    passed = flagged.filter(F.size("reasons") == 0).drop("reasons")
+    failed, passed = split_quarantine(stream, daily_checks())
     q1 = append_to_table(failed, quarantine, f"{checkpoint}/quarantine", available_now)
     q2 = append_to_table(passed, clean, f"{checkpoint}/clean", available_now)
     return q1, q2

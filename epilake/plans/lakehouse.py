@@ -69,7 +69,7 @@ class Step:
     zone: str
     name: str
     inputs: tuple[str, ...]
-    build: Callable[..., DataFrame]
+    build: Callable[..., DataFrame] | None
     feed: str | None = None
 
     @property
@@ -82,8 +82,7 @@ def _stored(zone: str, name: str):
 
 
 STEPS = (
-    Step("bronze", "vaccination_data", (), lambda s, d, r: read_feed(s, d, "vaccination_reports"),
-         feed="vaccination_reports"),
+    Step("bronze", "vaccination_data", (), None, feed="vaccination_reports"),
     Step("silver", "vaccination_data_cleaned", ("bronze/vaccination_data",),
          lambda s, d, r: silver_vaccinations(_stored("bronze", "vaccination_data")(s, d, r))),
     Step("gold", "fact_covid_vaccinations", ("silver/vaccination_data_cleaned",),
@@ -100,8 +99,7 @@ STEPS = (
          lambda s, d, r: reports.avg_by_country(_stored("gold", "fact_covid_vaccinations")(s, d, r))),
     Step("gold", "enriched_dimension_date", ("gold/dimension_date",),
          lambda s, d, r: dim_date_enriched(_stored("gold", "dimension_date")(s, d, r))),
-    Step("bronze", "who_covid_daily_cases", (), lambda s, d, r: read_feed(s, d, "daily_reports"),
-         feed="daily_reports"),
+    Step("bronze", "who_covid_daily_cases", (), None, feed="daily_reports"),
     Step("silver", "who_covid_daily_deaths_cleaned", ("bronze/who_covid_daily_cases",),
          lambda s, d, r: silver_deaths(_stored("bronze", "who_covid_daily_cases")(s, d, r))),
 )
@@ -151,9 +149,9 @@ def _stored_rows(spark: SparkSession, root: str, step: Step) -> int | None:
         raise
 
 
-def feed_available(spark: SparkSession, source_dir: str, feed: str) -> bool:
+def feed_available(spark: SparkSession, source_dir: str, feed: str, fmt: str = "parquet") -> bool:
     try:
-        read_feed(spark, source_dir, feed)
+        read_feed(spark, source_dir, feed, fmt)
         return True
     except AnalysisException as err:
         if _missing(err):
@@ -168,23 +166,28 @@ def build_lakehouse(
     tables: Iterable[str] | None = None,
     include_daily: bool = True,
     resume: bool = True,
+    feed_format: str = "parquet",
 ) -> list[str]:
     """Build the stored tables under ``root``; returns the tables written or kept.
 
     ``tables`` limits the build to some ``zone/name`` tables (their inputs
     must then be stored and complete).  The vaccination feed is required; the
     daily feed is optional: when it is absent its two tables are skipped with
-    a warning.  Any other error stops the build.
+    a warning.  Any other error stops the build.  ``feed_format`` is
+    ``parquet`` or ``csv`` (header row, declared schema).
     """
     wanted = set(tables) if tables is not None else set(STEP_BY_TABLE)
     unknown = wanted - set(STEP_BY_TABLE)
     if unknown:
         raise ValueError(f"unknown tables {sorted(unknown)}")
-    if not feed_available(spark, source_dir, "vaccination_reports"):
-        raise FileNotFoundError(f"vaccination feed missing: {feed_path(source_dir, 'vaccination_reports')}")
-    daily_ok = include_daily and feed_available(spark, source_dir, "daily_reports")
+    vacc_path = feed_path(source_dir, "vaccination_reports", feed_format)
+    if not feed_available(spark, source_dir, "vaccination_reports", feed_format):
+        raise FileNotFoundError(f"vaccination feed missing: {vacc_path}")
+    daily_ok = include_daily and feed_available(spark, source_dir, "daily_reports", feed_format)
     if include_daily and not daily_ok:
-        log.warning("daily feed missing at %s; skipping %s", feed_path(source_dir, "daily_reports"), DAILY_TABLES)
+        log.warning(
+            "daily feed missing at %s; skipping %s", feed_path(source_dir, "daily_reports", feed_format), DAILY_TABLES
+        )
 
     manifest = read_manifest(spark, root) if resume else {}
     planned = [
@@ -196,13 +199,15 @@ def build_lakehouse(
 
     def run(step: Step) -> str:
         if step.feed is not None:
-            upstream = f"{feed_path(source_dir, step.feed)}#{read_feed(spark, source_dir, step.feed).count()}"
+            feed = read_feed(spark, source_dir, step.feed, feed_format)
+            upstream = f"{feed_path(source_dir, step.feed, feed_format)}#{feed.count()}"
         else:
             upstream = ",".join(tokens.get(dep) or _need(manifest, dep) for dep in step.inputs)
         entry = manifest.get(step.table)
         if entry and entry["upstream"] == upstream and _stored_rows(spark, root, step) == entry["rows"]:
             return entry["token"]
-        rows = write_table(step.build(spark, source_dir, root), root, step.zone, step.name)
+        df = feed if step.feed is not None else step.build(spark, source_dir, root)
+        rows = write_table(df, root, step.zone, step.name)
         token = uuid.uuid4().hex
         _record(spark, root, step.table, rows, token, upstream)
         return token

@@ -13,15 +13,23 @@ from pyspark.sql.types import StructType
 from epilake.sources.schemas import FEEDS
 
 
-def feed_path(source_dir: str, name: str) -> str:
-    return f"{source_dir.rstrip('/')}/{name}.parquet"
+def feed_path(source_dir: str, name: str, fmt: str = "parquet") -> str:
+    return f"{source_dir.rstrip('/')}/{name}.{fmt}"
 
 
-def read_feed(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+def read_feed(spark: SparkSession, source_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one raw feed (``daily_reports``, ``vaccination_reports`` or
-    ``country_population``) from ``source_dir`` with its declared schema."""
+    ``country_population``) from ``source_dir`` with its declared schema.
+
+    ``fmt`` is ``parquet`` (``<name>.parquet``) or ``csv`` (``<name>.csv``
+    with a header row).
+    """
     if name not in FEEDS:
         raise ValueError(f"unknown feed {name!r}; expected one of {sorted(FEEDS)}")
+    if fmt == "csv":
+        return csv_scan(spark, feed_path(source_dir, name, "csv"), FEEDS[name])
+    if fmt != "parquet":
+        raise ValueError(f"unknown feed format {fmt!r}")
     return spark.read.schema(FEEDS[name]).parquet(feed_path(source_dir, name))
 
 
@@ -41,11 +49,21 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType | None = None) -
     """Read a CSV feed with a header row.
 
     With ``schema`` the file is read once with those types; without it Spark
-    infers types in an extra pass.  Quoted commas stay inside one field and an
-    empty field becomes NULL.
+    infers types in an extra pass.  Quoted commas stay inside one field; an
+    unquoted empty field is NULL and a quoted empty field (``""``) an empty
+    string (Spark turns any field equal to ``nullValue`` into NULL after
+    parsing, so ``nullValue`` is set to a NUL character that never occurs).
     """
-    reader = spark.read.option("header", True).option("quote", '"').option("escape", '"')
-    reader = reader.option("mode", "FAILFAST")
+    reader = (
+        spark.read.option("header", True)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("nullValue", "\u0000")
+        .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("mode", "FAILFAST")
+    )
     if schema is not None:
         reader = reader.schema(schema)
     else:

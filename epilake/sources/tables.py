@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from epilake.sources.feeds import csv_scan
+
 ZONES = ("bronze", "silver", "gold")
 
 
@@ -56,7 +58,8 @@ def read_table(spark: SparkSession, root: str, zone: str, name: str, fmt: str =
 
 def csv_export(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Replace a CSV folder with ``df``: one header line per part file, empty
-    field for NULL, fields with commas or quotes quoted.
+    field for NULL, fields with commas or quotes quoted, text written with its
+    leading and trailing spaces, timestamps to the microsecond.
 
     ``single_file`` funnels all rows through one task; use it only for small
     tables.
@@ -69,28 +72,16 @@ def csv_export(df: DataFrame, path: str, single_file: bool = False) -> None:
         .option("escape", '"')
         .option("nullValue", "")
         .option("emptyValue", '""')
+        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
 
 def csv_read_back(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read a folder written by ``csv_export`` with the given schema.
-
-    An unquoted empty field is NULL and a quoted one (``""``) an empty
-    string.  Spark turns any field equal to ``nullValue`` into NULL after
-    parsing, so the reader's ``nullValue`` is set to a NUL character, which
-    never occurs in the exported text.
-    """
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("nullValue", "\u0000")
-        .option("emptyValue", "")
-        .option("mode", "FAILFAST")
-        .csv(path)
-    )
+    """Read a folder written by ``csv_export`` with the given schema."""
+    return csv_scan(spark, path, schema)
 
 
 def column_stats(df: DataFrame, table_name: str) -> DataFrame:

@@ -142,3 +142,31 @@ def test_vaccination_feed_with_made_up_rows_builds(spark, scratch, tmp_path):
                                      dt.datetime(2024, 1, 2))])
     folder = write_feeds(str(tmp_path / "feeds"), vaccination_reports=feed)
     assert "gold/fact_covid_vaccinations" in lakehouse.build_lakehouse(spark, folder, scratch)
+
+
+def test_build_from_csv_feeds_equals_build_from_parquet(spark, scratch, tmp_path):
+    from epilake.sources.feeds import read_feed
+    from epilake.sources.tables import csv_export
+
+    source = data_dir("odd")
+    folder = str(tmp_path / "csv")
+    for name in ("vaccination_reports", "daily_reports"):
+        csv_export(read_feed(spark, source, name), f"{folder}/{name}.csv")
+    from_parquet, from_csv = f"{scratch}/p", f"{scratch}/c"
+    lakehouse.build_lakehouse(spark, source, from_parquet)
+    lakehouse.build_lakehouse(spark, folder, from_csv, feed_format="csv")
+    for step in lakehouse.STEPS:
+        a = _rows(read_table(spark, from_parquet, step.zone, step.name))
+        b = _rows(read_table(spark, from_csv, step.zone, step.name))
+        assert a == b, step.table
+
+
+def test_star_export_reads_back_equal_to_its_tables(spark, scratch):
+    root = f"{scratch}/lake"
+    report = {r["table_name"]: r["rows"] for r in lakehouse.star_csv_export(spark, data_dir("odd"), root).collect()}
+    for export_name, table in lakehouse.EXPORTED:
+        zone, name = table.split("/", 1)
+        source = read_table(spark, root, zone, name)
+        back = csv_read_back(spark, f"{root}/exports/{export_name}", source.schema)
+        assert report[export_name] == source.count()
+        assert _rows(back) == _rows(source), export_name

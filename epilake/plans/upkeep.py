@@ -21,25 +21,44 @@ from epilake.operators.upsert import (
 from epilake.plans.deaths import DEATHS_BY_MONTH_SQL
 from epilake.plans.sql_fragments import DAILY_CURRENT_CTE, DATED_DAILY_CTE, VACCINATION_CURRENT_CTE, with_ctes
 from epilake.sources.feeds import daily_reports, vaccination_reports
-from epilake.sources.snapshots import commit_snapshot, last_commit, read_snapshot
+from epilake.sources.snapshots import commit_snapshot, last_commit, merge_partitioned, read_snapshot
 
 DAILY_CURRENT_TABLE = "silver/daily_reports_current"
 VACCINATION_CURRENT_TABLE = "silver/vaccination_reports_current"
 MONTHLY_DEATHS_TABLE = "gold/monthly_deaths_incremental"
 
 
+def report_month(column: str):
+    """Partition of a current-row table: the ``yyyy-MM`` month of a date column.
+
+    Late rows and corrections touch few months, so a merge rewrites only
+    those months of the table.
+    """
+    return lambda df: F.date_format(F.col(column), "yyyy-MM")
+
+
 def merge_daily(spark: SparkSession, batch: DataFrame, path: str, batch_id: int | None = None) -> int:
-    """Merge raw daily rows into the current-row table at ``path``."""
-    merged = merge_current(read_snapshot(spark, path), daily_current_candidates(batch), daily_current)
-    return commit_snapshot(merged, path, batch_id)
+    """Merge raw daily rows into the current-row table at ``path``, rewriting
+    only the report months the batch touches."""
+    return merge_partitioned(
+        daily_current_candidates(batch),
+        path,
+        report_month("date_reported"),
+        lambda existing, incoming: merge_current(existing, incoming, daily_current),
+        batch_id,
+    )
 
 
 def merge_vaccinations(spark: SparkSession, batch: DataFrame, path: str, batch_id: int | None = None) -> int:
-    """Merge raw vaccination snapshots into the current-report table at ``path``."""
-    merged = merge_current(
-        read_snapshot(spark, path), vaccination_current_candidates(batch), vaccination_current
+    """Merge raw vaccination snapshots into the current-report table at
+    ``path``, rewriting only the report months the batch touches."""
+    return merge_partitioned(
+        vaccination_current_candidates(batch),
+        path,
+        report_month("date_updated"),
+        lambda existing, incoming: merge_current(existing, incoming, vaccination_current),
+        batch_id,
     )
-    return commit_snapshot(merged, path, batch_id)
 
 
 def daily_reports_upsert(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:

@@ -1,12 +1,18 @@
 """Versioned snapshot tables for merges on plain Parquet.
 
 A merge reads the current table and writes its successor, so it can never
-overwrite what it reads.  Each version is written to a new data folder; only
-after that write has committed is one row appended to the table's commit log
-(``<path>/_commits``).  Readers take the folder of the highest committed
-version, so a merge that stops midway leaves the previous version current and
-a rerun simply merges again.  Nothing is ever deleted; old versions stay until
-the owner expires them.
+overwrite what it reads.  Each version's data goes to new folders; only
+after that write has committed is one row appended to the table's commit
+log (``<path>/_commits``), naming the folders that make up the version.
+Readers take the folders of the highest committed version, so a merge that
+stops midway leaves the previous version current and a rerun simply merges
+again.  Nothing is ever deleted; old folders stay until the owner expires
+them.
+
+A table may be partitioned by a column.  A merge then rewrites only the
+partitions its batch touches and the new version keeps referring to the
+untouched partition folders of the previous one, so the cost of a merge
+follows the size of the batch's partitions, not the size of the table.
 
 With a table format that offers ``MERGE`` (Delta Lake, Iceberg) the same
 operators can write through it instead; this store is the Parquet-only path.
@@ -14,19 +20,31 @@ operators can write through it instead; this store is the Parquet-only path.
 
 from __future__ import annotations
 
+import json
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import (
+    ArrayType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
 COMMITS = "_commits"
+PARTITION_DIR = "_part"
 COMMIT_SCHEMA = StructType(
     [
         StructField("version", LongType(), False),
-        StructField("folder", StringType(), False),
         StructField("batch_id", LongType(), True),
+        StructField("schema", StringType(), False),
+        StructField("parts", ArrayType(StringType()), False),
+        StructField("folders", ArrayType(StringType()), False),
         StructField("committed_at", TimestampType(), True),
     ]
 )
@@ -35,7 +53,7 @@ COMMIT_SCHEMA = StructType(
 def last_commit(spark: SparkSession, path: str) -> Row | None:
     """The latest commit row of a snapshot table, or None if it has none."""
     try:
-        log = spark.read.schema(COMMIT_SCHEMA).parquet(f"{path}/{COMMITS}")
+        log = spark.read.schema(COMMIT_SCHEMA).parquet(f"{path}/{COMMITS}/*")
         return log.orderBy(F.col("version").desc()).first()
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
@@ -43,16 +61,35 @@ def last_commit(spark: SparkSession, path: str) -> Row | None:
         raise
 
 
+def _read_version(spark: SparkSession, commit: Row) -> DataFrame:
+    schema = StructType.fromJson(json.loads(commit["schema"]))
+    if not commit["folders"]:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*commit["folders"])
+
+
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame | None:
     """The current version of a snapshot table, or None before its first commit."""
     commit = last_commit(spark, path)
-    if commit is None:
-        return None
-    return spark.read.parquet(f"{path}/{commit['folder']}")
+    return None if commit is None else _read_version(spark, commit)
+
+
+def _append_commit(spark: SparkSession, path: str, version: int, batch_id, schema: str, parts, folders) -> None:
+    entry = spark.createDataFrame(
+        [(version, batch_id, schema, list(parts), list(folders))],
+        "version long, batch_id long, schema string, parts array<string>, folders array<string>",
+    ).withColumn("committed_at", F.current_timestamp())
+    entry.coalesce(1).write.mode("errorifexists").parquet(f"{path}/{COMMITS}/v{version:08d}-{uuid.uuid4().hex[:8]}")
+
+
+def _replayed(commit: Row | None, batch_id: int | None) -> bool:
+    return commit is not None and batch_id is not None and commit["batch_id"] is not None and (
+        commit["batch_id"] >= batch_id
+    )
 
 
 def commit_snapshot(df: DataFrame, path: str, batch_id: int | None = None) -> int:
-    """Write ``df`` as the next version of the table at ``path``; returns it.
+    """Write ``df`` as the next version of the (unpartitioned) table at ``path``.
 
     With ``batch_id`` the commit is skipped (returning the current version)
     when that batch or a later one is already committed, which makes replays
@@ -60,14 +97,51 @@ def commit_snapshot(df: DataFrame, path: str, batch_id: int | None = None) -> in
     """
     spark = df.sparkSession
     commit = last_commit(spark, path)
-    if commit is not None and batch_id is not None and commit["batch_id"] is not None:
-        if commit["batch_id"] >= batch_id:
-            return commit["version"]
+    if _replayed(commit, batch_id):
+        return commit["version"]
     version = 1 if commit is None else commit["version"] + 1
-    folder = f"v{version:08d}-{uuid.uuid4().hex[:12]}"
-    df.write.mode("errorifexists").parquet(f"{path}/{folder}")
-    entry = spark.createDataFrame(
-        [(version, folder, batch_id)], "version long, folder string, batch_id long"
-    ).withColumn("committed_at", F.current_timestamp())
-    entry.coalesce(1).write.mode("append").parquet(f"{path}/{COMMITS}")
+    folder = f"{path}/v{version:08d}-{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(folder)
+    _append_commit(spark, path, version, batch_id, df.schema.json(), [""], [folder])
+    return version
+
+
+def merge_partitioned(
+    incoming: DataFrame,
+    path: str,
+    partition: Callable[[DataFrame], "F.Column"],
+    merge: Callable[[DataFrame | None, DataFrame], DataFrame],
+    batch_id: int | None = None,
+) -> int:
+    """Merge ``incoming`` into the partitioned snapshot table at ``path``.
+
+    ``partition(df)`` gives each row's partition value (a string column);
+    ``merge(existing, incoming)`` combines the rows of the touched partitions.
+    Only the touched partitions are read and rewritten; the list of touched
+    partition values is collected to the driver (one value per partition,
+    bounded by the partitioning, not by the data).
+    """
+    spark = incoming.sparkSession
+    commit = last_commit(spark, path)
+    if _replayed(commit, batch_id):
+        return commit["version"]
+    current = {} if commit is None else dict(zip(commit["parts"], commit["folders"]))
+    tagged = incoming.withColumn(PARTITION_DIR, partition(incoming))
+    touched = sorted(r[0] for r in tagged.select(PARTITION_DIR).distinct().collect())
+    if commit is None:
+        existing = None
+    else:
+        old = [current[p] for p in touched if p in current]
+        existing = _read_version(spark, commit.asDict() | {"folders": old}) if old else None
+    merged = merge(existing, incoming)
+    version = 1 if commit is None else commit["version"] + 1
+    folder = f"{path}/v{version:08d}-{uuid.uuid4().hex[:12]}"
+    merged.withColumn(PARTITION_DIR, partition(merged)).write.mode("errorifexists").partitionBy(
+        PARTITION_DIR
+    ).parquet(folder)
+    for p in touched:
+        current[p] = f"{folder}/{PARTITION_DIR}={p}"
+    parts = sorted(current)
+    schema = merged.schema.json()
+    _append_commit(spark, path, version, batch_id, schema, parts, [current[p] for p in parts])
     return version

@@ -170,3 +170,26 @@ def test_star_export_reads_back_equal_to_its_tables(spark, scratch):
         back = csv_read_back(spark, f"{root}/exports/{export_name}", source.schema)
         assert report[export_name] == source.count()
         assert _rows(back) == _rows(source), export_name
+
+
+def test_partitioned_merge_rewrites_only_touched_partitions(spark, scratch):
+    from epilake.sources.snapshots import last_commit, merge_partitioned
+
+    path = f"{scratch}/t"
+
+    def keep_latest(existing, incoming):
+        both = incoming if existing is None else existing.unionByName(incoming)
+        return both.groupBy("k", "m").agg(F.max("v").alias("v"))
+
+    def by_m(df):
+        return F.col("m")
+
+    first = spark.createDataFrame([(1, "a", 1), (2, "b", 1), (3, "c", 1)], "k int, m string, v int")
+    merge_partitioned(first, path, by_m, keep_latest)
+    before = dict(zip(last_commit(spark, path)["parts"], last_commit(spark, path)["folders"]))
+    second = spark.createDataFrame([(1, "a", 5), (4, "a", 2)], "k int, m string, v int")
+    assert merge_partitioned(second, path, by_m, keep_latest, batch_id=7) == 2
+    assert merge_partitioned(second, path, by_m, keep_latest, batch_id=7) == 2
+    after = dict(zip(last_commit(spark, path)["parts"], last_commit(spark, path)["folders"]))
+    assert after["b"] == before["b"] and after["c"] == before["c"] and after["a"] != before["a"]
+    assert _rows(read_snapshot(spark, path)) == [(1, "a", 5), (2, "b", 1), (3, "c", 1), (4, "a", 2)]

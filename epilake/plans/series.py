@@ -68,10 +68,12 @@ FROM obs"""
 def progress(obs: DataFrame, chosen: DataFrame | None = None) -> DataFrame:
     """Interpolated daily totals and their running sum (dose-days) per country.
 
-    ``chosen`` restricts the output to some countries (a left-semi join) while
-    the calendar still spans every country's observations.
+    ``chosen`` (a short list, such as a top-n) restricts the output to some
+    countries with a left-semi join, while the calendar still spans every
+    country's observations.
     """
-    series_obs = obs if chosen is None else obs.join(chosen.select("country"), "country", "left_semi")
+    # ``chosen`` is a top-n list, so broadcasting it is bounded by n.
+    series_obs = obs if chosen is None else obs.join(F.broadcast(chosen.select("country")), "country", "left_semi")
     filled = ts.interpolate_linear(series_obs, calendar_source=obs)
     return ts.running_total(
         filled, "country", "date_updated", "total_vaccinations_sum", "cumulative_vaccinations"

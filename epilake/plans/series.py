@@ -20,9 +20,11 @@ _OBS = with_ctes(SILVER_VACCINATIONS_CTE, FACT_CTE, OBSERVATIONS_CTE)
 # or before the day (prev) and the next one (next), for the gap-filling SQL.
 _GRID_SQL = """
 , bounds AS (SELECT min(date_updated) AS lo, max(date_updated) AS hi FROM obs),
-days AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS date_updated FROM bounds),
 {entities},
-grid AS (SELECT e.country, d.date_updated FROM entities e, days d),
+grid AS (
+  SELECT country, CAST(unnest(generate_series((SELECT lo FROM bounds), (SELECT hi FROM bounds), INTERVAL 1 DAY))
+                          AS DATE) AS date_updated
+  FROM entities),
 framed AS (
   SELECT g.country, g.date_updated, o.total_vaccinations_sum AS observed,
          max(o.date_updated) OVER (PARTITION BY g.country ORDER BY g.date_updated
@@ -111,11 +113,12 @@ def dense_country_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
 
 DENSE_COUNTRY_CALENDAR_SQL = _OBS + """
 , bounds AS (SELECT min(date_updated) AS lo, max(date_updated) AS hi FROM obs),
-days AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS date_updated FROM bounds),
-entities AS (SELECT DISTINCT country FROM obs)
-SELECT e.country, d.date_updated, o.total_vaccinations_sum
-FROM entities e CROSS JOIN days d
-LEFT JOIN obs o ON e.country = o.country AND d.date_updated = o.date_updated"""
+grid AS (
+  SELECT country, CAST(unnest(generate_series((SELECT lo FROM bounds), (SELECT hi FROM bounds), INTERVAL 1 DAY))
+                          AS DATE) AS date_updated
+  FROM (SELECT DISTINCT country FROM obs))
+SELECT g.country, g.date_updated, o.total_vaccinations_sum
+FROM grid g LEFT JOIN obs o ON g.country = o.country AND g.date_updated = o.date_updated"""
 
 
 def daily_calendar(spark: SparkSession, source_dir: str) -> DataFrame:

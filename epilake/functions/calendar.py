@@ -63,8 +63,8 @@ def parse_year_month(s: Column | str) -> dict[str, Column]:
     """Split ``"2022-07"`` into integer year and month (NULL when not numeric)."""
     parts = F.split(_col(s), "-")
     return {
-        "year": parts.getItem(0).try_cast("int"),
-        "month": parts.getItem(1).try_cast("int"),
+        "year": F.try_element_at(parts, F.lit(1)).try_cast("int"),
+        "month": F.try_element_at(parts, F.lit(2)).try_cast("int"),
     }
 
 

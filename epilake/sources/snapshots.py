@@ -75,10 +75,17 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def _append_commit(spark: SparkSession, path: str, version: int, batch_id, schema: str, parts, folders) -> None:
-    entry = spark.createDataFrame(
-        [(version, batch_id, schema, list(parts), list(folders))],
-        "version long, batch_id long, schema string, parts array<string>, folders array<string>",
-    ).withColumn("committed_at", F.current_timestamp())
+    def strings(values) -> "F.Column":
+        return F.array(*[F.lit(v) for v in values]).cast("array<string>")
+
+    entry = spark.range(1).select(
+        F.lit(version).cast("long").alias("version"),
+        F.lit(batch_id).cast("long").alias("batch_id"),
+        F.lit(schema).alias("schema"),
+        strings(parts).alias("parts"),
+        strings(folders).alias("folders"),
+        F.current_timestamp().alias("committed_at"),
+    )
     entry.coalesce(1).write.mode("errorifexists").parquet(f"{path}/{COMMITS}/v{version:08d}-{uuid.uuid4().hex[:8]}")
 
 
@@ -136,9 +143,11 @@ def merge_partitioned(
     merged = merge(existing, incoming)
     version = 1 if commit is None else commit["version"] + 1
     folder = f"{path}/v{version:08d}-{uuid.uuid4().hex[:12]}"
-    merged.withColumn(PARTITION_DIR, partition(merged)).write.mode("errorifexists").partitionBy(
-        PARTITION_DIR
-    ).parquet(folder)
+    # Rebalance by partition value so each task writes few partition folders
+    # (not one small file per partition per task); adaptive execution splits
+    # a partition that is too large across several tasks.
+    tagged_out = merged.withColumn(PARTITION_DIR, partition(merged)).hint("rebalance", PARTITION_DIR)
+    tagged_out.write.mode("errorifexists").partitionBy(PARTITION_DIR).parquet(folder)
     for p in touched:
         current[p] = f"{folder}/{PARTITION_DIR}={p}"
     parts = sorted(current)

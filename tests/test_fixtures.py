@@ -174,3 +174,28 @@ def test_region_report_ranks_nan_last_and_labels_truncate(spark):
     assert [(r["who_region"], r["position"], r["label"]) for r in rows] == [
         ("R1", 1, "1,234,567"), ("R3", 2, "-2,500"), ("R2", 3, None)
     ]
+
+
+def test_current_report_ties_prefer_nan_then_larger_values_and_null_lowest(spark):
+    from epilake.operators.upsert import vaccination_current, vaccination_current_candidates
+
+    at = dt.datetime(2024, 3, 1, 8, 0)
+    later = dt.datetime(2024, 3, 2, 8, 0)
+    nan = float("nan")
+    rows = [
+        # Made-up reports of one country and day.
+        ("K", "X", "2024-02-01", 10.0, 5.0, None, None, "KKK", at),
+        ("K", "X", "2024-02-01", 20.0, 5.0, None, None, "KKK", at),
+        ("K", "X", "2024-02-01", nan, 5.0, None, None, "KKK", at),
+        ("K", "X", "2024-02-01", 1.0, None, None, None, "KKK", later),
+        ("K", "X", "2024-02-01", 1.0, 0.0, None, None, "KKK", later),
+        ("L", None, "2024-02-01", 3.0, 1.0, None, None, "LLL", at),
+        ("L", "A", "2024-02-01", 3.0, 1.0, None, None, "LLL", at),
+    ]
+    current = vaccination_current(vaccination_current_candidates(vaccination_feed(spark, rows)))
+    got = {r["country"]: r for r in current.collect()}
+    assert got["K"]["ingested_at"] == later and got["K"]["persons_vaccinated_1plus_dose"] == 0.0
+    assert got["L"]["who_region"] == "A"
+
+    earlier_only = vaccination_current(vaccination_current_candidates(vaccination_feed(spark, rows[:3])))
+    assert math.isnan(earlier_only.first()["total_vaccinations"])

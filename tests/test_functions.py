@@ -50,3 +50,11 @@ def test_labels_round_or_truncate(spark):
     rows = df.select(whole_label("v", "half_even"), whole_label("v", "truncate")).collect()
     assert [tuple(r) for r in rows] == [("2", "2"), ("4", "3"), ("-1,234,568", "-1,234,567"), (None, None)]
     assert df.select(F.lit(1)).count() == 4
+
+
+def test_command_line_lists_every_job():
+    from epilake.__main__ import jobs
+
+    found = jobs()
+    assert {"region_report", "lakehouse_full_build", "stream_daily_upsert", "country_progress_all"} <= set(found)
+    assert len(found) >= 60

@@ -71,6 +71,8 @@ class Step:
     inputs: tuple[str, ...]
     build: Callable[..., DataFrame] | None
     feed: str | None = None
+    # Column to lay the table out by when a build asks for dated partitions.
+    date_partition: str | None = None
 
     @property
     def table(self) -> str:
@@ -101,7 +103,8 @@ STEPS = (
          lambda s, d, r: dim_date_enriched(_stored("gold", "dimension_date")(s, d, r))),
     Step("bronze", "who_covid_daily_cases", (), None, feed="daily_reports"),
     Step("silver", "who_covid_daily_deaths_cleaned", ("bronze/who_covid_daily_cases",),
-         lambda s, d, r: silver_deaths(_stored("bronze", "who_covid_daily_cases")(s, d, r))),
+         lambda s, d, r: silver_deaths(_stored("bronze", "who_covid_daily_cases")(s, d, r)),
+         date_partition="date_updated"),
 )
 STEP_BY_TABLE = {s.table: s for s in STEPS}
 DAILY_TABLES = ("bronze/who_covid_daily_cases", "silver/who_covid_daily_deaths_cleaned")
@@ -167,6 +170,7 @@ def build_lakehouse(
     include_daily: bool = True,
     resume: bool = True,
     feed_format: str = "parquet",
+    partition_dates: bool = False,
 ) -> list[str]:
     """Build the stored tables under ``root``; returns the tables written or kept.
 
@@ -175,6 +179,11 @@ def build_lakehouse(
     daily feed is optional: when it is absent its two tables are skipped with
     a warning.  Any other error stops the build.  ``feed_format`` is
     ``parquet`` or ``csv`` (header row, declared schema).
+
+    With ``partition_dates`` the Silver deaths table is stored in one folder
+    per report date, so readers that filter on dates skip whole folders; this
+    suits large feeds (many rows per day) and only adds small files on small
+    ones.
     """
     wanted = set(tables) if tables is not None else set(STEP_BY_TABLE)
     unknown = wanted - set(STEP_BY_TABLE)
@@ -207,7 +216,8 @@ def build_lakehouse(
         if entry and entry["upstream"] == upstream and _stored_rows(spark, root, step) == entry["rows"]:
             return entry["token"]
         df = feed if step.feed is not None else step.build(spark, source_dir, root)
-        rows = write_table(df, root, step.zone, step.name)
+        layout = [step.date_partition] if partition_dates and step.date_partition else None
+        rows = write_table(df, root, step.zone, step.name, partition_by=layout)
         token = uuid.uuid4().hex
         _record(spark, root, step.table, rows, token, upstream)
         return token

@@ -44,7 +44,11 @@ def write_table(
     if any(_normalise(f).startswith(target) for f in df.inputFiles()):
         raise ValueError(f"refusing to overwrite {path}: the same plan reads it")
     written = Observation(f"rows_{zone}_{name}")
-    writer = df.observe(written, F.count(F.lit(1)).alias("rows")).write.format(fmt).mode("overwrite")
+    observed = df.observe(written, F.count(F.lit(1)).alias("rows"))
+    if partition_by:
+        # Few partition folders per task; adaptive execution splits large ones.
+        observed = observed.hint("rebalance", *partition_by)
+    writer = observed.write.format(fmt).mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)

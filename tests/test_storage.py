@@ -193,3 +193,17 @@ def test_partitioned_merge_rewrites_only_touched_partitions(spark, scratch):
     after = dict(zip(last_commit(spark, path)["parts"], last_commit(spark, path)["folders"]))
     assert after["b"] == before["b"] and after["c"] == before["c"] and after["a"] != before["a"]
     assert _rows(read_snapshot(spark, path)) == [(1, "a", 5), (2, "b", 1), (3, "c", 1), (4, "a", 2)]
+
+
+def test_dated_layout_stores_the_same_rows(spark, scratch):
+    source = data_dir("odd")
+    flat, dated = f"{scratch}/flat", f"{scratch}/dated"
+    tables = ["bronze/who_covid_daily_cases", "silver/who_covid_daily_deaths_cleaned"]
+    lakehouse.build_lakehouse(spark, source, flat, tables=tables)
+    lakehouse.build_lakehouse(spark, source, dated, tables=tables, partition_dates=True)
+    a = read_table(spark, flat, "silver", "who_covid_daily_deaths_cleaned")
+    b = read_table(spark, dated, "silver", "who_covid_daily_deaths_cleaned")
+    assert b.columns == a.columns and dict(b.dtypes) == dict(a.dtypes)
+    assert _rows(a) == _rows(b)
+    again = lakehouse.build_lakehouse(spark, source, dated, tables=tables, partition_dates=True)
+    assert again == tables

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epilake.functions import utc_date
+from epilake.operators.cleaning import WHITE_SPACE
 
 # A row counts as late when it arrives more than this many days after its date.
 MAX_DELAY_DAYS = 7
@@ -46,12 +47,15 @@ def name_reconciliation(daily: DataFrame, vaccination: DataFrame) -> DataFrame:
     )
     vacc_names = vaccination.select(F.col("COUNTRY").alias("_vc")).distinct()
     unmatched = daily_names.join(vacc_names, daily_names["daily_country"] == vacc_names["_vc"], "left_anti")
-    folded = vacc_names.groupBy(F.lower(F.trim(F.col("_vc"))).alias("_fold")).agg(
-        F.min("_vc").alias("vaccination_country")
+    folded = vacc_names.groupBy(_fold(F.col("_vc")).alias("_fold")).agg(F.min("_vc").alias("vaccination_country"))
+    return unmatched.join(folded, _fold(unmatched["daily_country"]) == folded["_fold"], "left").select(
+        "daily_country", "vaccination_country", "rows"
     )
-    return unmatched.join(
-        folded, F.lower(F.trim(unmatched["daily_country"])) == folded["_fold"], "left"
-    ).select("daily_country", "vaccination_country", "rows")
+
+
+def _fold(name):
+    """A name without surrounding white space, in lower case."""
+    return F.lower(F.btrim(name, F.lit(WHITE_SPACE)))
 
 
 def cumulative_mismatches(current: DataFrame) -> DataFrame:

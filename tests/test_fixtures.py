@@ -199,3 +199,17 @@ def test_current_report_ties_prefer_nan_then_larger_values_and_null_lowest(spark
 
     earlier_only = vaccination_current(vaccination_current_candidates(vaccination_feed(spark, rows[:3])))
     assert math.isnan(earlier_only.first()["total_vaccinations"])
+
+
+def test_white_space_names_are_blank_and_fold_for_matching(spark):
+    from epilake.operators.cleaning import daily_checks, split_quarantine
+    from epilake.operators.quality import name_reconciliation
+
+    # Made-up names padded with tabs and spaces.
+    daily = daily_feed(spark, [("2023-01-01", "\t ", "R", 1), ("2023-01-01", "Aland\t", "R", 1),
+                               ("2023-01-01", "Borea", "R", 1)])
+    failed, clean = split_quarantine(daily, daily_checks())
+    assert [r["reasons"] for r in failed.collect()] == [["blank_country"]]
+    vacc = vaccination_feed(spark, [(" aland ", "R", "2023-01-01", 1.0, 1.0), ("Borea", "R", "2023-01-01", 1.0, 1.0)])
+    got = {r["daily_country"]: r["vaccination_country"] for r in name_reconciliation(daily, vacc).collect()}
+    assert got == {"\t ": None, "Aland\t": " aland "}

@@ -25,7 +25,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -124,20 +124,21 @@ def merge_partitioned(
 
     ``partition(df)`` gives each row's partition value (a string column);
     ``merge(existing, incoming)`` combines the rows of the touched partitions.
-    Only the touched partitions are read and rewritten; the list of touched
-    partition values is collected to the driver (one value per partition,
-    bounded by the partitioning, not by the data).
+    Only the touched partitions are read and rewritten.  The partition values
+    are collected to the driver (one value per partition, bounded by the
+    partitioning, not by the data): before the merge from the incoming rows
+    when a previous version exists, and during the write otherwise.
     """
     spark = incoming.sparkSession
     commit = last_commit(spark, path)
     if _replayed(commit, batch_id):
         return commit["version"]
     current = {} if commit is None else dict(zip(commit["parts"], commit["folders"]))
-    tagged = incoming.withColumn(PARTITION_DIR, partition(incoming))
-    touched = sorted(r[0] for r in tagged.select(PARTITION_DIR).distinct().collect())
     if commit is None:
         existing = None
     else:
+        tagged = incoming.withColumn(PARTITION_DIR, partition(incoming))
+        touched = sorted(r[0] for r in tagged.select(PARTITION_DIR).distinct().collect())
         old = [current[p] for p in touched if p in current]
         existing = _read_version(spark, commit.asDict() | {"folders": old}) if old else None
     merged = merge(existing, incoming)
@@ -145,9 +146,14 @@ def merge_partitioned(
     folder = f"{path}/v{version:08d}-{uuid.uuid4().hex[:12]}"
     # Rebalance by partition value so each task writes few partition folders
     # (not one small file per partition per task); adaptive execution splits
-    # a partition that is too large across several tasks.
-    tagged_out = merged.withColumn(PARTITION_DIR, partition(merged)).hint("rebalance", PARTITION_DIR)
-    tagged_out.write.mode("errorifexists").partitionBy(PARTITION_DIR).parquet(folder)
+    # a partition that is too large across several tasks.  The partition
+    # values written are observed during the write itself.
+    written = Observation(f"parts_{uuid.uuid4().hex[:8]}")
+    tagged_out = merged.withColumn(PARTITION_DIR, partition(merged)).observe(
+        written, F.collect_set(PARTITION_DIR).alias("parts")
+    )
+    tagged_out.hint("rebalance", PARTITION_DIR).write.mode("errorifexists").partitionBy(PARTITION_DIR).parquet(folder)
+    touched = sorted(written.get["parts"])
     for p in touched:
         current[p] = f"{folder}/{PARTITION_DIR}={p}"
     parts = sorted(current)

@@ -213,3 +213,15 @@ def test_white_space_names_are_blank_and_fold_for_matching(spark):
     vacc = vaccination_feed(spark, [(" aland ", "R", "2023-01-01", 1.0, 1.0), ("Borea", "R", "2023-01-01", 1.0, 1.0)])
     got = {r["daily_country"]: r["vaccination_country"] for r in name_reconciliation(daily, vacc).collect()}
     assert got == {"\t ": None, "Aland\t": " aland "}
+
+
+def test_repeated_rows_are_exact_even_when_hashes_collide(spark):
+    from epilake.operators.quality import repeated_rows
+
+    # Made-up rows; (x, NULL) and (NULL, x) hash alike but are different rows.
+    df = spark.createDataFrame(
+        [("x", None), (None, "x"), ("y", "z"), ("y", "z"), ("y", "z"), (None, None), (None, None)],
+        "a string, b string",
+    )
+    got = sorted((tuple(r) for r in repeated_rows(df).collect()), key=repr)
+    assert got == sorted([("y", "z", 3), (None, None, 2)], key=repr)

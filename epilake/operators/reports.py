@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epilake.functions import is_finite, per_population, whole_label, year_month_label
+from epilake.operators.timeseries import progression
 
 # Months of the monthly deaths chart: every second month from 2022-07 to 2024-01.
 DEFAULT_MONTHS = (
@@ -204,10 +205,7 @@ def cumulative_deaths(silver: DataFrame, key: str) -> DataFrame:
 def deaths_progression(silver: DataFrame) -> DataFrame:
     """Daily deaths per country and the change since its previous reported date."""
     daily = deaths_by_day(silver, "country")
-    w = Window.partitionBy("country").orderBy("date_updated")
-    return daily.withColumn(
-        "change_from_previous", F.col("daily_new_deaths") - F.lag("daily_new_deaths").over(w)
-    )
+    return progression(daily, "country", "date_updated", "daily_new_deaths", "change_from_previous")
 
 
 def deaths_per_100k(dated_daily: DataFrame, population: DataFrame) -> DataFrame:

@@ -3,8 +3,8 @@ stored tables, with restart detection.
 
 Each stage reads the stored zone before it, never the table it replaces.
 Every successful table write appends one entry to ``<root>/_manifest``: the
-table, its row count, a fresh token, and the tokens (or, for a raw feed, the
-path and row count) it was built from.  A restarted build skips a table only
+table, its row count, a fresh token, and the tokens (or, for a raw feed, a
+digest of its files' paths, sizes and modification times) it was built from.  A restarted build skips a table only
 when its entry matches its current inputs and the stored row count matches
 the entry; anything missing, empty, partly written or built from older
 inputs is rewritten, together with everything downstream.  So a rerun after
@@ -152,6 +152,16 @@ def _stored_rows(spark: SparkSession, root: str, step: Step) -> int | None:
         raise
 
 
+def feed_fingerprint(spark: SparkSession, path: str) -> str:
+    """A digest of the feed's files: each file's path, size and modification
+    time.  Spark's ``binaryFile`` source lists them without reading content,
+    so a rewritten feed is noticed even when its row count is unchanged."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    entry = F.concat_ws("|", "path", F.col("length").cast("string"), F.col("modificationTime").cast("string"))
+    digest = files.agg(F.sha2(F.concat_ws("\n", F.sort_array(F.collect_list(entry))), 256)).first()[0]
+    return f"{path}#{digest}"
+
+
 def feed_available(spark: SparkSession, source_dir: str, feed: str, fmt: str = "parquet") -> bool:
     try:
         read_feed(spark, source_dir, feed, fmt)
@@ -209,7 +219,7 @@ def build_lakehouse(
     def run(step: Step) -> str:
         if step.feed is not None:
             feed = read_feed(spark, source_dir, step.feed, feed_format)
-            upstream = f"{feed_path(source_dir, step.feed, feed_format)}#{feed.count()}"
+            upstream = feed_fingerprint(spark, feed_path(source_dir, step.feed, feed_format))
         else:
             upstream = ",".join(tokens.get(dep) or _need(manifest, dep) for dep in step.inputs)
         entry = manifest.get(step.table)

@@ -207,3 +207,25 @@ def test_dated_layout_stores_the_same_rows(spark, scratch):
     assert _rows(a) == _rows(b)
     again = lakehouse.build_lakehouse(spark, source, dated, tables=tables, partition_dates=True)
     assert again == tables
+
+
+def test_rewritten_feed_with_the_same_row_count_is_rebuilt(spark, scratch, tmp_path):
+    import time
+
+    source = data_dir("sf0.001")
+    folder = str(tmp_path / "feeds")
+    feed = vaccination_reports(spark, source)
+    write_feeds(folder, vaccination_reports=feed)
+    lakehouse.build_lakehouse(spark, folder, scratch, include_daily=False)
+    before = lakehouse.read_manifest(spark, scratch)["bronze/vaccination_data"]["token"]
+    time.sleep(1.1)
+    # Same rows, one total changed: the count stays, the content does not.
+    changed = feed.withColumn("TOTAL_VACCINATIONS", F.col("TOTAL_VACCINATIONS") + F.lit(1.0))
+    changed.coalesce(1).write.mode("overwrite").parquet(f"{folder}/vaccination_reports.parquet.new")
+    spark.read.parquet(f"{folder}/vaccination_reports.parquet.new").coalesce(1).write.mode("overwrite").parquet(
+        f"{folder}/vaccination_reports.parquet")
+    lakehouse.build_lakehouse(spark, folder, scratch, include_daily=False)
+    after = lakehouse.read_manifest(spark, scratch)["bronze/vaccination_data"]["token"]
+    assert before != after
+    assert _rows(read_table(spark, scratch, "bronze", "vaccination_data")) == _rows(
+        spark.read.parquet(f"{folder}/vaccination_reports.parquet"))

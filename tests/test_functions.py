@@ -58,3 +58,16 @@ def test_command_line_lists_every_job():
     found = jobs()
     assert {"region_report", "lakehouse_full_build", "stream_daily_upsert", "country_progress_all"} <= set(found)
     assert len(found) >= 60
+
+
+def test_column_stats_count_nan_as_a_value(spark):
+    from epilake.sources.tables import column_stats
+
+    # Made-up table with a NaN, a NULL and a date column.
+    df = spark.createDataFrame(
+        [(float("nan"), None, dt.date(2024, 1, 1)), (1.0, "a", None), (None, "b", None)],
+        "x double, s string, d date",
+    )
+    got = {r["column_name"]: (r["data_type"], r["row_count"], r["null_count"])
+           for r in column_stats(df, "t").collect()}
+    assert got == {"x": ("double", 3, 1), "s": ("string", 3, 1), "d": ("date", 3, 2)}

@@ -21,11 +21,13 @@ operators can write through it instead; this store is the Parquet-only path.
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -113,6 +115,18 @@ def commit_snapshot(df: DataFrame, path: str, batch_id: int | None = None) -> in
     return version
 
 
+def _written_parts(spark: SparkSession, folder: str) -> list[str]:
+    """Partition values present in a folder written with ``partitionBy``."""
+    try:
+        files = spark.read.parquet(folder).inputFiles()
+    except AnalysisException as err:
+        if "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return []
+        raise
+    marker = re.compile(rf"/{PARTITION_DIR}=([^/]+)/")
+    return sorted({unquote(m) for f in files for m in marker.findall(f)})
+
+
 def merge_partitioned(
     incoming: DataFrame,
     path: str,
@@ -127,7 +141,7 @@ def merge_partitioned(
     Only the touched partitions are read and rewritten.  The partition values
     are collected to the driver (one value per partition, bounded by the
     partitioning, not by the data): before the merge from the incoming rows
-    when a previous version exists, and during the write otherwise.
+    when a previous version exists, and from the written folders otherwise.
     """
     spark = incoming.sparkSession
     commit = last_commit(spark, path)
@@ -147,13 +161,10 @@ def merge_partitioned(
     # Rebalance by partition value so each task writes few partition folders
     # (not one small file per partition per task); adaptive execution splits
     # a partition that is too large across several tasks.  The partition
-    # values written are observed during the write itself.
-    written = Observation(f"parts_{uuid.uuid4().hex[:8]}")
-    tagged_out = merged.withColumn(PARTITION_DIR, partition(merged)).observe(
-        written, F.collect_set(PARTITION_DIR).alias("parts")
-    )
+    # values written are read from the new folder's file listing.
+    tagged_out = merged.withColumn(PARTITION_DIR, partition(merged))
     tagged_out.hint("rebalance", PARTITION_DIR).write.mode("errorifexists").partitionBy(PARTITION_DIR).parquet(folder)
-    touched = sorted(written.get["parts"])
+    touched = _written_parts(spark, folder)
     for p in touched:
         current[p] = f"{folder}/{PARTITION_DIR}={p}"
     parts = sorted(current)

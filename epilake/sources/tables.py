@@ -8,7 +8,7 @@ stage reads the stored zone before it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epilake.sources.feeds import csv_scan
@@ -35,7 +35,7 @@ def write_table(
     partition_by: list[str] | None = None,
 ) -> int:
     """Replace the zone table ``<root>/<zone>/<name>`` with ``df``; returns the
-    number of rows written, observed during the write itself (no second pass).
+    number of rows written (for Parquet, counted from the new files' footers).
 
     Fails if ``df`` reads the very table it would replace.
     """
@@ -43,16 +43,14 @@ def write_table(
     target = _normalise(path) + "/"
     if any(_normalise(f).startswith(target) for f in df.inputFiles()):
         raise ValueError(f"refusing to overwrite {path}: the same plan reads it")
-    written = Observation(f"rows_{zone}_{name}")
-    observed = df.observe(written, F.count(F.lit(1)).alias("rows"))
     if partition_by:
         # Few partition folders per task; adaptive execution splits large ones.
-        observed = observed.hint("rebalance", *partition_by)
-    writer = observed.write.format(fmt).mode("overwrite")
+        df = df.hint("rebalance", *partition_by)
+    writer = df.write.format(fmt).mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
-    return int(written.get["rows"])
+    return read_table(df.sparkSession, root, zone, name, fmt).count()
 
 
 def read_table(spark: SparkSession, root: str, zone: str, name: str, fmt: str = "parquet") -> DataFrame:

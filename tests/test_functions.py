@@ -71,3 +71,14 @@ def test_column_stats_count_nan_as_a_value(spark):
     got = {r["column_name"]: (r["data_type"], r["row_count"], r["null_count"])
            for r in column_stats(df, "t").collect()}
     assert got == {"x": ("double", 3, 1), "s": ("string", 3, 1), "d": ("date", 3, 2)}
+
+
+def test_command_line_runs_a_job_and_stores_its_result(spark, scratch):
+    from epilake.__main__ import main
+    from tests.oracle import data_dir
+
+    out = f"{scratch}/region_report"
+    main(["region_report", data_dir("sf0.001"), out])
+    stored = spark.read.parquet(out)
+    assert stored.columns == ["who_region", "total_vaccinations_sum", "position", "label"]
+    assert stored.count() > 0

@@ -47,3 +47,28 @@ def test_series_windows_are_partitioned_by_country(spark):
     plan = _plan(series.country_progress_all(spark, data_dir("sf0.001")))
     assert "Window" in plan
     assert "hashpartitioning(country" in plan
+
+
+def _formatted(spark, df) -> str:
+    return df._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    )
+
+
+def test_monthly_report_prefilters_report_text_at_the_scan(spark):
+    plan = _formatted(spark, deaths.monthly_deaths_report(spark, data_dir("sf0.001")))
+    assert "GreaterThanOrEqual(Date_reported,2022-07-01)" in plan
+    assert "LessThan(Date_reported,2024-02-01)" in plan
+
+
+def test_repeated_rows_shuffle_hashes_before_rows(spark):
+    plan = _plan(quality.repeated_daily_rows(spark, data_dir("sf0.001")))
+    assert "xxhash64" in plan and "LeftSemi" in plan
+
+
+def test_calendar_bounds_come_from_one_subquery(spark):
+    df = series.dense_country_calendar(spark, data_dir("sf0.001"))
+    df.collect()
+    formatted = _formatted(spark, df)
+    assert formatted.count("Hosting Expression = Subquery") == 1
+    assert "Hosting Expression = ReusedSubquery" in formatted

@@ -229,3 +229,11 @@ def test_rewritten_feed_with_the_same_row_count_is_rebuilt(spark, scratch, tmp_p
     assert before != after
     assert _rows(read_table(spark, scratch, "bronze", "vaccination_data")) == _rows(
         spark.read.parquet(f"{folder}/vaccination_reports.parquet"))
+
+
+def test_build_rejects_unknown_tables_and_missing_inputs(spark, scratch):
+    source = data_dir("sf0.001")
+    with pytest.raises(ValueError):
+        lakehouse.build_lakehouse(spark, source, scratch, tables=["gold/nothing"])
+    with pytest.raises(RuntimeError):
+        lakehouse.build_lakehouse(spark, source, scratch, tables=["gold/region_aggregation"])

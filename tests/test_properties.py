@@ -91,3 +91,12 @@ def test_expand_copies_across_chunks(spark):
         F.count("*"), F.min("copy"), F.max("copy")).collect()}
     assert counts == {"x": (1, 1, 1), "y": (4096, 1, 4096), "z": (9000, 1, 9000)}
     assert out.select("key", "copy").distinct().count() == 1 + 4096 + 9000
+
+
+def test_global_positions_with_one_hot_leading_key(spark):
+    # Every row shares the leading key; the second column breaks the tie.
+    df = spark.range(0, 5000).select(F.lit(7).alias("k"), F.format_string("n%05d", "id").alias("name"))
+    ranked = global_positions(df, [F.col("k"), F.col("name")])
+    rows = sorted((r["position"], r["name"]) for r in ranked.collect())
+    assert rows == [(i + 1, f"n{i:05d}") for i in range(5000)]
+    assert ranked.rdd.getNumPartitions() >= 1

@@ -99,4 +99,3 @@ def test_global_positions_with_one_hot_leading_key(spark):
     ranked = global_positions(df, [F.col("k"), F.col("name")])
     rows = sorted((r["position"], r["name"]) for r in ranked.collect())
     assert rows == [(i + 1, f"n{i:05d}") for i in range(5000)]
-    assert ranked.rdd.getNumPartitions() >= 1

@@ -225,3 +225,16 @@ def test_repeated_rows_are_exact_even_when_hashes_collide(spark):
     )
     got = sorted((tuple(r) for r in repeated_rows(df).collect()), key=repr)
     assert got == sorted([("y", "z", 3), (None, None, 2)], key=repr)
+
+
+def test_tie_at_the_top_n_cutoff_is_broken_by_country(spark):
+    # Made-up countries; Q and P tie for second place on their first date.
+    fact = fact_of(
+        spark,
+        [("Z", "X", "2023-01-01", 1.0, 1.0), ("Q", "X", "2023-01-02", 1.0, 1.0),
+         ("P", "X", "2023-01-02", 1.0, 1.0), ("A", "X", "2023-01-03", 1.0, 1.0)],
+    )
+    top = timeseries.earliest_entities(timeseries.observations(fact), 2).orderBy("position").collect()
+    assert [(r["country"], r["position"]) for r in top] == [("Z", 1), ("P", 2)]
+    ranked = timeseries.rank_first_seen(timeseries.observations(fact)).orderBy("position").collect()
+    assert [r["country"] for r in ranked] == ["Z", "P", "Q", "A"]

@@ -188,3 +188,29 @@ ORDER BY country, date_updated NULLS FIRST, total_vaccinations NULLS FIRST,
          persons_vaccinated_1plus_dose NULLS FIRST, persons_last_dose NULLS FIRST,
          persons_booster_add_dose NULLS FIRST, who_region
 LIMIT 5"""
+
+
+# Doses per 100 residents below which a country is reported as a coverage gap.
+COVERAGE_THRESHOLD_PER_100 = 100.0
+
+
+def vaccination_coverage_gap(
+    spark: SparkSession, source_dir: str, threshold: float = COVERAGE_THRESHOLD_PER_100
+) -> DataFrame:
+    """Countries whose latest current report gives fewer than ``threshold``
+    doses per 100 residents, with the shortfall per 100 residents."""
+    status = latest_vaccination_status(spark, source_dir)
+    gap = status.filter(F.col("doses_per_100") < threshold)
+    return gap.select(
+        "country",
+        "iso3",
+        "date_updated",
+        "doses_per_100",
+        (F.lit(threshold) - F.col("doses_per_100")).alias("gap_per_100"),
+    )
+
+
+VACCINATION_COVERAGE_GAP_SQL = f"""
+SELECT country, iso3, date_updated, doses_per_100, 100.0 - doses_per_100 AS gap_per_100
+FROM ({LATEST_VACCINATION_STATUS_SQL})
+WHERE doses_per_100 < 100.0"""

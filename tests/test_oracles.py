@@ -75,6 +75,7 @@ JOBS = {
     "star_csv_export": (lakehouse.star_csv_export, lakehouse.STAR_CSV_EXPORT_SQL),
     "case_fatality_by_region": (deaths.case_fatality_by_region, deaths.CASE_FATALITY_BY_REGION_SQL),
     "weekly_cases_and_deaths": (deaths.weekly_cases_and_deaths, deaths.WEEKLY_CASES_AND_DEATHS_SQL),
+    "vaccination_coverage_gap": (vaccination.vaccination_coverage_gap, vaccination.VACCINATION_COVERAGE_GAP_SQL),
 }
 
 

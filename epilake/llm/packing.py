@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epilake.llm.tokens import chunk_tokenizer, text_groups
+from epilake.llm.tokens import text_groups, text_tokenizer
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, bucket int, token_ids binary"
 
@@ -43,14 +43,13 @@ def pack_documents(
     end = end_id.to_bytes(4, "little")
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = chunk_tokenizer(tokenizer_path)
+        tokenizer = text_tokenizer(tokenizer_path)
         for batch in batches:
-            ids = iter(batch.column(0).to_pylist())
-            for group in text_groups(x.as_py() for x in batch.column(1)):
+            rows = zip(batch.column(0).to_pylist(), (x.as_py() for x in batch.column(1)), strict=True)
+            for group in text_groups(rows):
                 columns: list[list] = [[], [], [], [], [], []]
-                # zip takes from the group first, so no id is lost at its end.
-                for encoded, doc_id in zip(tokenizer.encode(group), ids):
-                    encoded += end
+                for doc_id, text in group:
+                    encoded = tokenizer.encode_bytes(text) + end
                     total, start = len(encoded) // 4, 0
                     for length in binary_lengths(total, longest):
                         piece = encoded[4 * start : 4 * (start + length)]

@@ -1,67 +1,70 @@
-"""Whole-text tokenisation at the speed of dictionary lookups."""
+"""Token ids of whole texts."""
 
 from __future__ import annotations
 
+import base64
 import os
 import re
 from array import array
 from collections.abc import Iterable, Iterator
+from pathlib import Path
 
-#: White space followed by other characters.  A byte-level pre-token may begin
-#: with white space but never holds any after another character, so every cut
-#: between two chunks is also a cut between pre-tokens.  The characters
-#: \x1c-\x1f are white space to Python alone.
-CHUNK = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
+#: How byte-level BPE splits a text before merging, as published with its ranks.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_loaded: dict[str, ChunkTokenizer] = {}
+#: Longer runs of white space overflow the stack of the fast encoder.
+LONG_SPACE = re.compile(r"\s{20000}")
 
+_loaded: dict[str, TextTokenizer] = {}
 
-class ChunkTokenizer:
-    """Encodes texts chunk by chunk and remembers the chunks it has seen.
 
-    The ids equal those of ``Tokenizer.encode(text, add_special_tokens=False)``.
-    At most ``cache_size`` chunks are remembered, plus those of one call.
+class TextTokenizer:
+    """The ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
+
+    ``path`` is a byte-level BPE tokenizer file.  Beside it lies the same
+    vocabulary as ranks, with the ending ``.tiktoken``, which encodes several
+    times faster; texts that it can't take go to the tokenizer itself.
     """
 
-    def __init__(self, path: str, cache_size: int = 400_000):
+    def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        import tiktoken
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(path)
-        self.cache_size = cache_size
-        self.cache: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Each text's ids as little-endian unsigned 32-bit integers."""
-        split = [CHUNK.findall(text) for text in texts]
-        if len(self.cache) > self.cache_size:
-            self.cache.clear()
-        if missing := list(set().union(*split).difference(self.cache)):
-            for at in range(0, len(missing), 20_000):
-                part = missing[at : at + 20_000]
-                found = self.tokenizer.encode_batch(part, add_special_tokens=False)
-                self.cache.update(zip(part, (array("I", x.ids).tobytes() for x in found), strict=True))
-        get = self.cache.__getitem__
-        return [b"".join(map(get, chunks)) for chunks in split]
-
-
-def chunk_tokenizer(path: str) -> ChunkTokenizer:
+        self.exact = Tokenizer.from_file(path)
+        self.special = [x.content for x in self.exact.get_added_tokens_decoder().values()]
+        lines = Path(path).with_suffix(".tiktoken").read_bytes().splitlines()
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.fast = tiktoken.Encoding(path, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, text: str) -> list[int]:
+        if any(x in text for x in self.special) or len(text) > 20_000 and LONG_SPACE.search(text):
+            return self.exact.encode(text, add_special_tokens=False).ids
+        return self.fast.encode_ordinary(text)
+
+    def encode_bytes(self, text: str) -> bytes:
+        """The ids as little-endian unsigned 32-bit integers."""
+        return array("I", self.encode(text)).tobytes()
+
+
+def text_tokenizer(path: str) -> TextTokenizer:
     """The process's tokenizer for ``path``, loaded once."""
     if path not in _loaded:
-        _loaded[path] = ChunkTokenizer(path)
+        _loaded[path] = TextTokenizer(path)
     return _loaded[path]
 
 
-def text_groups(texts: Iterable[str | None], most_chars: int = 2_000_000) -> Iterator[list[str]]:
-    """Consecutive texts in groups of about ``most_chars``; null counts as empty."""
-    group: list[str] = []
+def text_groups(rows: Iterable[tuple[int | None, str | None]], most_chars: int = 2_000_000) -> Iterator[list]:
+    """Consecutive ids and texts in groups of about ``most_chars``, a longer text
+    in one of its own; null counts as empty."""
+    group: list[tuple[int | None, str]] = []
     size = 0
-    for text in texts:
+    for key, text in rows:
         text = text or ""
         if group and size + len(text) > most_chars:
             yield group
             group, size = [], 0
-        group.append(text)
+        group.append((key, text))
         size += len(text)
     if group:
         yield group

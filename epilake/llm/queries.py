@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epilake.llm.packing import pack_documents
+from epilake.llm.quality import judge_quality
 from epilake.llm.sharding import assign_shards
 from epilake.llm.url_rules import judge_urls
 
@@ -45,3 +46,8 @@ def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
     """The shard of every document."""
     documents = read(spark, source_dir, "documents").select("doc_id", "source")
     return assign_shards(documents, F.col("doc_id"), SHARDS)
+
+
+def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Counts, probabilities and verdict of every document."""
+    return judge_quality(read(spark, source_dir, "documents"), read(spark, source_dir, "labels"))

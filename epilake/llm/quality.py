@@ -23,7 +23,7 @@ BITS = 20
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 
 #: Labelled documents that the classifier is fitted on, at most.
-TRAINING_DOCUMENTS = 12_000
+TRAINING_DOCUMENTS = 8_000
 
 #: A document is kept from this probability of good quality on, if it is toxic
 #: with less than the other.
@@ -194,7 +194,7 @@ def fit_classifier(documents: DataFrame, labels: DataFrame, most: int = TRAINING
         .sort_by("doc_id")
     )
     found = [np.frombuffer(x.as_py(), "<i4") for x in rows.column("features")]
-    text = np.repeat(np.arange(len(found)), [len(x) for x in found])
+    text = np.repeat(np.arange(len(found), dtype=np.int32), [len(x) for x in found])
     feature = np.concatenate([*found, np.zeros(0, "<i4")])
     heads = [fit_head(text, feature, (rows.column(c).to_numpy() > 0).astype(np.int64)) for c in ("quality", "toxic")]
     return heads[0], heads[1]

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epilake.llm.jaccard import jaccard_groups
 from epilake.llm.packing import pack_documents
 from epilake.llm.quality import judge_quality
 from epilake.llm.sharding import assign_shards
@@ -51,3 +52,8 @@ def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Counts, probabilities and verdict of every document."""
     return judge_quality(read(spark, source_dir, "documents"), read(spark, source_dir, "labels"))
+
+
+def near_copies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The group of similar texts that each document belongs to."""
+    return jaccard_groups(read(spark, source_dir, "documents"))

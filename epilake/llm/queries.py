@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epilake.llm.decontamination import find_leaks
 from epilake.llm.jaccard import jaccard_groups
+from epilake.llm.line_templates import drop_recurring_lines
 from epilake.llm.packing import pack_documents
 from epilake.llm.quality import judge_quality
 from epilake.llm.sharding import assign_shards
@@ -57,3 +59,13 @@ def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, source_dir: str) -> DataFrame:
     """The group of similar texts that each document belongs to."""
     return jaccard_groups(read(spark, source_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document that holds a passage of the benchmark, with the passage's item."""
+    return find_leaks(read(spark, source_dir, "documents"), read(spark, source_dir, "benchmark"))
+
+
+def deduplicated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's text without the lines that recur across documents."""
+    return drop_recurring_lines(read(spark, source_dir, "documents")).select("doc_id", "lines_dropped", "text")

@@ -15,6 +15,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epilake.llm.joins import broadcast_if_few
+
 #: Units of measure, time and money that are no common words.
 UNITS = (
     "kg km cm mm ml mg lb lbs oz ft mph kmh hz khz mhz ghz kb mb gb tb kw kwh usd eur gbp "
@@ -33,9 +35,6 @@ WINDOW, STEP = 6, 4
 #: Share of a passage's words that must be found in a document.
 LEAST_COVERAGE = 0.6
 
-#: Rows up to which a side of a join is broadcast; beyond, both are shuffled.
-BROADCAST_ROWS = 200_000
-
 
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with ``value`` computed once and not anew in every step of
@@ -82,12 +81,6 @@ def _windows(found: Column, step: int) -> Column:
     return once(found, cut)
 
 
-def _small(rows: DataFrame) -> DataFrame:
-    """``rows``, stored, and marked for broadcasting if they are few."""
-    rows = rows.checkpoint()
-    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
-
-
 def find_leaks(documents: DataFrame, benchmark: DataFrame, least_coverage: float = LEAST_COVERAGE) -> DataFrame:
     """One row per document and benchmark item that it holds.
 
@@ -104,7 +97,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, least_coverage: float
         .withColumn("item_template", template(F.col("item_words")))
     )
     literal = F.size(F.filter(F.slice("item_template", F.col("hit.at") + 1, WINDOW), lambda x: ~is_slot(x)))
-    keys = _small(
+    keys = broadcast_if_few(
         items.withColumn("hit", F.explode(_windows(F.col("item_template"), 1)))
         .where(2 * literal >= WINDOW)
         .select("item_id", F.col("hit.at").alias("item_at"), "hit.window")
@@ -120,7 +113,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, least_coverage: float
     )
     # All shifts at which an item meets a document, so that inserted or missing
     # words only interrupt a passage.
-    aligned = _small(candidates.groupBy("doc_id", "item_id").agg(F.sort_array(F.collect_set("shift")).alias("shifts")))
+    aligned = broadcast_if_few(candidates.groupBy("doc_id", "item_id").agg(F.sort_array(F.collect_set("shift")).alias("shifts")))
     beside = texts.join(aligned, "doc_id").join(items, "item_id")
 
     def pairs(found: Column) -> Column:

@@ -200,45 +200,46 @@ def fit_classifier(documents: DataFrame, labels: DataFrame, most: int = TRAINING
     return heads[0], heads[1]
 
 
-OUTPUT = (
-    "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-    "quality double, toxicity double"
-)
+COUNTS = "n_words word_chars n_symbols n_dup_lines n_repeat_words".split()
+RESULTS = [*COUNTS, "quality", "toxicity", "base_failed", "kept"]
 
 
 def judge_quality(
     documents: DataFrame,
     labels: DataFrame,
+    keep: tuple[str, ...] = ("doc_id",),
     least_quality: float = LEAST_QUALITY,
     most_toxicity: float = MOST_TOXICITY,
 ) -> DataFrame:
-    """Counts, probabilities and verdict for every row of ``documents``.
+    """The columns ``keep`` of every row with its counts, probabilities and verdict.
 
     ``base_failed`` holds for texts of fewer than 20 words or with over 30 % of
     their words in repeated 8-word windows.  ``kept`` holds for the others if
     both probabilities are within their threshold.  A null text has no words.
     Without labels of both kinds, a head returns their share for every text.
+    Columns named like a result are replaced.
     """
     heads = fit_classifier(documents, labels)
-    session = documents.sparkSession
-    shared = session.sparkContext.broadcast([(h.weights.astype(np.float32), h.slope, h.shift) for h in heads])
+    shared = documents.sparkSession.sparkContext.broadcast([(h.weights.astype(np.float32), h.slope, h.shift) for h in heads])
+    keep = tuple(x for x in keep if x not in RESULTS)
+    types = [f"`{f.name}` {f.dataType.simpleString()}" for f in documents.select(*keep).schema]
+    types += [f"{x} long" for x in COUNTS] + ["quality double", "toxicity double"]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         heads = [Head(*x) for x in shared.value]
         for batch in batches:
-            for first, block in text_blocks(batch.column(1)):
+            for first, block in text_blocks(batch.column(0)):
                 columns = base_counts(block)
                 found = features(block)
                 for name, head in zip(("quality", "toxicity"), heads, strict=True):
                     columns[name] = head.probability(*found, len(block))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, len(block)), *map(pa.array, columns.values())], ["doc_id", *columns]
-                )
+                own = batch.slice(first, len(block)).columns[1:]
+                yield pa.RecordBatch.from_arrays([*own, *map(pa.array, columns.values())], [*keep, *columns])
 
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     return (
-        documents.select(F.col("doc_id").cast("long"), "text")
-        .mapInArrow(score, OUTPUT)
+        documents.select(F.col("text").alias("judged_text"), *keep)
+        .mapInArrow(score, ", ".join(types))
         .withColumn("base_failed", failed)
         .withColumn(
             "kept", ~F.col("base_failed") & (F.col("quality") >= least_quality) & (F.col("toxicity") < most_toxicity)

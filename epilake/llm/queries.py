@@ -14,6 +14,7 @@ from epilake.llm.packing import pack_documents
 from epilake.llm.quality import judge_quality
 from epilake.llm.sharding import assign_shards
 from epilake.llm.url_rules import judge_urls
+from epilake.llm.wrappers import extract_text
 
 #: Rule and verdict.
 URL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
@@ -69,3 +70,8 @@ def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's text without the lines that recur across documents."""
     return drop_recurring_lines(read(spark, source_dir, "documents")).select("doc_id", "lines_dropped", "text")
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_text(read(spark, source_dir, "pages").select("page_id", "url", "html"))

@@ -14,7 +14,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Leading words that choose the leaf.
+from epilake.llm.joins import broadcast_if_few
+
+#: Leading words that choose the leaf.  Words are what single spaces part.
 DEPTH = 3
 
 #: Documents from which on a template recurs.
@@ -26,8 +28,6 @@ LEAST_FIXED = 0.75
 #: Shorter lines recur by chance and are left alone.
 LEAST_WORDS = 3
 
-SPACE = r"[\x20\x09-\x0D]+"
-
 
 def masked_lines(text: Column) -> Column:
     """The text's lines, trimmed, with one 0 for every run of digits."""
@@ -39,10 +39,10 @@ def recurring_lines(documents: DataFrame, least_documents: int = LEAST_DOCUMENTS
     """Hashes of the masked lines of recurring templates, each with the smallest
     ``doc_id`` among the template's documents."""
     lines = documents.select("doc_id", F.explode(F.array_distinct(masked_lines(F.col("text")))).alias("line")).where(
-        F.col("line").contains(" ") | F.col("line").contains("\t")
+        F.col("line").contains(" ")
     )
-    start = F.split(F.col("line"), SPACE, DEPTH + 1)
-    size = F.size(F.split(F.col("line"), SPACE))
+    start = F.split(F.col("line"), " ", DEPTH + 1)
+    size = F.length("line") - F.length(F.replace(F.col("line"), F.lit(" "), F.lit(""))) + 1
     counted = (
         lines.withColumn("size", size)
         .where(F.col("size") >= LEAST_WORDS)
@@ -63,13 +63,13 @@ def recurring_lines(documents: DataFrame, least_documents: int = LEAST_DOCUMENTS
         .where(often)
         .select("leaf")
     )
-    rare = counted.where(~often).join(busy, "leaf", "left_semi")
+    rare = broadcast_if_few(counted.where(~often).join(busy, "leaf", "left_semi"))
     words = (
         lines.select(F.xxhash64("line").alias("hash"), "line")
         .join(rare, "hash")
         .groupBy("hash", "leaf", "size", "documents", "first")
         .agg(F.min("line").alias("line"))
-        .select("hash", "leaf", "size", "documents", "first", F.posexplode(F.split("line", SPACE)).alias("at", "word"))
+        .select("hash", "leaf", "size", "documents", "first", F.posexplode(F.split("line", " ")).alias("at", "word"))
     )
     fixed = words.groupBy("leaf", "at", "word").agg(F.sum("documents").alias("among")).where(F.col("among") >= least_documents)
     templates = (

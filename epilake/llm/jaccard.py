@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cache
+from math import ceil, exp, factorial, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epilake.llm.components import connected_components, forest
+from epilake.llm.joins import broadcast_if_few
 from epilake.llm.words import MIX, mixed, text_blocks
 
 #: A block holds about as many documents and n-grams at most.
@@ -55,22 +57,28 @@ def size_bands(percent: int, largest: int = 1 << 40) -> np.ndarray:
     return np.array(bounds)
 
 
+def band_of(size: int, percent: int) -> int:
+    return max(0, int(np.searchsorted(size_bands(percent), size, "right")) - 1)
+
+
 @cache
 def fragments(band: int, percent: int) -> tuple[int, int, int]:
     """For sets of a band and the next: the number of fragments, how small a
     segment is weak, and how many weak ones a set may leave out."""
     bounds = size_bands(percent)
     most_differing = int(2 * (bounds[band + 2] - 1) * (100 - percent) // (100 + percent))
+    mean = bounds[band] / (most_differing + 1)
+    weak = 3 if mean >= 6 else 1
     # As many more fragments stay the same as weak segments are left out.
-    if bounds[band] < 6 * (most_differing + 1):
-        return most_differing + 2, 1, 1
-    spare = 2 + most_differing // 24
-    return most_differing + 1 + spare, 3, spare
+    share = exp(-mean) * sum(mean**n / factorial(n) for n in range(weak))
+    expected = share * (most_differing + 1)
+    spare = 1 + ceil(1.5 * expected + 3 * sqrt(expected))
+    return most_differing + 1 + spare, weak, spare
 
 
 def segment_keys(grams: np.ndarray, percent: int) -> np.ndarray:
     """A hash for each segment of a set, under its own band and the one before."""
-    own = int(np.searchsorted(size_bands(percent), len(grams), "right")) - 1
+    own = band_of(len(grams), percent)
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(grams + MIX[1]))])
     found = []
     for band in (own, own - 1) if own else (own,):
@@ -120,76 +128,74 @@ def jaccard_groups(documents: DataFrame, size: int = 3, percent: int = 90) -> Da
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            count, one, two, keys = [], [], [], []
+            count, band, one, two, keys = [], [], [], [], []
             for _, grams in gram_sets(batch.column(1), size):
                 count.append(len(grams))
+                band.append(band_of(len(grams), percent))
                 one.append(int(np.sum(mixed(grams)).view(np.int64)))
                 two.append(int(np.sum(mixed(grams + MIX[2])).view(np.int64)))
                 keys.append(segment_keys(grams, percent).view(np.int64) if len(grams) else np.zeros(0, np.int64))
             offsets = np.concatenate([[0], np.cumsum([len(x) for x in keys])]).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*keys, np.zeros(0, np.int64)])))
-            longs = [pa.array(x, pa.int64()) for x in (count, one, two)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *longs, lists], ["doc_id", "n_shingles", "one", "two", "keys"])
+            longs = [pa.array(x, pa.int64()) for x in (count, band, one, two)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *longs, lists], ["doc_id", "n_shingles", "band", "one", "two", "keys"])
 
     described = texts.mapInArrow(
-        describe, "doc_id long, n_shingles long, one long, two long, keys array<long>"
+        describe, "doc_id long, n_shingles long, band long, one long, two long, keys array<long>"
     ).checkpoint()
     same = ["one", "two", "n_shingles"]
-    sets = described.where("n_shingles > 0").groupBy(same).agg(F.min(F.struct("doc_id", "keys")).alias("least"))
-    owners = sets.select("least.doc_id", F.explode("least.keys").alias("key"))
+    small = described.drop("keys")
+    first = small.where("n_shingles > 0").groupBy(same).agg(F.min("doc_id").alias("first"))
+    classes = small.join(first, same, "left").checkpoint()
+    # Later copies are usually few; the segments themselves then stay in place.
+    copies = broadcast_if_few(classes.where("doc_id != first").select("doc_id", "one", "two").distinct())
+    owners = described.join(copies, ["doc_id", "one", "two"], "left_anti").select("doc_id", F.explode("keys").alias("key"))
     before = F.lag("doc_id").over(Window.partitionBy("key").orderBy("doc_id"))
     clusters = connected_components(owners.select("doc_id", before.alias("before")).where("before IS NOT NULL"))
     members = clusters.select(F.col("node").alias("doc_id"), F.col("root").alias("cluster")).union(
         clusters.select("root", "root").distinct()
     )
-    links = connected_components(_verified(texts.join(members, "doc_id"), size, percent))
+    links = connected_components(_verified(texts, members.join(classes, "doc_id"), size, percent))
 
-    classes = sets.select(*same, F.col("least.doc_id").alias("first"))
     roots = links.withColumnRenamed("node", "first")
-    return (
-        described.drop("keys")
-        .join(classes, same, "left")
-        .join(roots, "first", "left")
-        .select("doc_id", "n_shingles", F.coalesce("root", "first", "doc_id").alias("component_id"))
+    return classes.join(roots, "first", "left").select(
+        "doc_id", "n_shingles", F.coalesce("root", "first", "doc_id").alias("component_id")
     )
 
 
-def _verified(members: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links that join the similar documents of each cluster."""
+def _verified(texts: DataFrame, members: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links that join the similar documents of each cluster.
+
+    A document is compared within its own band of sizes and the one before, if
+    its cluster has others there.
+    """
+    bands = F.when(F.col("band") > 0, F.array(F.col("band"), F.col("band") - 1)).otherwise(F.array("band"))
+    groups = members.select("doc_id", "cluster", "n_shingles", F.explode(bands).alias("band"))
+    blocks = F.greatest(F.ceil(F.count("*") / BLOCK_DOCUMENTS), F.ceil(F.sum("n_shingles") / BLOCK_GRAMS))
+    sizes = groups.groupBy("cluster", "band").agg(blocks.cast("int").alias("blocks"), F.count("*").alias("n")).where("n > 1")
+    targets = (
+        groups.join(sizes, ["cluster", "band"])
+        .groupBy("doc_id")
+        .agg(F.collect_set(F.struct("cluster", "band", "blocks")).alias("targets"))
+    )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bounds = size_bands(percent)
         for batch in batches:
-            at, bands, counts, grams = [], [], [], []
-            for i, found in gram_sets(batch.column(1), size):
-                own = int(np.searchsorted(bounds, len(found), "right")) - 1
-                for band in (own, own - 1) if own else (own,):
-                    at.append(i)
-                    bands.append(band)
-                    counts.append(len(found))
-                    grams.append(found.tobytes())
-            own = batch.select(["doc_id", "cluster"]).take(pa.array(at, pa.int32()))
-            yield pa.RecordBatch.from_arrays(
-                [*own.columns, pa.array(bands, pa.int32()), pa.array(counts, pa.int64()), pa.array(grams, pa.binary())],
-                ["doc_id", "cluster", "band", "n", "grams"],
-            )
-
-    rows = members.select("doc_id", "text", "cluster").mapInArrow(
-        cut, "doc_id long, cluster long, band int, n long, grams binary"
-    ).checkpoint()
-    blocks = rows.groupBy("cluster", "band").agg(
-        F.greatest(
-            F.ceil(F.count("*") / BLOCK_DOCUMENTS), F.ceil(F.sum("n") / BLOCK_GRAMS)
-        ).cast("int").alias("blocks"),
-        F.count("*").alias("documents"),
-    ).where("documents > 1")
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+            grams = pa.array([found.tobytes() for _, found in gram_sets(batch.column(1), size)], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), grams], ["doc_id", "targets", "grams"])
+
+    rows = (
+        texts.join(targets, "doc_id")
+        .select("doc_id", "text", "targets")
+        .mapInArrow(cut, "doc_id long, targets array<struct<cluster:long,band:long,blocks:int>>, grams binary")
+        .select("doc_id", "grams", F.explode("targets").alias("to"))
+    )
+    own = F.pmod(F.xxhash64("doc_id"), F.col("to.blocks")).cast("int")
     pairs = (
-        rows.join(blocks, ["cluster", "band"])
-        .withColumn("own", own)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        rows.withColumn("own", own)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("to.blocks") - 1)))
         .select(
-            "cluster", "band", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"), "doc_id", "grams"
+            "to.cluster", "to.band", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"), "doc_id", "grams"
         )
     )
 

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epilake.llm.context_mixing import score_texts
 from epilake.llm.decontamination import find_leaks
 from epilake.llm.jaccard import jaccard_groups
 from epilake.llm.line_templates import drop_recurring_lines
@@ -75,3 +76,8 @@ def deduplicated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The main text of every page."""
     return extract_text(read(spark, source_dir, "pages").select("page_id", "url", "html"))
+
+
+def text_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log probabilities of every document under a mixed and a word-frequency model."""
+    return score_texts(read(spark, source_dir, "documents"))

@@ -22,8 +22,11 @@ def table_path(root: str, zone: str, name: str) -> str:
     return f"{root.rstrip('/')}/{zone}/{name}"
 
 
-def _normalise(path: str) -> str:
-    return path.replace("file://", "").replace("file:", "").rstrip("/")
+def _qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system and, if it was relative, the folder it starts from."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return system.makeQualified(path).toUri().toString().rstrip("/")
 
 
 def write_table(
@@ -40,8 +43,8 @@ def write_table(
     Fails if ``df`` reads the very table it would replace.
     """
     path = table_path(root, zone, name)
-    target = _normalise(path) + "/"
-    if any(_normalise(f).startswith(target) for f in df.inputFiles()):
+    target = _qualified(df.sparkSession, path).replace("file:///", "file:/") + "/"
+    if any(f.replace("file:///", "file:/").startswith(target) for f in df.inputFiles()):
         raise ValueError(f"refusing to overwrite {path}: the same plan reads it")
     if partition_by:
         # Few partition folders per task; adaptive execution splits large ones.

@@ -23,7 +23,9 @@ from epilake.streaming import jobs
 
 
 def _feed(spark: SparkSession, source_dir: str, feed: str) -> DataFrame:
-    return jobs.feed_stream(spark, source_dir, feed, glob=f"{feed}.parquet")
+    """The feed as a stream, whether it is one file or a folder of part files:
+    a pattern is accepted where a single file is not."""
+    return jobs.feed_stream(spark, f"{source_dir}/{feed}.parque[t]", feed, glob="*.parquet")
 
 
 def _await(*queries) -> None:

@@ -7,8 +7,11 @@ is the same in both; sets that share a segment are candidates.  For candidates,
 the overlap is counted in one fragment after another and summed per pair.
 
 Exact copies are joined first and count as one set from then on.  Candidates are
-gathered in clusters, and large clusters are compared block by block, so memory
-stays bounded however many near copies a document has.
+gathered in clusters.  Short parities of the sets, of about a bit for each n-gram,
+then split the clusters: two parities differ in no more bits than the sets differ
+in n-grams, so no link is lost.  Only what is left is compared n-gram by n-gram.
+Large clusters are compared block by block, so memory stays bounded however many
+near copies a document has.
 """
 
 from __future__ import annotations
@@ -29,6 +32,9 @@ from epilake.llm.words import MIX, mixed, text_blocks
 #: A block holds about as many documents and n-grams at most.
 BLOCK_DOCUMENTS, BLOCK_GRAMS = 1_000, 2_000_000
 
+#: Bytes of parities in a block, and parities compared with the others at a time.
+BLOCK_BYTES, SLICE = 400_000, 500
+
 #: N-grams whose overlaps are counted at a time.
 FRAGMENT = 4_096
 
@@ -92,6 +98,29 @@ def segment_keys(grams: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(found)
 
 
+def parities(grams: np.ndarray, percent: int) -> list[bytes]:
+    """For the set's own band and the one before: whether the number of n-grams
+    that fall on each bit is odd."""
+    found = []
+    own = band_of(len(grams), percent)
+    for band in (own, own - 1) if own else (own,):
+        bits = max(64, 1 << int(size_bands(percent)[band + 2]).bit_length())
+        counts = np.bincount((grams & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
+        found.append(np.packbits((counts & 1).astype(np.uint8)).tobytes())
+    return found
+
+
+def maybe_linked(sizes: np.ndarray, found: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions of pairs, among them all linked ones, from a row of parity bytes
+    for each set."""
+    signs = np.unpackbits(found, axis=1).astype(np.float32) * 2 - 1
+    for first in range(0, len(signs), SLICE):
+        differing = (signs.shape[1] - signs[first : first + SLICE] @ signs[first:].T) / 2
+        most = (sizes[first : first + SLICE, None] + sizes[first:]) * (100 - percent) / (100 + percent)
+        a, b = np.nonzero(np.triu(differing <= most + 1e-6, 1))
+        yield a + first, b + first
+
+
 def linked(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions of all pairs of sets with at least that similarity.
 
@@ -128,23 +157,27 @@ def jaccard_groups(documents: DataFrame, size: int = 3, percent: int = 90) -> Da
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            count, band, one, two, keys = [], [], [], [], []
+            count, band, one, two, keys, bits = [], [], [], [], [], []
             for _, grams in gram_sets(batch.column(1), size):
                 count.append(len(grams))
                 band.append(band_of(len(grams), percent))
                 one.append(int(np.sum(mixed(grams)).view(np.int64)))
                 two.append(int(np.sum(mixed(grams + MIX[2])).view(np.int64)))
+                bits.append(parities(grams, percent))
                 keys.append(segment_keys(grams, percent).view(np.int64) if len(grams) else np.zeros(0, np.int64))
             offsets = np.concatenate([[0], np.cumsum([len(x) for x in keys])]).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*keys, np.zeros(0, np.int64)])))
             longs = [pa.array(x, pa.int64()) for x in (count, band, one, two)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *longs, lists], ["doc_id", "n_shingles", "band", "one", "two", "keys"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), *longs, lists, pa.array(bits, pa.list_(pa.binary()))],
+                ["doc_id", "n_shingles", "band", "one", "two", "keys", "parities"],
+            )
 
     described = texts.mapInArrow(
-        describe, "doc_id long, n_shingles long, band long, one long, two long, keys array<long>"
+        describe, "doc_id long, n_shingles long, band long, one long, two long, keys array<long>, parities array<binary>"
     ).checkpoint()
     same = ["one", "two", "n_shingles"]
-    small = described.drop("keys")
+    small = described.drop("keys", "parities")
     first = small.where("n_shingles > 0").groupBy(same).agg(F.min("doc_id").alias("first"))
     classes = small.join(first, same, "left").checkpoint()
     # Later copies are usually few; the segments themselves then stay in place.
@@ -152,10 +185,8 @@ def jaccard_groups(documents: DataFrame, size: int = 3, percent: int = 90) -> Da
     owners = described.join(copies, ["doc_id", "one", "two"], "left_anti").select("doc_id", F.explode("keys").alias("key"))
     before = F.lag("doc_id").over(Window.partitionBy("key").orderBy("doc_id"))
     clusters = connected_components(owners.select("doc_id", before.alias("before")).where("before IS NOT NULL"))
-    members = clusters.select(F.col("node").alias("doc_id"), F.col("root").alias("cluster")).union(
-        clusters.select("root", "root").distinct()
-    )
-    links = connected_components(_verified(texts, members.join(classes, "doc_id"), size, percent))
+    split = connected_components(_split(_members(clusters).join(described.drop("keys"), "doc_id"), percent))
+    links = connected_components(_verified(texts, _members(split).join(classes, "doc_id"), size, percent))
 
     roots = links.withColumnRenamed("node", "first")
     return classes.join(roots, "first", "left").select(
@@ -163,6 +194,43 @@ def jaccard_groups(documents: DataFrame, size: int = 3, percent: int = 90) -> Da
     )
 
 
+def _members(components: DataFrame) -> DataFrame:
+    return components.select(F.col("node").alias("doc_id"), F.col("root").alias("cluster")).union(
+        components.select("root", "root").distinct()
+    )
+
+
+def _split(members: DataFrame, percent: int) -> DataFrame:
+    """Links between documents of a cluster whose parities allow a link."""
+    groups = members.select("doc_id", "cluster", "n_shingles", "band", F.posexplode("parities").alias("before", "parity"))
+    groups = groups.withColumn("band", F.col("band") - F.col("before"))
+    blocks = F.ceil(F.sum(F.length("parity")) / BLOCK_BYTES).cast("int")
+    sizes = groups.groupBy("cluster", "band").agg(blocks.alias("blocks"), F.count("*").alias("n")).where("n > 1")
+
+    def compare(group: pa.Table) -> pa.Table:
+        ids, counts = group.column("doc_id").to_numpy(), group.column("n_shingles").to_numpy()
+        found = np.frombuffer(b"".join(group.column("parity").to_pylist()), np.uint8).reshape(len(ids), -1)
+        node, root = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        for a, b in maybe_linked(counts, found, percent):
+            node, root = forest(np.concatenate([node, ids[a]]), np.concatenate([root, ids[b]]))
+        return pa.table({"node": pa.array(node, pa.int64()), "root": pa.array(root, pa.int64())})
+
+    pairs = _block_pairs(groups.join(sizes, ["cluster", "band"]), "n_shingles", "parity")
+    return pairs.groupBy("cluster", "band", "a", "b").applyInArrow(compare, "node long, root long")
+
+
+def _block_pairs(rows: DataFrame, *columns: str) -> DataFrame:
+    """Each row once for every pair of blocks, ``a`` and ``b``, that has its own."""
+    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    return (
+        rows.withColumn("own", own)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select(
+            "cluster", "band", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"), "doc_id", *columns
+        )
+    )
+
+
 def _verified(texts: DataFrame, members: DataFrame, size: int, percent: int) -> DataFrame:
     """Links that join the similar documents of each cluster.
 
@@ -188,16 +256,9 @@ def _verified(texts: DataFrame, members: DataFrame, size: int, percent: int) ->
         texts.join(targets, "doc_id")
         .select("doc_id", "text", "targets")
         .mapInArrow(cut, "doc_id long, targets array<struct<cluster:long,band:long,blocks:int>>, grams binary")
-        .select("doc_id", "grams", F.explode("targets").alias("to"))
-    )
-    own = F.pmod(F.xxhash64("doc_id"), F.col("to.blocks")).cast("int")
-    pairs = (
-        rows.withColumn("own", own)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("to.blocks") - 1)))
-        .select(
-            "to.cluster", "to.band", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"), "doc_id", "grams"
-        )
+        .select("doc_id", "grams", F.inline("targets"))
     )
+    pairs = _block_pairs(rows, "grams")
 
     def compare(group: pa.Table) -> pa.Table:
         ids = group.column("doc_id").to_numpy()

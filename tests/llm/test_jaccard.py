@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from epilake.llm.components import connected_components
-from epilake.llm.jaccard import jaccard_groups, segment_keys
+from epilake.llm.jaccard import jaccard_groups, linked, maybe_linked, parities, segment_keys
 
 
 def shingles(text, size=3):
@@ -60,6 +60,21 @@ def test_linked_sets_share_a_segment():
             assert np.intersect1d(segment_keys(base, 90), segment_keys(other, 90)).size
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_parities_keep_every_link_and_few_others(percent):
+    draw = np.random.default_rng(percent)
+    sets = []
+    for _ in range(40):
+        base = np.unique(draw.integers(0, 1 << 63, 500, dtype=np.uint64) * np.uint64(2) + np.uint64(1))
+        for n in draw.integers(1, 150, 20):
+            sets.append(np.unique(np.concatenate([base[n:], draw.integers(0, 1 << 63, n, dtype=np.uint64)])))
+    found = np.array([np.frombuffer(parities(x, percent)[0], np.uint8) for x in sets])
+    maybe = {pair for a, b in maybe_linked(np.array([len(x) for x in sets]), found, percent) for pair in zip(a, b)}
+    links = set(zip(*linked(sets, percent)))
+    assert links <= maybe
+    assert all(a // 20 == b // 20 for a, b in maybe)
+
+
 def test_repeated_rows_and_empty_table(spark):
     rows = [(1, "a b c d"), (1, "a b c d"), (2, "A b c d"), (None, None)]
     found = jaccard_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()

@@ -14,23 +14,11 @@ MAX_DELAY_DAYS = 7
 
 def repeated_rows(df: DataFrame) -> DataFrame:
     """Rows that occur more than once, identical in every column (NULL equal
-    to NULL), with their number of ``copies``.
-
-    Two phases, so the full rows of a mostly unique feed are never shuffled:
-    first only a 64-bit hash per row is counted, which finds the hashes seen
-    more than once; then just the rows carrying those hashes (a left-semi
-    join, broadcast when the candidates are few) are grouped exactly.  A
-    hash collision only adds candidates, which the exact grouping drops.
-    Both phases are partial aggregates, so a heavily repeated row is counted
-    map-side.
+    to NULL), with their number of ``copies``.  One pass: copies are counted
+    before the shuffle, so a heavily repeated row is no hot key.
     """
     cols = [F.col(f"`{c}`") for c in df.columns]
-    hashed = df.withColumn("_row_hash", F.xxhash64(*cols))
-    candidates = (
-        hashed.groupBy("_row_hash").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select("_row_hash")
-    )
-    repeated = hashed.join(candidates, "_row_hash", "left_semi").drop("_row_hash")
-    return repeated.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)
+    return df.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)
 
 
 def late_arrivals(dated: DataFrame, max_delay_days: int = MAX_DELAY_DAYS) -> DataFrame:

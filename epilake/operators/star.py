@@ -89,8 +89,9 @@ def star_join(fact: DataFrame, countries: DataFrame, dates: DataFrame) -> DataFr
 
     Both dimensions are reduced to one row per join key first, so the left
     joins never change the fact's row count.  A NULL date matches the NULL
-    row of the date dimension.  Spark picks broadcast or sort-merge joins from
-    the dimensions' measured sizes at run time.
+    row of the date dimension.  The date dimension is broadcast: it holds one
+    row per calendar day at most, while a shuffle would put all facts of a day
+    into one task.  For the countries Spark picks the join by their size.
     """
     codes = country_codes(countries).select(
         F.col("country").alias("_c"), F.col("who_region").alias("_r"), "iso3"
@@ -110,6 +111,6 @@ def star_join(fact: DataFrame, countries: DataFrame, dates: DataFrame) -> DataFr
             fact["country"].eqNullSafe(codes["_c"]) & fact["who_region"].eqNullSafe(codes["_r"]),
             "left",
         )
-        .join(calendar, fact["date_updated"].eqNullSafe(calendar["_d"]), "left")
+        .join(F.broadcast(calendar), fact["date_updated"].eqNullSafe(calendar["_d"]), "left")
         .drop("_c", "_r", "_d")
     )

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epilake.functions import is_finite
+from epilake.operators.timeseries import bound_columns
 
 # Relative standard error of the distinct-count sketch (HyperLogLog++).
 DISTINCT_RSD = 0.01
@@ -18,8 +19,9 @@ DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10000
 QUANTILES = (0.5, 0.9, 0.99)
 
-# Forecast model: a least-squares trend over the last weeks of weekly totals.
-HISTORY_WEEKS = 8
+# Forecast model: a least-squares trend over all weekly totals, in which a week
+# weighs half as much as the one this many weeks later.
+HALF_LIFE_WEEKS = 4
 HORIZON_WEEKS = 4
 
 
@@ -86,43 +88,52 @@ def mortality_vs_vaccination_points(
 
 def forecast_deaths(
     daily: DataFrame,
-    history_weeks: int = HISTORY_WEEKS,
+    half_life_weeks: float = HALF_LIFE_WEEKS,
     horizon_weeks: int = HORIZON_WEEKS,
 ) -> DataFrame:
-    """Forecast each country's daily deaths for the weeks after its last report.
+    """Forecast each country's daily deaths for the weeks after the feed's last date.
 
     Input: deaths per (country, date_updated) as ``daily_new_deaths``.  Days
     are grouped into weeks counted back from the country's last reported date,
     so weekly reporters (seven days in one row) and daily reporters look
-    alike.  A least-squares line through the last ``history_weeks`` weekly
-    totals is extended ``horizon_weeks`` ahead, floored at zero and spread
-    evenly over the days of each week; with a single week of history the
-    forecast is that week's level.  Every step is a grouped aggregate or a
-    bounded per-country explode.
+    alike.  A least-squares line through all weekly totals, recent ones
+    weighing more, is extended ``horizon_weeks`` ahead, floored at zero and
+    spread evenly over the days of each week; with a single week of history
+    the forecast is that week's level.  A country that stopped reporting goes
+    on from its last reports: its silence counts neither as zeros nor as time
+    for the trend.  Every step is a grouped aggregate or a bounded per-country
+    explode.
     """
+    feed_end = bound_columns(daily)[1]
     rows = daily.filter(F.col("daily_new_deaths").isNotNull())
     last = rows.groupBy("country").agg(F.max("date_updated").alias("last_reported_date"))
     weeks_back = F.floor(F.datediff(F.col("last_reported_date"), F.col("date_updated")) / 7).cast("int")
-    recent = (
+    weeks = (
         rows.join(last, "country")
         .withColumn("_week", weeks_back)
-        .filter(F.col("_week") < history_weeks)
         .groupBy("country", "last_reported_date", "_week")
-        .agg(F.sum("daily_new_deaths").cast("double").alias("_weekly"))
+        .agg(F.sum("daily_new_deaths").cast("double").alias("_y"))
         .withColumn("_x", -F.col("_week").cast("double"))
+        .withColumn("_w", F.pow(F.lit(2.0), F.col("_x") / half_life_weeks))
     )
-    model = recent.groupBy("country", "last_reported_date").agg(
+    w, x, y = F.col("_w"), F.col("_x"), F.col("_y")
+    sums = weeks.groupBy("country", "last_reported_date").agg(
         F.count(F.lit(1)).alias("weeks_used"),
-        F.regr_slope("_weekly", "_x").alias("_slope"),
-        F.regr_intercept("_weekly", "_x").alias("_intercept"),
-        F.avg("_weekly").alias("_level"),
+        F.sum(w).alias("_sw"),
+        (F.sum(w * x) / F.sum(w)).alias("_mx"),
+        (F.sum(w * y) / F.sum(w)).alias("_my"),
+        F.sum(w * x * x).alias("_sxx"),
+        F.sum(w * x * y).alias("_sxy"),
     )
+    spread = F.col("_sxx") - F.col("_sw") * F.col("_mx") * F.col("_mx")
+    slope = (F.col("_sxy") - F.col("_sw") * F.col("_mx") * F.col("_my")) / spread
+    model = sums.withColumn("_slope", F.when(F.col("weeks_used") > 1, slope).otherwise(0.0))
     ahead = model.withColumn("horizon_days", F.explode(F.sequence(F.lit(1), F.lit(7 * horizon_weeks))))
     week_ahead = F.ceil(F.col("horizon_days") / 7).cast("double")
-    weekly = F.coalesce(F.col("_intercept") + F.col("_slope") * week_ahead, F.col("_level"))
+    weekly = F.col("_my") + F.col("_slope") * (week_ahead - F.col("_mx"))
     return ahead.select(
         "country",
-        F.date_add("last_reported_date", F.col("horizon_days")).alias("forecast_date"),
+        F.date_add(feed_end, F.col("horizon_days")).alias("forecast_date"),
         "horizon_days",
         (F.greatest(weekly, F.lit(0.0)) / 7.0).alias("forecast_new_deaths"),
         "weeks_used",

@@ -188,7 +188,7 @@ FROM pts"""
 
 
 def deaths_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Daily deaths forecast per country for the four weeks after its last report."""
+    """Daily deaths forecast per country for the four weeks after the feed's last date."""
     daily = reports.deaths_by_day(inputs.silver_death_rows(spark, source_dir), "country")
     return stats.forecast_deaths(daily)
 

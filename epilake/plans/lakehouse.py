@@ -68,8 +68,9 @@ MANIFEST_SCHEMA = StructType(
 class Step:
     zone: str
     name: str
+    # The stored table it is built from; none for a raw feed.
     inputs: tuple[str, ...]
-    build: Callable[..., DataFrame] | None
+    build: Callable[[DataFrame], DataFrame] | None
     feed: str | None = None
     # Column to lay the table out by when a build asks for dated partitions.
     date_partition: str | None = None
@@ -79,31 +80,27 @@ class Step:
         return f"{self.zone}/{self.name}"
 
 
-def _stored(zone: str, name: str):
-    return lambda spark, source_dir, root: read_table(spark, root, zone, name)
-
-
 STEPS = (
     Step("bronze", "vaccination_data", (), None, feed="vaccination_reports"),
     Step("silver", "vaccination_data_cleaned", ("bronze/vaccination_data",),
-         lambda s, d, r: silver_vaccinations(_stored("bronze", "vaccination_data")(s, d, r))),
+         silver_vaccinations),
     Step("gold", "fact_covid_vaccinations", ("silver/vaccination_data_cleaned",),
-         lambda s, d, r: gold_fact(_stored("silver", "vaccination_data_cleaned")(s, d, r))),
+         gold_fact),
     Step("gold", "dimension_country", ("silver/vaccination_data_cleaned",),
-         lambda s, d, r: dim_country(_stored("silver", "vaccination_data_cleaned")(s, d, r))),
+         dim_country),
     Step("gold", "dimension_date", ("silver/vaccination_data_cleaned",),
-         lambda s, d, r: dim_date(_stored("silver", "vaccination_data_cleaned")(s, d, r))),
+         dim_date),
     Step("gold", "fact_covid_vaccinations_enriched", ("gold/fact_covid_vaccinations",),
-         lambda s, d, r: enrich_fact(_stored("gold", "fact_covid_vaccinations")(s, d, r))),
+         enrich_fact),
     Step("gold", "region_aggregation", ("gold/fact_covid_vaccinations",),
-         lambda s, d, r: reports.total_by_region(_stored("gold", "fact_covid_vaccinations")(s, d, r))),
+         reports.total_by_region),
     Step("gold", "daily_avg_vaccinations", ("gold/fact_covid_vaccinations",),
-         lambda s, d, r: reports.avg_by_country(_stored("gold", "fact_covid_vaccinations")(s, d, r))),
+         reports.avg_by_country),
     Step("gold", "enriched_dimension_date", ("gold/dimension_date",),
-         lambda s, d, r: dim_date_enriched(_stored("gold", "dimension_date")(s, d, r))),
+         dim_date_enriched),
     Step("bronze", "who_covid_daily_cases", (), None, feed="daily_reports"),
     Step("silver", "who_covid_daily_deaths_cleaned", ("bronze/who_covid_daily_cases",),
-         lambda s, d, r: silver_deaths(_stored("bronze", "who_covid_daily_cases")(s, d, r)),
+         silver_deaths,
          date_partition="date_updated"),
 )
 STEP_BY_TABLE = {s.table: s for s in STEPS}
@@ -143,9 +140,9 @@ def _record(spark: SparkSession, root: str, table: str, rows: int, token: str, u
     entry.coalesce(1).write.mode("errorifexists").parquet(f"{root}/{MANIFEST}/{token}")
 
 
-def _stored_rows(spark: SparkSession, root: str, step: Step) -> int | None:
+def _stored_rows(spark: SparkSession, root: str, step: Step, fmt: str) -> int | None:
     try:
-        return read_table(spark, root, step.zone, step.name).count()
+        return read_table(spark, root, step.zone, step.name, fmt).count()
     except AnalysisException as err:
         if _missing(err):
             return None
@@ -158,8 +155,10 @@ def feed_fingerprint(spark: SparkSession, path: str) -> str:
     so a rewritten feed is noticed even when its row count is unchanged."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     entry = F.concat_ws("|", "path", F.col("length").cast("string"), F.col("modificationTime").cast("string"))
-    digest = files.agg(F.sha2(F.concat_ws("\n", F.sort_array(F.collect_list(entry))), 256)).first()[0]
-    return f"{path}#{digest}"
+    one = F.xxhash64(entry)
+    total = F.sum(one.cast("decimal(20,0)")).cast("string")
+    digest = files.agg(F.concat_ws("-", F.count(F.lit(1)).cast("string"), total, F.bit_xor(one).cast("string")))
+    return f"{path}#{digest.first()[0]}"
 
 
 def feed_available(spark: SparkSession, source_dir: str, feed: str, fmt: str = "parquet") -> bool:
@@ -181,14 +180,17 @@ def build_lakehouse(
     resume: bool = True,
     feed_format: str = "parquet",
     partition_dates: bool = False,
+    table_format: str = "parquet",
 ) -> list[str]:
     """Build the stored tables under ``root``; returns the tables written or kept.
 
     ``tables`` limits the build to some ``zone/name`` tables (their inputs
-    must then be stored and complete).  The vaccination feed is required; the
-    daily feed is optional: when it is absent its two tables are skipped with
-    a warning.  Any other error stops the build.  ``feed_format`` is
-    ``parquet`` or ``csv`` (header row, declared schema).
+    must then be stored and complete).  The vaccination feed is required for
+    its tables; the daily feed is optional: when it is absent its two tables
+    are skipped with a warning.  Any other error stops the build.  ``feed_format`` is
+    ``parquet`` or ``csv`` (header row, declared schema).  ``table_format`` is
+    the format of the stored tables, such as ``parquet`` or ``orc``; a root
+    keeps the one it was first built with.
 
     With ``partition_dates`` the Silver deaths table is stored in one folder
     per report date, so readers that filter on dates skip whole folders; this
@@ -199,10 +201,11 @@ def build_lakehouse(
     unknown = wanted - set(STEP_BY_TABLE)
     if unknown:
         raise ValueError(f"unknown tables {sorted(unknown)}")
-    vacc_path = feed_path(source_dir, "vaccination_reports", feed_format)
-    if not feed_available(spark, source_dir, "vaccination_reports", feed_format):
-        raise FileNotFoundError(f"vaccination feed missing: {vacc_path}")
-    daily_ok = include_daily and feed_available(spark, source_dir, "daily_reports", feed_format)
+    feeds = {STEP_BY_TABLE[table].feed for table in wanted}
+    if "vaccination_reports" in feeds and not feed_available(spark, source_dir, "vaccination_reports", feed_format):
+        raise FileNotFoundError(f"vaccination feed missing: {feed_path(source_dir, 'vaccination_reports', feed_format)}")
+    include_daily = include_daily and not wanted.isdisjoint(DAILY_TABLES)
+    daily_ok = include_daily and ("daily_reports" not in feeds or feed_available(spark, source_dir, "daily_reports", feed_format))
     if include_daily and not daily_ok:
         log.warning(
             "daily feed missing at %s; skipping %s", feed_path(source_dir, "daily_reports", feed_format), DAILY_TABLES
@@ -223,11 +226,11 @@ def build_lakehouse(
         else:
             upstream = ",".join(tokens.get(dep) or _need(manifest, dep) for dep in step.inputs)
         entry = manifest.get(step.table)
-        if entry and entry["upstream"] == upstream and _stored_rows(spark, root, step) == entry["rows"]:
+        if entry and entry["upstream"] == upstream and _stored_rows(spark, root, step, table_format) == entry["rows"]:
             return entry["token"]
-        df = feed if step.feed is not None else step.build(spark, source_dir, root)
+        df = feed if step.feed is not None else step.build(read_table(spark, root, *step.inputs[0].split("/"), table_format))
         layout = [step.date_partition] if partition_dates and step.date_partition else None
-        rows = write_table(df, root, step.zone, step.name, partition_by=layout)
+        rows = write_table(df, root, step.zone, step.name, table_format, layout)
         token = uuid.uuid4().hex
         _record(spark, root, step.table, rows, token, upstream)
         return token

@@ -21,7 +21,7 @@ from epilake.operators.upsert import (
 from epilake.plans.deaths import DEATHS_BY_MONTH_SQL
 from epilake.plans.sql_fragments import DAILY_CURRENT_CTE, DATED_DAILY_CTE, VACCINATION_CURRENT_CTE, with_ctes
 from epilake.sources.feeds import daily_reports, vaccination_reports
-from epilake.sources.snapshots import commit_snapshot, last_commit, merge_partitioned, read_snapshot
+from epilake.sources.snapshots import commit_snapshot, merge_partitioned, read_snapshot
 
 DAILY_CURRENT_TABLE = "silver/daily_reports_current"
 VACCINATION_CURRENT_TABLE = "silver/vaccination_reports_current"
@@ -148,14 +148,6 @@ def monthly_deaths_table(spark: SparkSession, path: str) -> DataFrame | None:
     return None if table is None else table.select("year", "month", "monthly_new_deaths")
 
 
-def processed_through(spark: SparkSession, path: str):
-    """Latest arrival time the stored monthly table covers (None if never run)."""
-    if last_commit(spark, path) is None:
-        return None
-    return read_snapshot(spark, path).agg(F.max("processed_through")).first()[0]
-
-
-
 # After any sequence of runs that together saw every row, the table equals the
 # monthly deaths over the whole feed.
 INCREMENTAL_MONTHLY_DEATHS_SQL = DEATHS_BY_MONTH_SQL

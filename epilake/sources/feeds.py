@@ -8,7 +8,8 @@ header, quoted fields kept whole and empty fields as NULL.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from epilake.sources.schemas import FEEDS
 
@@ -22,12 +23,13 @@ def read_feed(spark: SparkSession, source_dir: str, name: str, fmt: str = "parqu
     ``country_population``) from ``source_dir`` with its declared schema.
 
     ``fmt`` is ``parquet`` (``<name>.parquet``) or ``csv`` (``<name>.csv``
-    with a header row).
+    with a header row).  Columns that a CSV feed lacks, such as the arrival
+    time in files as published, are NULL.
     """
     if name not in FEEDS:
         raise ValueError(f"unknown feed {name!r}; expected one of {sorted(FEEDS)}")
     if fmt == "csv":
-        return csv_scan(spark, feed_path(source_dir, name, "csv"), FEEDS[name])
+        return _csv_feed(spark, feed_path(source_dir, name, "csv"), FEEDS[name])
     if fmt != "parquet":
         raise ValueError(f"unknown feed format {fmt!r}")
     return spark.read.schema(FEEDS[name]).parquet(feed_path(source_dir, name))
@@ -45,9 +47,24 @@ def country_population(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_feed(spark, source_dir, "country_population")
 
 
-def csv_scan(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def _csv_feed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The feed's declared columns, found by the names in the header row."""
+    declared = {field.name: field for field in schema}
+    header = spark.read.option("header", True).csv(path).columns
+    found = csv_scan(spark, path, StructType([declared.get(c, StructField(c, StringType())) for c in header]))
+    return found.select(
+        [F.col(f.name) if f.name in header else F.lit(None).cast(f.dataType).alias(f.name) for f in schema]
+    )
+
+
+def csv_scan(
+    spark: SparkSession, path: str, schema: StructType | None = None, line_breaks: bool = True
+) -> DataFrame:
     """Read a CSV feed with a header row.
 
+    Quoted fields may hold line breaks.  Spark then reads each file in one
+    task; without ``line_breaks`` it splits large files.
+
     With ``schema`` the file is read once with those types; without it Spark
     infers types in an extra pass.  Quoted commas stay inside one field; an
     unquoted empty field is NULL and a quoted empty field (``""``) an empty
@@ -63,6 +80,7 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType | None = None) -
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "FAILFAST")
+        .option("multiLine", line_breaks)
     )
     if schema is not None:
         reader = reader.schema(schema)

@@ -67,12 +67,14 @@ def csv_export(df: DataFrame, path: str, single_file: bool = False) -> None:
     leading and trailing spaces, timestamps to the microsecond.
 
     ``single_file`` funnels all rows through one task; use it only for small
-    tables.
+    tables.  Otherwise files stay moderate, as text with line breaks in it is
+    read one file a task.
     """
     out = df.coalesce(1) if single_file else df
     (
         out.write.mode("overwrite")
         .option("header", True)
+        .option("maxRecordsPerFile", 0 if single_file else 1_000_000)
         .option("quote", '"')
         .option("escape", '"')
         .option("nullValue", "")

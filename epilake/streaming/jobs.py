@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from epilake.functions import parse_date
+from epilake.functions import parse_date, utc_date
 from epilake.operators.cleaning import daily_checks, silver_deaths, split_quarantine
 from epilake.operators.upsert import (
     latest_report_per_country,
@@ -155,15 +155,16 @@ def weekly_deaths_watermarked(
     state store until later data closes them.
     """
     dated = stream.withColumn("_day", parse_date("Date_reported")).filter(F.col("_day").isNotNull())
-    timed = dated.withColumn("_event_time", F.col("_day").cast("timestamp")).withWatermark("_event_time", lateness)
+    midnight = F.timestamp_seconds(F.unix_date("_day").cast("long") * 86400)  # UTC, as are the windows
+    timed = dated.withColumn("_event_time", midnight).withWatermark("_event_time", lateness)
     week = F.window("_event_time", "7 days", startTime=WEEK_START_OFFSET)
     weekly = timed.groupBy(week.alias("week"), F.col("WHO_region").alias("who_region")).agg(
         F.sum("New_deaths").alias("weekly_new_deaths"), F.count(F.lit(1)).alias("rows")
     )
     out = weekly.select(
         "who_region",
-        F.to_date("week.start").alias("week_start"),
-        F.date_sub(F.to_date("week.end"), 1).alias("week_end"),
+        utc_date("week.start").alias("week_start"),
+        F.date_sub(utc_date("week.end"), 1).alias("week_end"),
         "weekly_new_deaths",
         "rows",
     )

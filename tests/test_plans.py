@@ -61,9 +61,18 @@ def test_monthly_report_prefilters_report_text_at_the_scan(spark):
     assert "LessThan(Date_reported,2024-02-01)" in plan
 
 
-def test_repeated_rows_shuffle_hashes_before_rows(spark):
-    plan = _plan(quality.repeated_daily_rows(spark, data_dir("sf0.001")))
-    assert "xxhash64" in plan and "LeftSemi" in plan
+def test_repeated_rows_take_one_scan(spark):
+    assert _plan(quality.repeated_daily_rows(spark, data_dir("sf0.001"))).count("FileScan") == 1
+
+
+def test_star_join_does_not_shuffle_the_fact_by_date(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = _plan(vaccination.star_join(spark, data_dir("sf0.001")))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "hashpartitioning(coalesce(date_updated" not in plan
+    assert "BroadcastHashJoin [coalesce(date_updated" in plan
 
 
 def test_calendar_bounds_come_from_one_subquery(spark):

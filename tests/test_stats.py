@@ -70,25 +70,32 @@ def _series(spark, values_by_country, start=dt.date(2023, 1, 1)):
 
 def test_forecast_matches_a_brute_force_weekly_trend(spark):
     rng = np.random.default_rng(7)
-    data = {"A": list(rng.integers(0, 30, 70)), "B": [5] * 3, "C": [int(v) for v in np.arange(56) // 2]}
-    got = stats.forecast_deaths(_series(spark, {k: [int(v) for v in vs] for k, vs in data.items()})).collect()
+    # Made-up series: B and C stopped reporting early, D reports once a week.
+    data = {
+        "A": [int(v) for v in rng.integers(0, 30, 140)],
+        "B": [5] * 3,
+        "C": [int(v) for v in np.arange(56) // 2],
+        "D": [int(rng.integers(0, 90)) if i % 7 == 2 else None for i in range(138)],
+    }
+    got = stats.forecast_deaths(_series(spark, data)).collect()
     for country, vals in data.items():
-        vals = np.array(vals, dtype=float)
-        last = len(vals) - 1
+        last = max(i for i, v in enumerate(vals) if v is not None)
         weeks = {}
         for i, v in enumerate(vals):
-            w = (last - i) // 7
-            if w < stats.HISTORY_WEEKS:
-                weeks[w] = weeks.get(w, 0.0) + v
+            if v is not None:
+                weeks[(last - i) // 7] = weeks.get((last - i) // 7, 0.0) + v
         xs = np.array([-w for w in weeks], dtype=float)
         ys = np.array(list(weeks.values()))
         if len(xs) >= 2:
-            slope, intercept = np.polyfit(xs, ys, 1)
+            slope, intercept = np.polyfit(xs, ys, 1, w=np.sqrt(0.5 ** (-xs / stats.HALF_LIFE_WEEKS)))
         else:
             slope, intercept = 0.0, ys.mean()
         mine = sorted((r for r in got if r["country"] == country), key=lambda r: r["horizon_days"])
         assert len(mine) == 7 * stats.HORIZON_WEEKS
         for r in mine:
+            assert r["weeks_used"] == len(weeks)
+            assert r["last_reported_date"] == dt.date(2023, 1, 1) + dt.timedelta(days=last)
+            assert r["forecast_date"] == dt.date(2023, 1, 1) + dt.timedelta(days=139 + r["horizon_days"])
             h = math.ceil(r["horizon_days"] / 7)
             want = max(intercept + slope * h, 0.0) / 7
             assert math.isclose(r["forecast_new_deaths"], want, rel_tol=1e-9, abs_tol=1e-9)

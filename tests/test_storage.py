@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from epilake.operators.upsert import DAILY_CURRENT_COLUMNS
 from epilake.plans import deaths, lakehouse, upkeep
 from epilake.sources.feeds import daily_reports, vaccination_reports
+from epilake.sources.schemas import VACCINATION_REPORTS
 from epilake.sources.snapshots import commit_snapshot, read_snapshot
 from epilake.sources.tables import csv_export, csv_read_back, read_table, write_table
 from tests.oracle import data_dir
@@ -237,3 +238,39 @@ def test_build_rejects_unknown_tables_and_missing_inputs(spark, scratch):
         lakehouse.build_lakehouse(spark, source, scratch, tables=["gold/nothing"])
     with pytest.raises(RuntimeError):
         lakehouse.build_lakehouse(spark, source, scratch, tables=["gold/region_aggregation"])
+
+
+def test_daily_tables_need_only_the_daily_feed(spark, scratch, tmp_path):
+    feed = daily_reports(spark, data_dir("sf0.001"))
+    folder = write_feeds(str(tmp_path / "feeds"), daily_reports=feed)
+    assert _rows(lakehouse.daily_bronze_load(spark, folder, f"{scratch}/a")) == _rows(feed)
+    assert lakehouse.deaths_silver_clean(spark, folder, f"{scratch}/b").count() > 0
+
+
+def test_csv_feeds_as_published_build(spark, scratch, tmp_path):
+    # Made-up rows in the published layouts, which have no arrival time or area.
+    vaccination = [f.name for f in VACCINATION_REPORTS][:16]
+    (tmp_path / "vaccination_reports.csv").write_text(
+        ",".join(vaccination) + '\n"Isle\nof A",AAA,EURO,REPORTING,2023-01-02,10,5,,,4,,,,,1,\n'
+    )
+    (tmp_path / "daily_reports.csv").write_text(
+        "Date_reported,Country_code,Country,WHO_region,New_cases,Cumulative_cases,New_deaths,Cumulative_deaths\n"
+        "2023-01-02,AA,A,EURO,3,3,1,1\n"
+    )
+    assert len(lakehouse.build_lakehouse(spark, str(tmp_path), scratch, feed_format="csv")) == 11
+    bronze = read_table(spark, scratch, "bronze", "vaccination_data").first()
+    assert (bronze.COUNTRY, bronze.TOTAL_VACCINATIONS, bronze.ingested_at) == ("Isle\nof A", 10.0, None)
+    daily = read_table(spark, scratch, "bronze", "who_covid_daily_cases").first()
+    assert (daily.Cumulative_deaths, daily.Admin_area, daily.ingested_at) == (1, None, None)
+
+
+def test_build_and_restart_in_orc(spark, scratch):
+    source = data_dir("sf0.001")
+    lakehouse.build_lakehouse(spark, source, f"{scratch}/orc", table_format="orc")
+    before = lakehouse.read_manifest(spark, f"{scratch}/orc")
+    lakehouse.build_lakehouse(spark, source, f"{scratch}/orc", table_format="orc")
+    assert lakehouse.read_manifest(spark, f"{scratch}/orc") == before
+    lakehouse.build_lakehouse(spark, source, f"{scratch}/parquet")
+    for step in lakehouse.STEPS:
+        want = _rows(read_table(spark, f"{scratch}/parquet", step.zone, step.name))
+        assert _rows(read_table(spark, f"{scratch}/orc", step.zone, step.name, "orc")) == want, step.table

@@ -1,6 +1,7 @@
 """Streaming jobs: exactly-once results across stops and restarts."""
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from epilake.operators.upsert import DAILY_CURRENT_COLUMNS
@@ -8,6 +9,7 @@ from epilake.plans import deaths, quality, upkeep
 from epilake.sources.feeds import daily_reports, vaccination_reports
 from epilake.sources.snapshots import read_snapshot
 from epilake.streaming import jobs
+from tests.feeds import daily_feed
 from tests.oracle import data_dir
 
 
@@ -110,3 +112,20 @@ def test_watermark_closes_weeks_and_drops_rows_later_than_the_allowance(spark, s
     assert rows["2023-01-02"] == 3
     assert rows["2023-01-09"] == 4
     assert "2023-02-27" not in rows
+
+
+@pytest.mark.parametrize("zone", ["UTC", "Europe/Paris", "America/Los_Angeles"])
+def test_weeks_start_on_monday_in_every_time_zone(spark, scratch, zone):
+    # Made-up rows: a Sunday, the Monday after it, and one far ahead that closes both weeks.
+    rows = [("2023-01-08", "A", "EURO", 1), ("2023-01-09", "A", "EURO", 2), ("2023-03-01", "A", "EURO", 4)]
+    _drop(daily_feed(spark, rows), f"{scratch}/landing/daily_reports-0.parquet")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        stream = jobs.feed_stream(spark, f"{scratch}/landing", "daily_reports")
+        jobs.weekly_deaths_watermarked(stream, f"{scratch}/weekly", f"{scratch}/ck").awaitTermination()
+        found = spark.read.parquet(f"{scratch}/weekly").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    weeks = sorted((str(r.week_start), str(r.week_end), r.weekly_new_deaths) for r in found)
+    assert weeks == [("2023-01-02", "2023-01-08", 1), ("2023-01-09", "2023-01-15", 2)]

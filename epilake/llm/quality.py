@@ -122,23 +122,27 @@ def fit_head(text: np.ndarray, feature: np.ndarray, label: np.ndarray, least_tex
     noise = np.sqrt(1 / (yes + 0.5) + 1 / (no + 0.5))
     ratio = np.sign(ratio) * np.maximum(np.abs(ratio) - 2 * noise, 0) * (yes + no >= least_texts)
     use = fit & (ratio[feature] != 0)
-    rows, names = text[use], feature[use]
-    known, column = np.unique(names, return_inverse=True)
-    value = ratio[names]
+    del fit
+    # The driver holds these for every training text, so they are kept small.
+    known = np.flatnonzero(np.bincount(feature[use], minlength=size))
+    place = np.zeros(size, np.int32)
+    place[known] = np.arange(len(known))
+    rows, column, value = text[use], place[feature[use]], ratio[known]
+    del use
     target = label.astype(float)
     balance = np.where(label == 1, 0.5 / n_yes, 0.5 / n_no) * ~apart
     weight, bias = np.zeros(len(known)), 0.0
     speed, bias_speed = np.full(len(known), 1e-8), 1e-8
     for _ in range(rounds):  # gradient descent with a step size for each feature
-        score = np.bincount(rows, value * weight[column], len(label)) + bias
+        score = np.bincount(rows, (value * weight)[column], len(label)) + bias
         slack = balance * (1 / (1 + np.exp(-np.clip(score, -30, 30))) - target)
-        slope = np.bincount(column, value * slack[rows], len(known)) + 1e-6 * weight
+        slope = value * np.bincount(column, slack[rows], len(known)) + 1e-6 * weight
         speed += slope**2
         bias_speed += slack.sum() ** 2
         weight -= 0.1 * slope / np.sqrt(speed)
         bias -= 0.1 * slack.sum() / np.sqrt(bias_speed)
     weights = np.zeros(size)
-    weights[known] = weight * ratio[known]
+    weights[known] = weight * value
     score = np.bincount(text, weights[feature], len(label)) + bias
     slope, shift = calibrate(score[apart], target[apart])
     return Head(weights, slope, slope * bias + shift)
@@ -196,8 +200,9 @@ def fit_classifier(documents: DataFrame, labels: DataFrame, most: int = TRAINING
     found = [np.frombuffer(x.as_py(), "<i4") for x in rows.column("features")]
     text = np.repeat(np.arange(len(found), dtype=np.int32), [len(x) for x in found])
     feature = np.concatenate([*found, np.zeros(0, "<i4")])
-    heads = [fit_head(text, feature, (rows.column(c).to_numpy() > 0).astype(np.int64)) for c in ("quality", "toxic")]
-    return heads[0], heads[1]
+    quality, toxic = ((rows.column(c).to_numpy() > 0).astype(np.int64) for c in ("quality", "toxic"))
+    del rows, found
+    return fit_head(text, feature, quality), fit_head(text, feature, toxic)
 
 
 COUNTS = "n_words word_chars n_symbols n_dup_lines n_repeat_words".split()

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epilake.functions import per_population
+from epilake.functions.measures import is_finite
 from epilake.operators import reports, star
 from epilake.operators.reports import with_population
 from epilake.operators.upsert import (
@@ -26,7 +27,7 @@ from epilake.plans.sql_fragments import (
     VACCINATION_CURRENT_CTE,
     with_ctes,
 )
-from epilake.sources.feeds import vaccination_reports
+from epilake.sources.feeds import country_population, vaccination_reports
 
 
 def country_date_totals(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -214,3 +215,40 @@ VACCINATION_COVERAGE_GAP_SQL = f"""
 SELECT country, iso3, date_updated, doses_per_100, 100.0 - doses_per_100 AS gap_per_100
 FROM ({LATEST_VACCINATION_STATUS_SQL})
 WHERE doses_per_100 < 100.0"""
+
+
+def target_dates(reports_df: DataFrame, population: DataFrame, targets: tuple[int, ...] = (10, 40, 70)) -> DataFrame:
+    """When each populated country reached each percentage of residents with a
+    complete primary series; a later, lower report does not undo it."""
+    current = vaccination_current(vaccination_current_candidates(reports_df))
+    reports_df = current.select("iso3", "date_updated", "persons_last_dose")
+    countries = population.where("population > 0").select("iso3", "country", "who_region", "population")
+    coverage = F.when(is_finite(F.col("persons_last_dose")), 100 * F.col("persons_last_dose") / F.col("population"))
+    reached = [F.min(F.when(coverage >= t, F.col("date_updated"))).alias(f"reached_{t}") for t in targets]
+    dates = (
+        countries.join(reports_df, "iso3", "left")
+        .groupBy("iso3", "country", "who_region")
+        .agg(F.min("date_updated").alias("first_report"), *reached)
+    )
+    rows = F.array(*[F.struct(F.lit(t).alias("target"), F.col(f"reached_{t}").alias("reached_date")) for t in targets])
+    return dates.select("iso3", "country", "who_region", "first_report", F.inline(rows)).select(
+        "iso3", "target", "country", "who_region", "reached_date",
+        F.date_diff("reached_date", "first_report").alias("days_needed"),
+    )
+
+
+def coverage_target_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """When each country reached 10, 40 and 70 percent complete coverage."""
+    return target_dates(vaccination_reports(spark, source_dir), country_population(spark, source_dir))
+
+
+COVERAGE_TARGET_DATES_SQL = with_ctes(VACCINATION_CURRENT_CTE) + """
+, dates AS (
+  SELECT p.iso3, t.target, p.country, p.who_region, min(v.date_updated) AS first_report,
+         min(CASE WHEN isfinite(v.persons_last_dose) AND 100.0 * v.persons_last_dose / p.population >= t.target
+                  THEN v.date_updated END) AS reached_date
+  FROM country_population p CROSS JOIN (VALUES (10), (40), (70)) t(target)
+  LEFT JOIN vacc_current v ON v.iso3 = p.iso3
+  WHERE p.population > 0 GROUP BY ALL)
+SELECT iso3, target, country, who_region, reached_date, CAST(reached_date - first_report AS INTEGER) AS days_needed
+FROM dates"""

@@ -8,6 +8,7 @@ from epilake.streaming import backfill
 from tests.oracle import data_dir, diff, duck
 
 JOBS = {
+    "coverage_target_dates": (vaccination.coverage_target_dates, vaccination.COVERAGE_TARGET_DATES_SQL),
     "running_vaccination_totals": (series.running_vaccination_totals, series.RUNNING_VACCINATION_TOTALS_SQL),
     "deaths_progression": (deaths.deaths_progression, deaths.DEATHS_PROGRESSION_SQL),
     "star_join": (vaccination.star_join, vaccination.STAR_JOIN_SQL),

@@ -1,9 +1,11 @@
 """Removal of lines that recur across documents, by a tree of line templates.
 
-Each line is led to a leaf by its number of words and its first words.  Within a
-leaf, a word that many documents have at the same position is part of the
-template; other words and all numbers are variable fields.  Lines of one template
-that recurs in enough documents are dropped, except in the first document.
+Each line is led to a leaf by its number of words and its first words.  There, the
+words that most documents have at the same position make up the line's template;
+other words and all numbers are variable fields.  Words are ranked within their
+line, so a field stays a field however often its values recur in a large corpus.
+Lines of one template that recurs in enough documents are dropped, except in the
+first document.
 
 Everything runs as DataFrame expressions.  Lines are counted before they are
 shuffled, and only their hashes travel.
@@ -22,7 +24,7 @@ DEPTH = 3
 #: Documents from which on a template recurs.
 LEAST_DOCUMENTS = 10
 
-#: Share of a line's words that its template must fix.
+#: Share of a line's words that its template fixes.
 LEAST_FIXED = 0.75
 
 #: Shorter lines recur by chance and are left alone.
@@ -55,28 +57,32 @@ def recurring_lines(documents: DataFrame, least_documents: int = LEAST_DOCUMENTS
     often = F.col("documents") >= least_documents
     same = counted.where(often).select("hash", "first")
 
-    # Rarer lines can only share a template where their leaf has enough of them.
+    # Different lines can only share a template where their leaf has enough of them.
     busy = (
-        counted.where(~often & (F.col("size") > DEPTH))
+        counted.where(F.col("size") > DEPTH)
         .groupBy("leaf")
-        .agg(F.sum("documents").alias("documents"))
-        .where(often)
+        .agg(F.sum("documents").alias("documents"), F.count("*").alias("lines"))
+        .where(often & (F.col("lines") > 1))
         .select("leaf")
     )
-    rare = broadcast_if_few(counted.where(~often).join(busy, "leaf", "left_semi"))
+    mixed = broadcast_if_few(counted.where(F.col("size") > DEPTH).join(busy, "leaf", "left_semi"))
+    # Each line is read from its first document only, however many have it.
     words = (
-        lines.select(F.xxhash64("line").alias("hash"), "line")
-        .join(rare, "hash")
+        lines.select("doc_id", F.xxhash64("line").alias("line_hash"), "line")
+        .join(mixed, (F.col("line_hash") == F.col("hash")) & F.col("doc_id").eqNullSafe(F.col("first")))
         .groupBy("hash", "leaf", "size", "documents", "first")
         .agg(F.min("line").alias("line"))
         .select("hash", "leaf", "size", "documents", "first", F.posexplode(F.split("line", " ")).alias("at", "word"))
     )
-    fixed = words.groupBy("leaf", "at", "word").agg(F.sum("documents").alias("among")).where(F.col("among") >= least_documents)
+    shared = words.groupBy("leaf", "at", "word").agg(F.sum("documents").alias("among")).where(F.col("among") >= least_documents)
+    least = F.ceil(LEAST_FIXED * F.col("size")).cast("int")
     templates = (
-        words.join(fixed, ["leaf", "at", "word"])
+        words.join(shared, ["leaf", "at", "word"])
         .groupBy("hash", "leaf", "size", "documents", "first")
-        .agg(F.bit_xor(F.xxhash64("at", "word")).alias("template"), F.count("*").alias("fixed"))
-        .where(F.col("fixed") >= LEAST_FIXED * F.col("size"))
+        .agg(F.sort_array(F.collect_list(F.struct("among", "at", "word")), asc=False).alias("shared"))
+        .where(F.size("shared") >= least)
+        .withColumn("among", F.get("shared", least - 1)["among"])
+        .withColumn("template", F.xxhash64(F.filter("shared", lambda x: x["among"] >= F.col("among"))))
     )
     general = (
         templates.groupBy("leaf", "template")

@@ -1,5 +1,7 @@
 """Line deduplication on texts that the tests make up."""
 
+import pytest
+
 from epilake.llm.line_templates import drop_recurring_lines
 
 NAMES = "ash birch cedar elm fir hazel larch maple oak pine rowan willow".split()
@@ -27,6 +29,16 @@ def test_drops_templates_but_keeps_the_first_and_all_other_lines(spark):
     assert {r.doc_id: r.lines_dropped for r in found}[3] == 3
 
 
+@pytest.mark.parametrize("size", [100, 1_000, 20_000])
+def test_field_values_may_recur(spark, size):
+    rows = [
+        (n, f"This page was last edited by user{'x' * (n * 7 % 60)} from town{'y' * (n * 11 // 60 % 60)} for the site")
+        for n in range(size)
+    ]
+    found = drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).where("lines_dropped = 0")
+    assert [r.doc_id for r in found.collect()] == [0]
+
+
 def test_lines_of_few_documents_stay(spark):
     rows = [(n, f"a line that a few documents share\nand {name} here alone") for n, name in enumerate(NAMES[:9])]
     found = drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string"))

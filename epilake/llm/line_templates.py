@@ -24,6 +24,9 @@ DEPTH = 3
 #: Documents from which on a template recurs.
 LEAST_DOCUMENTS = 10
 
+#: Words from which on a line does not recur by chance: two documents are enough.
+LONG_WORDS = 50
+
 #: Share of a line's words that its template fixes.
 LEAST_FIXED = 0.75
 
@@ -55,7 +58,8 @@ def recurring_lines(documents: DataFrame, least_documents: int = LEAST_DOCUMENTS
         .checkpoint()
     )
     often = F.col("documents") >= least_documents
-    same = counted.where(often).select("hash", "first")
+    long = (F.col("size") >= LONG_WORDS) & (F.col("documents") > 1)
+    same = counted.where(often | long).select("hash", "first")
 
     # Different lines can only share a template where their leaf has enough of them.
     busy = (
@@ -95,6 +99,8 @@ def recurring_lines(documents: DataFrame, least_documents: int = LEAST_DOCUMENTS
 def drop_recurring_lines(documents: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
     """``documents`` without the lines whose template recurs across documents.
 
+    Lines of 50 words or more that differ in numbers at most recur from two
+    documents on, others and templates with fields from ``least_documents`` on.
     The document with the smallest ``doc_id`` keeps a recurring line.  Lines of
     fewer than three words stay, and so do all lines of rows with a null
     ``doc_id``.  Null texts stay null; a text may become empty.  Other columns,

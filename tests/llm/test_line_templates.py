@@ -45,6 +45,13 @@ def test_lines_of_few_documents_stay(spark):
     assert {(r.doc_id, r.text) for r in found.collect()} == set(rows)
 
 
+def test_long_lines_recur_from_two_documents_on(spark):
+    passage = " ".join(f"{a} {b}" for a in NAMES[:5] for b in NAMES[5:10])
+    rows = [(1, f"one\n{passage}"), (2, f"two\n{passage}"), (3, passage.rpartition(" ")[0]), (4, passage.rpartition(" ")[0])]
+    found = drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {(r.doc_id, r.text) for r in found.collect()} == {rows[0], (2, "two"), *rows[2:]}
+
+
 def test_long_text_and_empty_table(spark):
     table = spark.createDataFrame([(1, "word " * 100_000 + "\n" * 1000)], "doc_id long, text string")
     assert drop_recurring_lines(table).first().text == table.first().text

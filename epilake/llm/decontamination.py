@@ -35,6 +35,10 @@ WINDOW, STEP = 6, 4
 #: Share of a passage's words that must be found in a document.
 LEAST_COVERAGE = 0.6
 
+#: Unchanged words in a row that are a leak whatever their share of the passage.
+#: Shorter runs also stand in other questions of the same template.
+VERBATIM = 14
+
 
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with ``value`` computed once and not anew in every step of
@@ -84,6 +88,8 @@ def _windows(found: Column, step: int) -> Column:
 def find_leaks(documents: DataFrame, benchmark: DataFrame, least_coverage: float = LEAST_COVERAGE) -> DataFrame:
     """One row per document and benchmark item that it holds.
 
+    An item is held if ``least_coverage`` of its words are there, with values
+    replaced consistently, or if 14 of its words stand there in a row unchanged.
     ``coverage`` is the share of the item's words found, in order, in the
     document; ``changed`` counts the numbers, names and units whose value
     differs.  Passages of fewer than six words, and those that are mostly
@@ -131,7 +137,21 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, least_coverage: float
                 F.get(found["words"], at + shift).alias("new"),
             )
 
-        return F.transform(F.sequence(F.lit(0), F.size("item_words") - 1), pair)
+        return F.struct(
+            F.transform(F.sequence(F.lit(0), F.size("item_words") - 1), pair).alias("pair"),
+            F.exists("shifts", lambda shift: verbatim(found["words"], shift)).alias("verbatim"),
+        )
+
+    def verbatim(found: Column, shift: Column) -> Column:
+        """Whether a long enough run of the item stands unchanged at the shift."""
+
+        def same(at: Column) -> Column:
+            there = F.greatest(at + shift, F.lit(0))
+            first = F.coalesce(F.get(found, there) == F.get("item_words", at), F.lit(False))
+            return first & (F.slice(found, there + 1, VERBATIM) == F.slice("item_words", at + 1, VERBATIM))
+
+        starts = F.when(F.size("item_words") >= VERBATIM, F.sequence(F.lit(0), F.size("item_words") - VERBATIM))
+        return F.coalesce(F.exists(starts, same), F.lit(False))
 
     laid = once(
         words(F.col("text")),
@@ -143,15 +163,16 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, least_coverage: float
 
     slots = F.filter("pair", lambda x: x["met"] & x["slot"])
     return (
-        beside.withColumn("pair", F.explode(F.array(laid)))
+        beside.select("doc_id", "item_id", "item_words", F.inline(F.array(laid)))
         .select(
             "doc_id",
             "item_id",
             (F.size(F.filter("pair", lambda x: x["met"])) / F.size("item_words")).alias("coverage"),
             F.size(F.filter(slots, lambda x: x["old"] != x["new"])).alias("changed"),
             (distinct(slots, "old", "new") == distinct(slots, "old")).alias("consistent"),
+            "verbatim",
         )
-        .where(F.col("consistent") & (F.col("coverage") >= least_coverage))
+        .where(F.col("verbatim") | F.col("consistent") & (F.col("coverage") >= least_coverage))
         .groupBy("doc_id", "item_id")
         .agg(F.max("coverage").alias("coverage"), F.min("changed").alias("changed"))
     )

@@ -36,6 +36,15 @@ def test_finds_changed_and_interrupted_passages(spark):
     assert found[5, 2].coverage == 1
 
 
+def test_finds_unchanged_parts_of_long_passages(spark):
+    item = " ".join(f"{a}{b}" for a in "klmnp" for b in ("ab", "eb", "ib", "ob", "ub", "ad", "ed", "id"))
+    words = item.split()
+    texts = {1: words[:20], 2: ["so", *words[20:34], "Then"], 3: words[:13], 4: [*words[:7], "or", *words[7:14]]}
+    documents = spark.createDataFrame([(n, " ".join(x)) for n, x in texts.items()], "doc_id long, text string")
+    found = find_leaks(documents, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.coverage) for r in found) == [(1, 0.5), (2, 0.35)]
+
+
 def test_documents_without_leaks_stay_as_they_are(spark):
     documents, benchmark = tables(spark)
     kept = drop_leaks(documents, benchmark)

@@ -28,9 +28,8 @@ UNITS = (
 
 NUMBER, NAME, UNIT = "0", "1", "2"
 
-#: Template words in a window, and the distance of a document's windows.  A run
-#: of WINDOW + STEP - 1 words in common is always found.
-WINDOW, STEP = 6, 4
+#: Template words in a window.  A run of so many words in common is always found.
+WINDOW = 6
 
 #: Share of a passage's words that must be found in a document.
 LEAST_COVERAGE = 0.6
@@ -72,11 +71,11 @@ def is_slot(word: Column) -> Column:
     return word.isin(NUMBER, NAME, UNIT)
 
 
-def _windows(found: Column, step: int) -> Column:
-    """Position and hash of every ``step``-th window of template words."""
+def _windows(found: Column) -> Column:
+    """Position and hash of every window of template words."""
 
     def cut(found: Column) -> Column:
-        starts = F.when(F.size(found) >= WINDOW, F.sequence(F.lit(0), F.size(found) - WINDOW, F.lit(step)))
+        starts = F.when(F.size(found) >= WINDOW, F.sequence(F.lit(0), F.size(found) - WINDOW))
         return F.transform(
             starts,
             lambda at: F.struct(at.alias("at"), F.xxhash64(F.slice(found, at + 1, WINDOW)).alias("window")),
@@ -104,13 +103,13 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, least_coverage: float
     )
     literal = F.size(F.filter(F.slice("item_template", F.col("hit.at") + 1, WINDOW), lambda x: ~is_slot(x)))
     keys = broadcast_if_few(
-        items.withColumn("hit", F.explode(_windows(F.col("item_template"), 1)))
+        items.withColumn("hit", F.explode(_windows(F.col("item_template"))))
         .where(2 * literal >= WINDOW)
         .select("item_id", F.col("hit.at").alias("item_at"), "hit.window")
     )
     texts = documents.where("doc_id IS NOT NULL").select("doc_id", "text")
     candidates = (
-        texts.select("doc_id", F.explode(_windows(template(words(F.col("text"))), STEP)).alias("hit"))
+        texts.select("doc_id", F.explode(_windows(template(words(F.col("text"))))).alias("hit"))
         .select("doc_id", F.col("hit.at").alias("at"), "hit.window")
         .join(keys, "window")
         .groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))

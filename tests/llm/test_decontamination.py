@@ -45,6 +45,13 @@ def test_finds_unchanged_parts_of_long_passages(spark):
     assert sorted((r.doc_id, r.coverage) for r in found) == [(1, 0.5), (2, 0.35)]
 
 
+def test_finds_short_passages_at_every_place(spark):
+    item = "which river flows through seven towns"
+    documents = spark.createDataFrame([(n, "so " * n + item) for n in range(8)], "doc_id long, text string")
+    found = find_leaks(documents, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert sorted(r.doc_id for r in found) == list(range(8))
+
+
 def test_documents_without_leaks_stay_as_they_are(spark):
     documents, benchmark = tables(spark)
     kept = drop_leaks(documents, benchmark)

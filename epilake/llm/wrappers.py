@@ -17,6 +17,7 @@ import html
 import json
 import re
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -123,8 +124,9 @@ def stream(page: str) -> Iterator[tuple[tuple[str, ...], str | None]]:
 
 
 def new_item() -> dict:
-    """An element of a wrapper: how many pages have it, whether it repeats, its
-    text if that is the same everywhere (else None), characters, and children."""
+    """An element of a wrapper: how many pages have it, whether it repeats, a hash
+    of its whole text if that is the same everywhere (else None), characters, and
+    children."""
     return {"pages": 0, "repeats": False, "text": "", "chars": 0, "in": {}}
 
 
@@ -140,7 +142,7 @@ def page_wrapper(page: str) -> dict:
             item["repeats"] |= item["pages"] > 0
             item["pages"] = 1
         elif text := " ".join(text.split()):
-            item["text"] = (item["text"] + " " + text)[:200] if item["text"] is not None else None
+            item["text"] = blake2b(f"{item['text']} {text}".encode("utf-8", "replace"), digest_size=12).hexdigest()
             item["chars"] += len(text)
     return root
 

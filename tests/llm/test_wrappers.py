@@ -48,5 +48,16 @@ def test_odd_pages(found):
     assert len(found) == 8 * len(LAYOUTS) + 4
 
 
+def texts_of(spark, pages):
+    table = spark.createDataFrame([(n, f"https://one.example/{n}", page) for n, page in enumerate(pages)], "page_id long, url string, html string")
+    return {r.page_id: r.text for r in extract_text(table).collect()}
+
+
+def test_texts_with_the_same_long_start_are_kept(spark):
+    start = "the same words open every report " * 10
+    pages = [f"<body><article><h1>Title {n}</h1><div class=box>{start}then number {n}</div></article></body>" for n in range(8)]
+    assert texts_of(spark, pages) == {n: f"Title {n}\n{start}then number {n}" for n in range(8)}
+
+
 def test_empty_table(spark):
     assert extract_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0

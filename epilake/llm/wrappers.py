@@ -5,7 +5,8 @@ aligned one after another into a wrapper, a regular expression without
 alternatives over nested elements: an element that some pages lack becomes
 optional, neighbours of the same kind become a repeated group, and text that
 differs between pages becomes a slot.  The wrapper then tells where the host keeps
-its articles, and which texts there are part of the template.
+its articles, and which notices there are part of the template.  Other text of an
+article stays, also if all pages share it.
 
 Each task folds the pages it reads into one wrapper per host; only these partial
 wrappers are shuffled and merged.
@@ -59,7 +60,11 @@ OTHER_WORDS = set(
 HEADER_WORDS = {"header", "masthead", "banner"}
 ARTICLE_WORDS = set("article articlebody content entry main post story text".split())
 
-#: Pages that must share a text before it counts as part of their template.
+#: Words for elements that hold notices or parts of an article; those whose text
+#: is the same on all pages are notices.
+NOTICE_WORDS = {"box"}
+
+#: Pages that must share such a text before it counts as part of their template.
 TEMPLATE_PAGES = 5
 
 
@@ -166,7 +171,7 @@ def align(wrapper: dict, other: dict) -> dict:
 
 
 def places(wrapper: dict) -> dict:
-    """Where the articles are, and which items there hold template text only."""
+    """Where the articles are, and which items there hold notices only."""
     found: list[tuple[float, list[str], dict]] = []
 
     def visit(path: list[str], item: dict) -> int:
@@ -189,14 +194,14 @@ def places(wrapper: dict) -> dict:
         best = next(x for x in found if x[1] == best[1][:-1])
     template: list[list[str]] = []
 
-    def literals(path: list[str], item: dict) -> None:
-        if item["text"] and item["pages"] >= TEMPLATE_PAGES and not item["repeats"]:
+    def literals(path: list[str], item: dict, notice: bool) -> None:
+        if notice and item["text"] and item["pages"] >= TEMPLATE_PAGES and not item["repeats"]:
             template.append(path)
         for name, child in item["in"].items():
-            literals([*path, name], child)
+            literals([*path, name], child, notice or not NOTICE_WORDS.isdisjoint(words_of(name)))
 
     if slots(best[2]):
-        literals(best[1], best[2])
+        literals(best[1], best[2], False)
     return {"article": best[1], "template": template}
 
 

@@ -59,5 +59,11 @@ def test_texts_with_the_same_long_start_are_kept(spark):
     assert texts_of(spark, pages) == {n: f"Title {n}\n{start}then number {n}" for n in range(8)}
 
 
+@pytest.mark.parametrize("size", [4, 8])
+def test_subheadings_that_all_pages_share_are_kept(spark, size):
+    pages = [f"<body><article><h1>Soup {n}</h1><h2>Ingredients</h2><p>{n} leeks</p></article></body>" for n in range(size)]
+    assert texts_of(spark, pages) == {n: f"Soup {n}\nIngredients\n{n} leeks" for n in range(size)}
+
+
 def test_empty_table(spark):
     assert extract_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0

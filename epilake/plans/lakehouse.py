@@ -181,6 +181,7 @@ def build_lakehouse(
     feed_format: str = "parquet",
     partition_dates: bool = False,
     table_format: str = "parquet",
+    line_breaks: bool = True,
 ) -> list[str]:
     """Build the stored tables under ``root``; returns the tables written or kept.
 
@@ -188,7 +189,8 @@ def build_lakehouse(
     must then be stored and complete).  The vaccination feed is required for
     its tables; the daily feed is optional: when it is absent its two tables
     are skipped with a warning.  Any other error stops the build.  ``feed_format`` is
-    ``parquet`` or ``csv`` (header row, declared schema).  ``table_format`` is
+    ``parquet`` or ``csv`` (header row, declared schema); without ``line_breaks``
+    in quoted fields, large CSV files are read by several tasks.  ``table_format`` is
     the format of the stored tables, such as ``parquet`` or ``orc``; a root
     keeps the one it was first built with.
 
@@ -221,7 +223,7 @@ def build_lakehouse(
 
     def run(step: Step) -> str:
         if step.feed is not None:
-            feed = read_feed(spark, source_dir, step.feed, feed_format)
+            feed = read_feed(spark, source_dir, step.feed, feed_format, line_breaks)
             upstream = feed_fingerprint(spark, feed_path(source_dir, step.feed, feed_format))
         else:
             upstream = ",".join(tokens.get(dep) or _need(manifest, dep) for dep in step.inputs)

@@ -18,18 +18,21 @@ def feed_path(source_dir: str, name: str, fmt: str = "parquet") -> str:
     return f"{source_dir.rstrip('/')}/{name}.{fmt}"
 
 
-def read_feed(spark: SparkSession, source_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
+def read_feed(
+    spark: SparkSession, source_dir: str, name: str, fmt: str = "parquet", line_breaks: bool = True
+) -> DataFrame:
     """Read one raw feed (``daily_reports``, ``vaccination_reports`` or
     ``country_population``) from ``source_dir`` with its declared schema.
 
     ``fmt`` is ``parquet`` (``<name>.parquet``) or ``csv`` (``<name>.csv``
     with a header row).  Columns that a CSV feed lacks, such as the arrival
-    time in files as published, are NULL.
+    time in files as published, are NULL.  Without ``line_breaks`` in quoted
+    fields, Spark splits large CSV files.
     """
     if name not in FEEDS:
         raise ValueError(f"unknown feed {name!r}; expected one of {sorted(FEEDS)}")
     if fmt == "csv":
-        return _csv_feed(spark, feed_path(source_dir, name, "csv"), FEEDS[name])
+        return _csv_feed(spark, feed_path(source_dir, name, "csv"), FEEDS[name], line_breaks)
     if fmt != "parquet":
         raise ValueError(f"unknown feed format {fmt!r}")
     return spark.read.schema(FEEDS[name]).parquet(feed_path(source_dir, name))
@@ -47,11 +50,12 @@ def country_population(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_feed(spark, source_dir, "country_population")
 
 
-def _csv_feed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def _csv_feed(spark: SparkSession, path: str, schema: StructType, line_breaks: bool) -> DataFrame:
     """The feed's declared columns, found by the names in the header row."""
     declared = {field.name: field for field in schema}
     header = spark.read.option("header", True).csv(path).columns
-    found = csv_scan(spark, path, StructType([declared.get(c, StructField(c, StringType())) for c in header]))
+    columns = StructType([declared.get(c, StructField(c, StringType())) for c in header])
+    found = csv_scan(spark, path, columns, line_breaks)
     return found.select(
         [F.col(f.name) if f.name in header else F.lit(None).cast(f.dataType).alias(f.name) for f in schema]
     )

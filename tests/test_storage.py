@@ -162,6 +162,25 @@ def test_build_from_csv_feeds_equals_build_from_parquet(spark, scratch, tmp_path
         assert a == b, step.table
 
 
+def test_csv_feeds_without_line_breaks_are_split(spark, scratch, tmp_path):
+    from epilake.sources.feeds import read_feed
+    from epilake.sources.tables import csv_export
+
+    feed = read_feed(spark, data_dir("sf0.001"), "daily_reports")
+    csv_export(feed.coalesce(1), f"{tmp_path}/daily_reports.csv")
+    step = next(s for s in lakehouse.STEPS if s.feed == "daily_reports")
+    most = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        assert read_feed(spark, str(tmp_path), "daily_reports", "csv").rdd.getNumPartitions() == 1
+        assert read_feed(spark, str(tmp_path), "daily_reports", "csv", line_breaks=False).rdd.getNumPartitions() > 1
+        lakehouse.build_lakehouse(spark, str(tmp_path), scratch, [step.table], feed_format="csv", line_breaks=False)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", most)
+    stored = read_table(spark, scratch, step.zone, step.name)
+    assert len(stored.inputFiles()) > 1 and _rows(stored) == _rows(feed)
+
+
 def test_star_export_reads_back_equal_to_its_tables(spark, scratch):
     root = f"{scratch}/lake"
     report = {r["table_name"]: r["rows"] for r in lakehouse.star_csv_export(spark, data_dir("odd"), root).collect()}

@@ -14,10 +14,10 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from epilake.plans import deaths, lakehouse, quality, series, upkeep, vaccination
+from epilake.plans import deaths, lakehouse, quality, series, trends, upkeep, vaccination
 from epilake.streaming import backfill
 
-MODULES = (vaccination, series, deaths, quality, lakehouse, upkeep, backfill)
+MODULES = (vaccination, series, deaths, trends, quality, lakehouse, upkeep, backfill)
 
 
 def jobs() -> dict:

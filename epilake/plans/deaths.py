@@ -170,8 +170,10 @@ MORTALITY_VACCINATION_REGRESSION_SQL = with_ctes(VACCINATION_CURRENT_CTE, DATED_
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY country ORDER BY date_updated DESC) AS rn FROM vacc_current)
   WHERE rn = 1),
-xs AS (SELECT l.iso3, CASE WHEN p.population > 0 THEN 100.0 * l.total_vaccinations / p.population END AS x
-       FROM latest l LEFT JOIN country_population p ON l.iso3 = p.iso3),
+xs AS (SELECT l.iso3, 100.0 * l.total_vaccinations / p.population AS x
+       FROM latest l JOIN country_population p ON l.iso3 = p.iso3
+       WHERE p.population > 0 AND isfinite(l.total_vaccinations)
+       QUALIFY row_number() OVER (PARTITION BY l.iso3 ORDER BY l.date_updated DESC, l.total_vaccinations DESC) = 1),
 d AS (SELECT Country_code AS code, sum(New_deaths) AS deaths FROM dated GROUP BY 1),
 pp AS (SELECT iso2, sum(population) AS population FROM country_population GROUP BY 1),
 ys AS (SELECT d.code, CASE WHEN d.deaths IS NOT NULL AND pp.population > 0

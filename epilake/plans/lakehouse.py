@@ -261,13 +261,22 @@ def _need(manifest: dict[str, dict], table: str) -> str:
     return entry["token"]
 
 
-def describe_lakehouse(spark: SparkSession, root: str, tables: Iterable[str], short_names: bool = False) -> DataFrame:
-    """Column types, row counts and NULL counts of stored tables, read back."""
+def describe_lakehouse(
+    spark: SparkSession,
+    root: str,
+    tables: Iterable[str],
+    short_names: bool = False,
+    table_format: str = "parquet",
+    distinct: bool = False,
+) -> DataFrame:
+    """Column types, row counts and NULL counts of stored tables, read back from
+    the format they were built in; with ``distinct`` also the exact number of
+    distinct values."""
     paths = {}
     for t in tables:
         zone, name = t.split("/", 1)
         paths[name if short_names else t] = table_path(root, zone, name)
-    return describe_tables(spark, paths)
+    return describe_tables(spark, paths, table_format, distinct)
 
 
 # --- jobs --------------------------------------------------------------------
@@ -412,6 +421,21 @@ def lakehouse_full_build(spark: SparkSession, source_dir: str, root: str | None
     return describe_lakehouse(spark, root, built)
 
 
+def csv_lakehouse_build(
+    spark: SparkSession, source_dir: str, root: str | None = None, table_format: str = "parquet"
+) -> DataFrame:
+    """Run the whole build from CSV files as published, ``daily_reports.csv`` and
+    ``vaccination_reports.csv``, and report every column that they fill.
+
+    These files have neither an arrival time nor an area; both columns are NULL
+    in the stored tables and left out of the report.
+    """
+    root = root or run_root(spark, "csv_lakehouse_build")
+    built = build_lakehouse(spark, source_dir, root, feed_format="csv", table_format=table_format)
+    report = describe_lakehouse(spark, root, built, table_format=table_format, distinct=True)
+    return report.where(~F.col("column_name").isin("ingested_at", "Admin_area"))
+
+
 def rebuild_after_failure(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
     """Resume a build that stopped partway under ``root``; incomplete tables
     are detected and rewritten, complete ones kept."""
@@ -465,14 +489,14 @@ EXPORTED = (
 )
 
 
-def export_star(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+def export_star(spark: SparkSession, root: str, out_dir: str, table_format: str = "parquet") -> DataFrame:
     """Export the enriched fact and both dimensions (the date one enriched) as
     CSV folders, written in parallel by the executors, and report the data
     lines written per table by reading each folder back."""
     counts = []
     for export_name, table in EXPORTED:
         zone, name = table.split("/", 1)
-        df = read_table(spark, root, zone, name)
+        df = read_table(spark, root, zone, name, table_format)
         path = f"{out_dir.rstrip('/')}/{export_name}"
         csv_export(df, path)
         back = csv_read_back(spark, path, df.schema)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from epilake.config import run_root
 from epilake.operators.cleaning import silver_deaths
+from epilake.operators.history import merge_history, versions
 from epilake.operators.upsert import (
     DAILY_CURRENT_COLUMNS,
     VACCINATION_CURRENT_COLUMNS,
@@ -24,6 +25,7 @@ from epilake.sources.feeds import daily_reports, vaccination_reports
 from epilake.sources.snapshots import commit_snapshot, merge_partitioned, read_snapshot
 
 DAILY_CURRENT_TABLE = "silver/daily_reports_current"
+DAILY_HISTORY_TABLE = "silver/daily_reports_history"
 VACCINATION_CURRENT_TABLE = "silver/vaccination_reports_current"
 MONTHLY_DEATHS_TABLE = "gold/monthly_deaths_incremental"
 
@@ -81,6 +83,51 @@ def vaccination_reports_upsert(spark: SparkSession, source_dir: str, root: str |
 VACCINATION_REPORTS_UPSERT_SQL = with_ctes(VACCINATION_CURRENT_CTE) + "SELECT * FROM vacc_current"
 
 
+def merge_daily_history(spark: SparkSession, batch: DataFrame, path: str, batch_id: int | None = None) -> int:
+    """Add raw daily rows to the stored history of all versions at ``path``.
+
+    Batches may come in any order and more than once.  Only the report months
+    that a batch touches are read and rewritten.
+    """
+    return merge_partitioned(
+        daily_current_candidates(batch), path, report_month("date_reported"), merge_history, batch_id
+    )
+
+
+def daily_reports_history(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Add the daily feed to the stored history; return every version of every
+    report with the period in which it was current."""
+    path = f"{root or run_root(spark, 'daily_reports_history')}/{DAILY_HISTORY_TABLE}"
+    merge_daily_history(spark, daily_reports(spark, source_dir), path)
+    return versions(read_snapshot(spark, path))
+
+
+DAILY_REPORTS_HISTORY_SQL = with_ctes(DATED_DAILY_CTE) + """
+, arrivals AS (
+  SELECT Country AS country, Admin_area AS admin_area, report_date AS date_reported, Country_code AS country_code,
+         WHO_region AS who_region, New_cases AS new_cases, Cumulative_cases AS cumulative_cases,
+         New_deaths AS new_deaths, Cumulative_deaths AS cumulative_deaths, ingested_at
+  FROM dated
+  QUALIFY row_number() OVER (
+    PARTITION BY Country, Admin_area, report_date, ingested_at
+    ORDER BY New_cases DESC NULLS LAST, New_deaths DESC NULLS LAST, Cumulative_cases DESC NULLS LAST,
+             Cumulative_deaths DESC NULLS LAST, WHO_region DESC NULLS LAST, Country_code DESC NULLS LAST) = 1),
+opened AS (
+  SELECT * FROM arrivals
+  WINDOW unit AS (PARTITION BY country, admin_area, date_reported ORDER BY ingested_at)
+  QUALIFY row_number() OVER unit = 1
+       OR country_code IS DISTINCT FROM lag(country_code) OVER unit
+       OR who_region IS DISTINCT FROM lag(who_region) OVER unit
+       OR new_cases IS DISTINCT FROM lag(new_cases) OVER unit
+       OR cumulative_cases IS DISTINCT FROM lag(cumulative_cases) OVER unit
+       OR new_deaths IS DISTINCT FROM lag(new_deaths) OVER unit
+       OR cumulative_deaths IS DISTINCT FROM lag(cumulative_deaths) OVER unit)
+SELECT country, admin_area, date_reported, CAST(row_number() OVER unit AS INTEGER) AS version, country_code, who_region,
+       new_cases, cumulative_cases, new_deaths, cumulative_deaths,
+       ingested_at AS valid_from, lead(ingested_at) OVER unit AS valid_to
+FROM opened WINDOW unit AS (PARTITION BY country, admin_area, date_reported ORDER BY ingested_at)"""
+
+
 def _monthly_state(silver: DataFrame) -> DataFrame:
     """Monthly sums with the count of non-NULL values, so NULL-only months stay NULL."""
     d = F.col("date_updated")

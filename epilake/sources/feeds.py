@@ -21,8 +21,9 @@ def feed_path(source_dir: str, name: str, fmt: str = "parquet") -> str:
 def read_feed(
     spark: SparkSession, source_dir: str, name: str, fmt: str = "parquet", line_breaks: bool = True
 ) -> DataFrame:
-    """Read one raw feed (``daily_reports``, ``vaccination_reports`` or
-    ``country_population``) from ``source_dir`` with its declared schema.
+    """Read one raw feed (``daily_reports``, ``vaccination_reports``,
+    ``country_population`` or ``population_by_year``) from ``source_dir`` with
+    its declared schema.
 
     ``fmt`` is ``parquet`` (``<name>.parquet``) or ``csv`` (``<name>.csv``
     with a header row).  Columns that a CSV feed lacks, such as the arrival
@@ -50,6 +51,10 @@ def country_population(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_feed(spark, source_dir, "country_population")
 
 
+def population_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_feed(spark, source_dir, "population_by_year")
+
+
 def _csv_feed(spark: SparkSession, path: str, schema: StructType, line_breaks: bool) -> DataFrame:
     """The feed's declared columns, found by the names in the header row."""
     declared = {field.name: field for field in schema}

@@ -61,8 +61,17 @@ COUNTRY_POPULATION = StructType(
     ]
 )
 
+POPULATION_BY_YEAR = StructType(
+    [
+        StructField("iso3", StringType()),
+        StructField("year", IntegerType()),
+        StructField("population", LongType()),
+    ]
+)
+
 FEEDS = {
     "daily_reports": DAILY_REPORTS,
     "vaccination_reports": VACCINATION_REPORTS,
     "country_population": COUNTRY_POPULATION,
+    "population_by_year": POPULATION_BY_YEAR,
 }

@@ -8,8 +8,9 @@ stage reads the stored zone before it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType, StructField, TimestampType
 
 from epilake.sources.feeds import csv_scan
 
@@ -110,12 +111,47 @@ def column_stats(df: DataFrame, table_name: str) -> DataFrame:
     return agg.select(F.lit(table_name).alias("table_name"), F.inline(F.array(*entries)))
 
 
-def describe_tables(spark: SparkSession, tables: dict[str, str], fmt: str = "parquet") -> DataFrame:
-    """``column_stats`` of stored tables, read back from storage by path.
+def _exact_text(field: StructField) -> Column:
+    """A text for each value of a plain column, the same for equal values only."""
+    value = F.col(f"`{field.name}`")
+    if isinstance(field.dataType, (DoubleType, FloatType)):
+        value = value + F.lit(0.0)  # 0.0 and -0.0 are equal
+    elif isinstance(field.dataType, TimestampType):
+        value = F.unix_micros(value)
+    return value.cast("string")
+
+
+def column_profile(df: DataFrame, table_name: str) -> DataFrame:
+    """``column_stats`` and the exact number of distinct values of each column.
+
+    NULL is no value and NaN is one.  The table is read once: its values are
+    counted per column before any of them is shuffled, so a frequent one costs
+    no more than a rare one.
+    """
+    fields = df.schema.fields
+    cells = [F.struct(F.lit(i).alias("column"), _exact_text(f).alias("value")) for i, f in enumerate(fields)]
+    values = df.select(F.inline(F.array(*cells))).groupBy("column", "value").agg(F.count("*").alias("rows"))
+    counts = values.groupBy("column").agg(
+        F.sum("rows").alias("row_count"),
+        F.sum(F.when(F.col("value").isNull(), F.col("rows"))).alias("null_count"),
+        F.count("value").alias("distinct_count"),
+    )
+    names = [F.struct(F.lit(i).alias("column"), F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type")) for i, f in enumerate(fields)]
+    found = df.sparkSession.range(1).select(F.inline(F.array(*names))).join(counts, "column", "left")
+    numbers = [F.coalesce(c, F.lit(0)).alias(c) for c in ("row_count", "null_count", "distinct_count")]
+    return found.select(F.lit(table_name).alias("table_name"), "column_name", "data_type", *numbers)
+
+
+def describe_tables(
+    spark: SparkSession, tables: dict[str, str], fmt: str = "parquet", distinct: bool = False
+) -> DataFrame:
+    """``column_stats`` of stored tables, or ``column_profile`` if ``distinct``,
+    read back from storage by path.
 
     ``tables`` maps the reported table name to its path; a missing table fails.
     """
-    frames = [column_stats(spark.read.format(fmt).load(path), name) for name, path in tables.items()]
+    describe = column_profile if distinct else column_stats
+    frames = [describe(spark.read.format(fmt).load(path), name) for name, path in tables.items()]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)

@@ -18,6 +18,9 @@ a landing folder that receives files continuously and a one-off backfill
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -81,14 +84,18 @@ def quarantine_daily(
 
 
 def _replace_keys(table: str, keys: list[str]):
-    """``foreachBatch`` handler: replace the rows of the batch's keys in a
-    snapshot table with the batch's values."""
+    """``foreachBatch`` handler: replace the rows of the batch's keys, NULL
+    among them, in a snapshot table with the batch's values."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        previous = read_snapshot(spark, table)
-        merged = batch if previous is None else previous.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
-        commit_snapshot(merged, table, batch_id)
+        previous = read_snapshot(batch.sparkSession, table)
+        if previous is None:
+            commit_snapshot(batch, table, batch_id)
+            return
+        batch = batch.persist()
+        same = reduce(and_, [previous[k].eqNullSafe(batch[k]) for k in keys])
+        commit_snapshot(previous.join(batch, same, "left_anti").unionByName(batch), table, batch_id)
+        batch.unpersist()
 
     return handle
 

@@ -12,7 +12,7 @@ import os
 
 import duckdb
 
-FEED_NAMES = ("daily_reports", "vaccination_reports", "country_population")
+FEED_NAMES = ("daily_reports", "vaccination_reports", "country_population", "population_by_year")
 REL_TOL = 1e-9
 ABS_TOL = 1e-6
 

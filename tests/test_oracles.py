@@ -3,7 +3,7 @@ on the smallest tables and on the odd tables (NULLs, repeats, repeated keys)."""
 
 import pytest
 
-from epilake.plans import deaths, lakehouse, quality, series, upkeep, vaccination
+from epilake.plans import deaths, lakehouse, quality, series, trends, upkeep, vaccination
 from epilake.streaming import backfill
 from tests.oracle import data_dir, diff, duck
 
@@ -76,6 +76,15 @@ JOBS = {
     "star_csv_export": (lakehouse.star_csv_export, lakehouse.STAR_CSV_EXPORT_SQL),
     "case_fatality_by_region": (deaths.case_fatality_by_region, deaths.CASE_FATALITY_BY_REGION_SQL),
     "weekly_cases_and_deaths": (deaths.weekly_cases_and_deaths, deaths.WEEKLY_CASES_AND_DEATHS_SQL),
+    "daily_reports_history": (upkeep.daily_reports_history, upkeep.DAILY_REPORTS_HISTORY_SQL),
+    "comparable_daily_deaths": (trends.comparable_daily_deaths, trends.COMPARABLE_DAILY_DEATHS_SQL),
+    "death_waves": (trends.death_waves, trends.DEATH_WAVES_SQL),
+    "mortality_by_vaccination_coverage": (
+        trends.mortality_by_vaccination_coverage,
+        trends.MORTALITY_BY_VACCINATION_COVERAGE_SQL,
+    ),
+    "monthly_doses_given": (trends.monthly_doses_given, trends.MONTHLY_DOSES_GIVEN_SQL),
+    "yearly_population_rates": (trends.yearly_population_rates, trends.YEARLY_POPULATION_RATES_SQL),
     "vaccination_coverage_gap": (vaccination.vaccination_coverage_gap, vaccination.VACCINATION_COVERAGE_GAP_SQL),
 }
 

@@ -129,3 +129,13 @@ def test_weeks_start_on_monday_in_every_time_zone(spark, scratch, zone):
         spark.conf.set("spark.sql.session.timeZone", before)
     weeks = sorted((str(r.week_start), str(r.week_end), r.weekly_new_deaths) for r in found)
     assert weeks == [("2023-01-02", "2023-01-08", 1), ("2023-01-09", "2023-01-15", 2)]
+
+
+def test_totals_of_rows_without_a_country_are_replaced(spark, scratch):
+    landing, table, ckpt = f"{scratch}/landing", f"{scratch}/totals", f"{scratch}/ckpt"
+    for n in (1, 2):
+        _drop(daily_feed(spark, [("2024-01-01", "Aland", "EURO", n), ("2024-01-02", "gone", "EURO", n)]).withColumn(
+            "Country", F.when(F.col("Country") != "gone", F.col("Country"))
+        ), f"{landing}/daily_reports-{n}.parquet")
+        jobs.country_deaths_totals(jobs.feed_stream(spark, landing, "daily_reports"), table, ckpt).awaitTermination()
+    assert _rows(read_snapshot(spark, table).select("country", "rows", "total_new_deaths")) == [("Aland", 2, 3), (None, 2, 3)]

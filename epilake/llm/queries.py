@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epilake.llm.centroids import cluster_vectors
 from epilake.llm.context_mixing import score_texts
 from epilake.llm.decontamination import find_leaks
 from epilake.llm.jaccard import jaccard_groups
@@ -81,3 +82,13 @@ def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
 def text_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Log probabilities of every document under a mixed and a word-frequency model."""
     return score_texts(read(spark, source_dir, "documents"))
+
+
+def vector_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The cluster of every vector, with the spread and a digest of each cluster."""
+    found = cluster_vectors(read(spark, source_dir, "embeddings")).withColumn(
+        "centroid_sha256", F.sha2(F.array_join("centroid", ","), 256)
+    )
+    spread = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    total = spread.agg(F.sum("cluster_inertia")).scalar()
+    return found.drop("centroid").join(F.broadcast(spread), "cluster").withColumn("inertia", total)

@@ -14,6 +14,7 @@ from epilake.llm.jaccard import jaccard_groups
 from epilake.llm.line_templates import drop_recurring_lines
 from epilake.llm.packing import pack_documents
 from epilake.llm.quality import judge_quality
+from epilake.llm.repeats import drop_repeats
 from epilake.llm.sharding import assign_shards
 from epilake.llm.url_rules import judge_urls
 from epilake.llm.wrappers import extract_text
@@ -92,3 +93,9 @@ def vector_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     spread = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
     total = spread.agg(F.sum("cluster_inertia")).scalar()
     return found.drop("centroid").join(F.broadcast(spread), "cluster").withColumn("inertia", total)
+
+
+def texts_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of every document occurs elsewhere, and a digest of the rest."""
+    left = drop_repeats(read(spark, source_dir, "documents").select("doc_id", "text"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

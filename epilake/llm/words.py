@@ -115,3 +115,12 @@ def text_blocks(texts: pa.Array, most_bytes: int = 1_000_000) -> Iterator[tuple[
         last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + most_bytes, "right")) - 1)
         yield first, TextBlock(data[bounds[first] : bounds[last]], bounds[first : last + 1] - bounds[first])
         first = last
+
+
+def range_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of the words from each start up to its end, the same wherever these
+    words stand."""
+    powers, inverses = _powers(max(1 << 16, 1 << len(hashes).bit_length()))
+    sums = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(mixed(hashes) * powers[: len(hashes)], out=sums[1:])
+    return mixed((sums[ends] - sums[starts]) * inverses[starts] + (ends - starts).astype(np.uint64) * MIX[1])

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from epilake.llm.centroids import cluster_vectors
 from epilake.llm.context_mixing import score_texts
 from epilake.llm.decontamination import find_leaks
+from epilake.llm.hard_negatives import mine_hard_negatives
 from epilake.llm.jaccard import jaccard_groups
 from epilake.llm.line_templates import drop_recurring_lines
 from epilake.llm.packing import pack_documents
@@ -99,3 +100,10 @@ def texts_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
     """How much of every document occurs elsewhere, and a digest of the rest."""
     left = drop_repeats(read(spark, source_dir, "documents").select("doc_id", "text"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def hard_negatives(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Near misses for every hundredth vector, some of whose labels are wrong."""
+    mislabelled = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    embeddings = read(spark, source_dir, "embeddings").withColumn("label", mislabelled)
+    return mine_hard_negatives(embeddings, F.col("vec_id") % 100 == 0)

@@ -13,15 +13,3 @@ def broadcast_if_few(rows: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
     """``rows``, stored, and marked for broadcasting if they are at most ``most``."""
     rows = rows.checkpoint()
     return F.broadcast(rows) if rows.count() <= most else rows
-
-
-#: Bytes up to which rows with lists are broadcast.
-BROADCAST_BYTES = 50_000_000
-
-
-def broadcast_if_small(rows: DataFrame, numbers: str, most: int = BROADCAST_BYTES) -> DataFrame:
-    """``rows``, stored, and marked for broadcasting if they are at most ``most``
-    bytes; ``numbers`` is their column of integer lists."""
-    rows = rows.checkpoint()
-    size = rows.agg(F.sum(4 * F.size(numbers) + 48)).first()[0] or 0
-    return F.broadcast(rows) if size <= most else rows

@@ -12,8 +12,9 @@ ends within a block that differs from all others as a whole.  Only there are the
 windows compared one by one, each different block standing for all its copies.
 Windows that are found anywhere else are duplicate spans.
 
-Texts stay where they are while the spans are few; only hashes and positions are
-shuffled.  No group of equal blocks is ever gathered in one place.
+Texts are shuffled twice, by themselves: to compare windows and to cut the spans.
+Otherwise only hashes and positions travel, and no group of equal blocks is ever
+gathered in one place.
 """
 
 from __future__ import annotations
@@ -28,13 +29,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from epilake.config import run_root
-from epilake.llm.joins import broadcast_if_few, broadcast_if_small
+from epilake.llm.joins import broadcast_if_few
 from epilake.llm.words import TextBlock, range_hashes, text_blocks
 
 #: Words of a seed.
 SEED = 8
 
-#: Rows of two or three numbers that may be broadcast.
+#: Rows of one or two numbers that may be broadcast.
 FEW_HASHES = 1_000_000
 
 RESULTS = [("text", StringType()), ("n_words", LongType()), ("n_removed", LongType())]
@@ -86,8 +87,7 @@ def _text_key() -> Column:
 
 def packed(spans: DataFrame) -> DataFrame:
     """One row per ``key`` with the ``start`` and ``windows`` of its spans in turn."""
-    listed = spans.groupBy("key").agg(F.flatten(F.collect_list(F.array("start", "windows"))).alias("spans"))
-    return broadcast_if_small(listed, "spans")
+    return spans.groupBy("key").agg(F.flatten(F.collect_list(F.array("start", "windows"))).alias("spans"))
 
 
 def unpacked(spans: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

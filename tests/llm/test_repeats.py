@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from epilake.llm import joins, repeats
+from epilake.llm import repeats
 from epilake.llm.repeats import drop_repeats
 
 
@@ -40,7 +40,6 @@ def made_up(seed, size):
 @pytest.mark.parametrize(("size", "few"), [(35, 1 << 20), (9, 1 << 20), (12, 0), (3, 1 << 20)])
 def test_matches_a_count_of_all_windows(spark, monkeypatch, size, few):
     monkeypatch.setattr(repeats, "FEW_HASHES", few)  # 0: all joins shuffle both sides
-    monkeypatch.setattr(joins.broadcast_if_small, "__defaults__", (few,))
     texts = made_up(size, size)
     rows = [(i if i < 60 else 7, t, "x", "y") for i, t in enumerate(texts)]
     table = spark.createDataFrame(rows, "doc_id long, text string, key string, n_words string").repartition(4)

@@ -20,13 +20,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from epilake.config import run_root
 from epilake.llm.joins import broadcast_if_few
 
-#: Vectors of a block, and anchors that are compared with all blocks at a time.
+#: Vectors of a block, and anchors that are compared with the blocks at a time.
 BLOCK, GROUP = 4_096, 16_384
 
 #: Anchors of a group whose scores in a block are held at a time.
@@ -231,35 +231,33 @@ def store_blocks(embeddings: DataFrame, anchor: Column, scale: int, positives: i
     return embeddings.sparkSession.read.schema(f"block long, {columns}, part int").parquet(path)
 
 
-def anchor_groups(blocks: DataFrame, path: str) -> Iterator[Anchors]:
-    """All anchors in groups of about ``GROUP`` neighbours."""
+def anchor_groups(blocks: DataFrame) -> Iterator[Anchors]:
+    """All anchors in groups of at least ``GROUP`` and at most a block more, those
+    of a part of the curve together."""
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 block, at = Block.of(row), np.frombuffer(row["anchors"], np.int64)
-                vectors = pa.array([x.tobytes() for x in block.vectors[at]], pa.binary())
-                numbers = [block.ids[at], block.labels[at], np.frombuffer(row["least"], np.int64)]
-                first = pa.array([row["block"]] * len(at), pa.int64())
-                yield pa.RecordBatch.from_arrays([first, *map(pa.array, numbers), vectors], ["block", "id", "label", "least", "vector"])
-
-    with_anchors = blocks.where(F.length("anchors") > 0)
-    count = with_anchors.agg(F.sum(F.length("anchors"))).first()[0] or 0
-    groups = -(-count // (8 * GROUP))
-    if not groups:
-        return
-    rows = with_anchors.drop("part").mapInArrow(unpack, "block long, id long, label long, least long, vector binary")
-    ranged = rows.repartitionByRange(groups, "block", "id").withColumn("group", F.spark_partition_id())
-    ranged.write.partitionBy("group").parquet(path)
-    stored = blocks.sparkSession.read.parquet(path)
-    for (group,) in stored.select("group").distinct().collect():
-        found = stored.where(F.col("group") == group).toArrow()
-        ids, labels, least = (found.column(c).to_numpy() for c in ("id", "label", "least"))
-        values = [np.frombuffer(x, np.int32) for x in found.column("vector").to_pylist()]
-        vectors = np.zeros((len(values), max(map(len, values))), np.int32)
-        for i, x in enumerate(values):
-            vectors[i, : len(x)] = x
-        yield Anchors(ids, labels, vectors, least[:, None], np.full((len(ids), 1), HIGHEST))
+                found = [block.ids[at].tobytes(), block.labels[at].tobytes(), block.vectors[at].tobytes(), row["least"]]
+                yield pa.RecordBatch.from_arrays([pa.array([x], pa.binary()) for x in found], ["ids", "labels", "vectors", "least"])
+
+    def joined(rows: list[Row]) -> Anchors:
+        ids, labels, least = (np.concatenate([np.frombuffer(x[c], np.int64) for x in rows]) for c in ("ids", "labels", "least"))
+        tables = [np.frombuffer(x["vectors"], np.int32).reshape(len(x["ids"]) // 8, -1) for x in rows]
+        size = max(x.shape[1] for x in tables)
+        vectors = np.concatenate([np.pad(x, ((0, 0), (0, size - x.shape[1]))) for x in tables])
+        return Anchors(ids, labels, vectors, least[:, None], np.full((len(ids), 1), HIGHEST))
+
+    rows = blocks.where(F.length("anchors") > 0).drop("part")
+    waiting: list[Row] = []
+    for row in rows.mapInArrow(unpack, "ids binary, labels binary, vectors binary, least binary").toLocalIterator():
+        waiting.append(row)
+        if sum(len(x["ids"]) for x in waiting) >= 8 * GROUP:
+            yield joined(waiting)
+            waiting = []
+    if waiting:
+        yield joined(waiting)
 
 
 def search(blocks: DataFrame, anchors: Anchors, same_label: bool, count: int) -> DataFrame:
@@ -327,7 +325,7 @@ def mine_hard_negatives(
     result = "anchor_id long, positive_id long, rank int, negative_id long, positive_score long, negative_score long"
     mined = spark.createDataFrame([], result)
     mined.write.parquet(f"{root}/negatives")
-    for anchors in anchor_groups(blocks, f"{root}/anchors"):
+    for anchors in anchor_groups(blocks):
         found = search(blocks, anchors, True, positives).toArrow()  # a few rows per anchor of the group
         window, rank, ids, scores = (found.column(c).to_numpy() for c in ("window", "rank", "id", "score"))
         least, most = np.ones((len(anchors.ids), positives), np.int64), np.zeros((len(anchors.ids), positives), np.int64)

@@ -96,7 +96,7 @@ class TextBlock:
         text run into the next text and are for the caller to leave out."""
         found = np.zeros(len(hashes), np.uint64)
         for at in range(size):
-            found[: len(hashes) - at] += hashes[at:]
+            found[: max(0, len(hashes) - at)] += hashes[at:]
             found = mixed(found + MIX[3])
         return found
 

@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from epilake.llm.joins import broadcast_if_few
+
 
 def forest(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each node that some link joins to a smaller one, and the smallest node
@@ -62,9 +64,11 @@ def connected_components(links: DataFrame) -> DataFrame:
             F.col("least").alias("root"),
             (F.col("root") != F.col("least")).alias("moved"),
         )
+        # Only roots that have roots themselves move; most nodes may share one that does not.
         upper = joined.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("upper"))
+        moving = broadcast_if_few(upper.join(joined.select("root").distinct(), "root", "left_semi"))
         edges = (
-            joined.join(upper, "root", "left")
+            joined.join(moving, "root", "left")
             .groupBy("node", F.coalesce("upper", "root").alias("root"))
             .agg(F.max(F.col("moved") | F.col("upper").isNotNull()).alias("moved"))
             .checkpoint()

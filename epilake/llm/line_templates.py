@@ -123,19 +123,18 @@ def drop_recurring_lines(documents: DataFrame, least_documents: int = LEAST_DOCU
         lambda x: ~F.array_contains(F.col("hit_hashes"), F.xxhash64(x["masked"])),
     )
     left = F.when(F.col("hit_hashes").isNotNull() & F.col("text").isNotNull(), kept)
+    documents = documents.drop("lines_dropped")
+    joined = F.array_join(F.transform("left_lines", lambda x: x["raw"]), "\n")
+    # The other columns travel as one, so that none can clash with a helper.
     return (
-        documents.drop("lines_dropped")
+        documents.select("doc_id", "text", F.struct("*").alias("row"))
         .join(hits, F.col("doc_id") == F.col("hit_id"), "left")
         .withColumn("left_lines", left)
-        .withColumn(
-            "lines_dropped",
-            F.coalesce(F.size(F.split("text", "\n")) - F.when(F.col("left_lines").isNotNull(), F.size("left_lines")), F.lit(0)),
+        .withColumn("new_text", F.when(F.col("left_lines").isNull(), F.col("text")).otherwise(joined))
+        .select(
+            *[F.col("new_text").alias(c) if c.lower() == "text" else F.col(f"row.`{c}`") for c in documents.columns],
+            F.coalesce(
+                F.size(F.split("text", "\n")) - F.when(F.col("left_lines").isNotNull(), F.size("left_lines")), F.lit(0)
+            ).alias("lines_dropped"),
         )
-        .withColumn(
-            "text",
-            F.when(F.col("left_lines").isNull(), F.col("text")).otherwise(
-                F.array_join(F.transform("left_lines", lambda x: x["raw"]), "\n")
-            ),
-        )
-        .drop("hit_id", "hit_hashes", "left_lines")
     )

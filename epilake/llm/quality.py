@@ -226,7 +226,7 @@ def judge_quality(
     """
     heads = fit_classifier(documents, labels)
     shared = documents.sparkSession.sparkContext.broadcast([(h.weights.astype(np.float32), h.slope, h.shift) for h in heads])
-    keep = tuple(x for x in keep if x not in RESULTS)
+    keep = tuple(x for x in keep if x.lower() not in RESULTS)
     types = [f"`{f.name}` {f.dataType.simpleString()}" for f in documents.select(*keep).schema]
     types += [f"{x} long" for x in COUNTS] + ["quality double", "toxicity double"]
 

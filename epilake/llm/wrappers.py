@@ -29,8 +29,9 @@ from epilake.llm.url_rules import url_host
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|$)"
-    r"|<(script|style|noscript|template|textarea|iframe|svg|title|head)\b.*?(?:</\1\s*>|$)"
-    r"|<!?(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
+    r"|<(script|style|noscript|template|textarea|iframe|svg|title)\b.*?(?:</\1\s*>|$)"
+    # A quotation mark opens a value only after an equals sign.
+    r"|<!?(/?)([a-z][^\s/>]*)((?>=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*+)>",
     re.I | re.S,
 )
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -57,6 +58,13 @@ OTHER_WORDS = set(
     "disqus footer form login menu nav navbar navigation newsletter notice notices pagination popup promo "
     "related respond search share sharing sidebar social sponsor sponsored subscribe widget".split()
 )
+#: Words that may stand beside these in a name.  With any other word, as in
+#: "share-price" or "social-history", the name tells what a text is about.
+PLACE_WORDS = set(
+    "area bar block bottom box button buttons center column container content group head heading icon icons inline inner "
+    "item items large leaderboard left link links list main mobile module outer page panel post posts primary right row "
+    "secondary section sign signup site slot small text title top unit up widget wrap wrapper".split()
+)
 HEADER_WORDS = {"header", "masthead", "banner"}
 ARTICLE_WORDS = set("article articlebody content entry main post story text".split())
 
@@ -64,8 +72,9 @@ ARTICLE_WORDS = set("article articlebody content entry main post story text".spl
 #: is the same on all pages are notices.
 NOTICE_WORDS = {"box"}
 
-#: Pages that must share such a text before it counts as part of their template.
-TEMPLATE_PAGES = 5
+#: Pages that must share such a text before it counts as part of their template: a
+#: single page does not tell.
+TEMPLATE_PAGES = 2
 
 
 def label(tag: str, attributes: str) -> str:
@@ -78,8 +87,14 @@ def words_of(name: str) -> set[str]:
     return set(re.findall(r"[a-z]+", name.partition(".")[2]))
 
 
+def _is_other_name(name: str) -> bool:
+    words = set(re.findall(r"[a-z]+", name))
+    return not OTHER_WORDS.isdisjoint(words) and words <= OTHER_WORDS | PLACE_WORDS
+
+
 def is_other(name: str) -> bool:
-    return name.partition(".")[0] in OTHER_TAGS or not OTHER_WORDS.isdisjoint(words_of(name))
+    tag, _, names = name.partition(".")
+    return tag in OTHER_TAGS or any(_is_other_name(x) for x in names.split())
 
 
 def is_header(name: str) -> bool:
@@ -115,7 +130,7 @@ def stream(page: str) -> Iterator[tuple[tuple[str, ...], str | None]]:
             continue
         if tag in VOID:
             continue
-        ends = {"p"} if tag in CLOSES_P else CLOSES_SAME.get(tag, ())
+        ends = {"head"} | ({"p"} if tag in CLOSES_P else CLOSES_SAME.get(tag, set()))
         while tags and tags[-1] in ends:
             tags.pop()
             opened.pop()

@@ -65,5 +65,29 @@ def test_subheadings_that_all_pages_share_are_kept(spark, size):
     assert texts_of(spark, pages) == {n: f"Soup {n}\nIngredients\n{n} leeks" for n in range(size)}
 
 
+@pytest.mark.parametrize("size", [1, 6])
+def test_pages_without_an_end_of_the_head(spark, size):
+    pages = [f"<html><head><meta charset=x><title>T</title><body><article><p>Text {n}</article>" for n in range(size)]
+    assert texts_of(spark, pages) == {n: f"Text {n}" for n in range(size)}
+
+
+def test_stray_quotation_marks_in_tags(spark):
+    parts = ["<p title=don't>one", "<p title='a > b'>two</p>", "<p data-x=\"it's\" '>three", "<p>it's four</p>"]
+    assert texts_of(spark, [f"<body><article>{''.join(parts)}</article></body>"]) == {0: "one\ntwo\nthree\nit's four"}
+
+
+def test_names_that_tell_what_a_text_is_about(spark):
+    kept = "<section class='social-history'>Old days</section><p class=share-price>Up 3</p>"
+    left_out = "<div class='share-buttons'>Send</div><div class='ad-slot top'>Buy</div><div id=comments>Nice</div>"
+    assert texts_of(spark, [f"<body><article><p>News</p>{kept}{left_out}</article></body>"]) == {0: "News\nOld days\nUp 3"}
+
+
+def test_long_page_and_equal_elements(spark):
+    long = "<body><article>" + "".join(f"<p class=a{n}>line {n}</p>" for n in range(20_000)) + "</article></body>"
+    twice = "<body><article><p>same</p></article><article><p>same</p></article></body>"
+    assert texts_of(spark, [long]) == {0: "\n".join(f"line {n}" for n in range(20_000))}
+    assert texts_of(spark, [twice]) == {0: "same\nsame"}
+
+
 def test_empty_table(spark):
     assert extract_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0

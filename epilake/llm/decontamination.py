@@ -67,12 +67,17 @@ def template(found: Column) -> Column:
     return F.transform(found, typed)
 
 
+def plain(found: Column) -> Column:
+    """The words in lower case, each marked as no placeholder."""
+    return F.transform(found, lambda word: F.concat(F.lit("="), F.lower(word)))
+
+
 def is_slot(word: Column) -> Column:
     return word.isin(NUMBER, NAME, UNIT)
 
 
 def _windows(found: Column) -> Column:
-    """Position and hash of every window of template words."""
+    """Position and hash of every window of words."""
 
     def cut(found: Column) -> Column:
         starts = F.when(F.size(found) >= WINDOW, F.sequence(F.lit(0), F.size(found) - WINDOW))
@@ -91,8 +96,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, least_coverage: float
     replaced consistently, or if 14 of its words stand there in a row unchanged.
     ``coverage`` is the share of the item's words found, in order, in the
     document; ``changed`` counts the numbers, names and units whose value
-    differs.  Passages of fewer than six words, and those that are mostly
-    placeholders, can't be told from chance and are not looked for.  Rows with a
+    differs.  Where six words in a row
+    are mostly numbers, names and units, only the same words are looked for, and
+    passages of fewer than six words not at all: they can't be told from chance.  Rows with a
     null id or text yield nothing; repeated rows yield one result.
     """
     items = (
@@ -102,15 +108,21 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, least_coverage: float
         .withColumn("item_template", template(F.col("item_words")))
     )
     literal = F.size(F.filter(F.slice("item_template", F.col("hit.at") + 1, WINDOW), lambda x: ~is_slot(x)))
+    # Windows that are mostly placeholders would fit by chance; there the words must be the same.
+    at = items.withColumn("hit", F.explode(_windows(F.col("item_template")))).withColumn("typed", 2 * literal >= WINDOW)
+    same = F.xxhash64(F.slice(plain(F.col("item_words")), F.col("hit.at") + 1, WINDOW))
     keys = broadcast_if_few(
-        items.withColumn("hit", F.explode(_windows(F.col("item_template"))))
-        .where(2 * literal >= WINDOW)
-        .select("item_id", F.col("hit.at").alias("item_at"), "hit.window")
+        at.select(
+            "item_id", F.col("hit.at").alias("item_at"), F.when(F.col("typed"), F.col("hit.window")).otherwise(same).alias("window"), "typed"
+        )
     )
     texts = documents.where("doc_id IS NOT NULL").select("doc_id", "text")
+    looked_up = [_windows(template(words(F.col("text"))))]
+    if keys.where("NOT typed").take(1):
+        looked_up.append(_windows(plain(words(F.col("text")))))
     candidates = (
-        texts.select("doc_id", F.explode(_windows(template(words(F.col("text"))))).alias("hit"))
-        .select("doc_id", F.col("hit.at").alias("at"), "hit.window")
+        texts.select("doc_id", F.explode(F.array(*looked_up)).alias("hits"))
+        .select("doc_id", F.inline("hits"))
         .join(keys, "window")
         .groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
         .agg(F.count("*").alias("windows"))
@@ -123,12 +135,21 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, least_coverage: float
 
     def pairs(found: Column) -> Column:
         """What meets each of the item's words in the document."""
+        places = F.sequence(F.lit(0), F.size("item_words") - 1)
 
         def meets(at: Column, shift: Column) -> Column:
             return F.coalesce(F.get(found["template"], at + shift) == F.get("item_template", at), F.lit(False))
 
-        def pair(at: Column) -> Column:
-            shift = F.get(F.filter("shifts", lambda s: meets(at, s)), F.lit(0))
+        def fit(shift: Column) -> Column:
+            """How many words the shift explains; unchanged ones count twice."""
+
+            def unchanged(at: Column) -> Column:
+                return F.coalesce(F.get(found["words"], at + shift) == F.get("item_words", at), F.lit(False))
+
+            return F.size(F.filter(places, lambda at: meets(at, shift))) + F.size(F.filter(places, unchanged))
+
+        def pair(at: Column, ranked: Column) -> Column:
+            shift = F.get(F.filter(ranked, lambda s: meets(at, s["shift"])), F.lit(0))["shift"]
             return F.struct(
                 shift.isNotNull().alias("met"),
                 is_slot(F.get("item_template", at)).alias("slot"),
@@ -136,8 +157,10 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, least_coverage: float
                 F.get(found["words"], at + shift).alias("new"),
             )
 
+        # Of several shifts that explain a word, the one that explains most others holds.
+        best_first = F.array_sort(F.transform("shifts", lambda s: F.struct((-fit(s)).alias("fit"), s.alias("shift"))))
         return F.struct(
-            F.transform(F.sequence(F.lit(0), F.size("item_words") - 1), pair).alias("pair"),
+            once(best_first, lambda ranked: F.transform(places, lambda at: pair(at, ranked))).alias("pair"),
             F.exists("shifts", lambda shift: verbatim(found["words"], shift)).alias("verbatim"),
         )
 

@@ -1,5 +1,7 @@
 """Leak search on questions and documents that the tests make up."""
 
+import random
+
 from epilake.llm.decontamination import drop_leaks, find_leaks
 
 ITEM = "Alice has 5 apples and buys 12 more apples at the market for Alice before the 5 friends arrive in 3 hours."
@@ -52,6 +54,30 @@ def test_finds_short_passages_at_every_place(spark):
     assert sorted(r.doc_id for r in found) == list(range(8))
 
 
+def test_unchanged_passages_with_repeated_words_and_names(spark):
+    items = {
+        1: "roll 1 then roll 2 then roll 1 then roll 2 now",
+        2: "In Paris London Rome Berlin and Madrid Alice met Bob",
+        3: "Ann met Tom on day 3 and Tom met Ann on day 5 and Ann met Joe on day 7",
+    }
+    documents = spark.createDataFrame([(n, f"So {text} and so on") for n, text in items.items()], "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    found = {(r.doc_id, r.item_id): (r.coverage, r.changed) for r in find_leaks(documents, benchmark).collect()}
+    assert found == {(n, n): (1.0, 0) for n in items}
+
+
+def test_every_copy_of_any_window_of_words_is_found(spark):
+    """Items of mixed words, names and numbers, copied whole into other texts."""
+    draw = random.Random(2)
+    words = "apple river walks 3 17 Oslo Ann km seven under bridge Tom".split()
+    items = {n: " ".join(draw.choices(words, k=draw.randrange(6, 30))) for n in range(40)}
+    texts = {n: " ".join([*draw.choices("so it goes on".split(), k=n % 7), text, "end"]) for n, text in items.items()}
+    documents = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = find_leaks(documents, spark.createDataFrame(list(items.items()), "item_id long, text string")).collect()
+    held = {(d, i) for d, text in texts.items() for i, item in items.items() if f" {item} " in f" {text} "}
+    assert held <= {(r.doc_id, r.item_id) for r in found if r.coverage == 1 and r.changed == 0}
+
+
 def test_documents_without_leaks_stay_as_they_are(spark):
     documents, benchmark = tables(spark)
     kept = drop_leaks(documents, benchmark)

@@ -1,7 +1,10 @@
 """From raw documents to training sequences.
 
 Each stage takes what the one before kept, stored as Parquet.  All but the last
-return the columns of ``documents``.
+return the columns of ``documents``, whatever they are called.  Rows without a text
+fail the quality rules; an empty table passes through all stages.  Repeated rows
+pass the rules and line deduplication alike, and one of them is left after the near
+copies.  Of several documents to choose from, that with the smallest id stays.
 """
 
 from __future__ import annotations
@@ -21,8 +24,8 @@ from epilake.llm.queries import read, tokenizer_path
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules and are not toxic."""
-    judged = judge_quality(docs, read(spark, sf_dir, "labels"), keep=tuple(docs.columns))
-    return judged.where("kept").select(docs.columns)
+    whole = docs.select("doc_id", "text", F.struct("*").alias("document"))
+    return judge_quality(whole, read(spark, sf_dir, "labels"), keep=("document",)).where("kept").select("document.*")
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,9 +40,13 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, that with the smallest id, of each group of similar ones:
-    sets of 5-word n-grams with a Jaccard similarity of at least 0.8."""
+    sets of 5-word n-grams with a Jaccard similarity of at least 0.8.  Rows that
+    repeat an id count as similar; the first in the order of their columns stays."""
     others = jaccard_groups(docs, size=5, percent=80).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(broadcast_if_few(others), "doc_id", "left_anti").select(docs.columns)
+    first = docs.join(broadcast_if_few(others), "doc_id", "left_anti").select(docs.columns)
+    repeated = broadcast_if_few(docs.groupBy("doc_id").agg(F.count("*").alias("rows")).where("rows > 1").select("doc_id"))
+    one = first.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.min(F.struct(*docs.columns)).alias("document"))
+    return first.join(repeated, "doc_id", "left_anti").select(docs.columns).union(one.select("document.*"))
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from epilake.operators import coverage, curves
 from epilake.operators.grouping import group_profiles
+from epilake.operators.history import versions, with_periods
+from epilake.operators.nowcast import estimate_final, reported_by_month_end
 from epilake.operators.upsert import (
     daily_current,
     daily_current_candidates,
@@ -171,3 +173,39 @@ FROM country_population p CROSS JOIN years y
 LEFT JOIN residents r ON r.iso3 = p.iso3 AND r.year = y.year
 LEFT JOIN deaths d ON d.country_code = p.iso2 AND d.year = y.year
 LEFT JOIN doses v ON v.iso3 = p.iso3 AND v.year = y.year"""
+
+
+def monthly_deaths_nowcast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Deaths per month as reported at each month end, with the final number
+    estimated at that time."""
+    feed = daily_reports(spark, source_dir)
+    history = versions(with_periods(daily_current_candidates(feed)))
+    return estimate_final(reported_by_month_end(history, feed.select(F.max("ingested_at")).scalar()))
+
+
+# Builds the state of the feed anew for every month end.
+MONTHLY_DEATHS_NOWCAST_SQL = with_ctes(DATED_DAILY_CTE) + """
+, arrived AS (
+  SELECT *, year(report_date) * 12 + month(report_date) - 1 AS m, year(ingested_at) * 12 + month(ingested_at) - 1 AS a
+  FROM dated),
+ends AS (
+  SELECT unnest(generate_series((SELECT min(m) FROM arrived),
+                                (SELECT max(year(ingested_at) * 12 + month(ingested_at) - 1) FROM daily_reports))) AS t),
+state AS (
+  SELECT t, m, New_deaths FROM ends JOIN arrived ON a <= t AND m <= t
+  QUALIFY row_number() OVER (
+    PARTITION BY t, Country, Admin_area, report_date
+    ORDER BY ingested_at DESC, New_cases DESC NULLS LAST, New_deaths DESC NULLS LAST, Cumulative_cases DESC NULLS LAST,
+             Cumulative_deaths DESC NULLS LAST, WHO_region DESC NULLS LAST, Country_code DESC NULLS LAST) = 1),
+r AS (
+  SELECT m, t, t - m AS k, CAST(coalesce(sum(New_deaths), 0) AS BIGINT) AS deaths
+  FROM (SELECT DISTINCT m FROM arrived) JOIN ends ON t >= m LEFT JOIN state USING (m, t) GROUP BY ALL),
+growth AS (
+  SELECT ends.t, x.k AS j, CASE WHEN sum(x.deaths) > 0 THEN sum(y.deaths) / sum(x.deaths) ELSE 1 END AS g
+  FROM ends JOIN r y ON y.t <= ends.t JOIN r x ON x.m = y.m AND x.k = y.k - 1 GROUP BY ends.t, x.k),
+to_come AS (
+  SELECT r.m, r.t, coalesce(product(g), 1) AS times FROM r LEFT JOIN growth ON growth.t = r.t AND j >= k GROUP BY r.m, r.t)
+SELECT CAST(m // 12 AS INTEGER) AS year, CAST(m % 12 + 1 AS INTEGER) AS month, CAST(k AS INTEGER) AS age, deaths AS reported_deaths,
+       deaths * times AS estimated_deaths, last_value(deaths) OVER (
+         PARTITION BY m ORDER BY t ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS final_deaths
+FROM r JOIN to_come USING (m, t)"""

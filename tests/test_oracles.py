@@ -78,6 +78,7 @@ JOBS = {
     "weekly_cases_and_deaths": (deaths.weekly_cases_and_deaths, deaths.WEEKLY_CASES_AND_DEATHS_SQL),
     "daily_reports_history": (upkeep.daily_reports_history, upkeep.DAILY_REPORTS_HISTORY_SQL),
     "comparable_daily_deaths": (trends.comparable_daily_deaths, trends.COMPARABLE_DAILY_DEATHS_SQL),
+    "monthly_deaths_nowcast": (trends.monthly_deaths_nowcast, trends.MONTHLY_DEATHS_NOWCAST_SQL),
     "death_waves": (trends.death_waves, trends.DEATH_WAVES_SQL),
     "mortality_by_vaccination_coverage": (
         trends.mortality_by_vaccination_coverage,

@@ -11,6 +11,7 @@ from epilake.operators import coverage, curves
 from epilake.operators.asof import join_as_of
 from epilake.operators.grouping import group_profiles
 from epilake.operators.history import in_force, merge_history, versions
+from epilake.operators.nowcast import estimate_final, reported_by_month_end
 from epilake.operators.stats import mortality_vs_vaccination_points
 from epilake.operators.upsert import daily_current, daily_current_candidates, vaccination_current, vaccination_current_candidates
 from epilake.plans.upkeep import merge_daily_history
@@ -71,6 +72,19 @@ def test_history_gives_back_every_past_state(spark):
         assert sorted(in_force(history, moment).select(columns).collect(), key=str) == sorted(then.select(columns).collect(), key=str)
 
 
+def test_nowcast_multiplies_the_growth_of_earlier_months(spark):
+    # January grows from 10 to 20 in February; so February's 30 should become 60.
+    feed = arrivals(
+        spark, ("2024-01-05", 10, 9), ("2024-01-06", 10, 40), ("2024-02-05", 30, 45), ("2024-02-05", 50, 70), ("2024-01-06", None, 95),
+    )
+    history = versions(merge_history(None, daily_current_candidates(feed)))
+    found = estimate_final(reported_by_month_end(history, F.lit(DAY + timedelta(days=95)))).collect()
+    assert sorted(tuple(r)[1:] for r in found) == [
+        (1, 0, 10, 10.0, 10), (1, 1, 20, 20.0, 10), (1, 2, 20, 20.0, 10), (1, 3, 10, 10.0, 10),
+        (2, 0, 30, 60.0, 50), (2, 1, 50, 50.0, 50), (2, 2, 50, 25.0, 50),
+    ]
+
+
 def test_as_of_join_takes_the_last_state_of_the_same_key(spark):
     states = spark.createDataFrame([("a", None, 0), ("a", date(2024, 1, 5), 1), ("a", date(2024, 1, 9), 2)], "k string, d date, s int")
     days = [("a", date(2024, 1, n)) for n in (4, 5, 5, 8, 9)] + [("b", date(2024, 1, 9)), ("a", None), (None, date(2024, 1, 9))]

@@ -5,8 +5,14 @@ a line end.  Each byte is predicted bit by bit.  For every context length, and f
 the word so far, a predictor looks up how often the bit was 1 after the same
 bytes, in a table of fixed size that is addressed by a hash.  A mixer adds the
 predictors' log odds with weights that a gate, the place in the current word,
-selects; it learns them online.  Last, the mixed probability is refined by how
-often such predictions came true.
+selects; it learns them online.  The mixed probability is refined by how often
+such predictions came true.
+
+Tables of fixed size can't remember a large corpus.  So texts are also cut into
+phrases of a few words, at places that the words themselves choose.  A distributed
+table, which grows with the training texts, holds the number of texts with each
+phrase.  A phrase is as probable as its spelling, its share in that table and its
+share in the text so far say together, each weighted by how often such phrases come.
 
 Most training texts fill the tables.  On the others each task runs the mixer, and
 the tasks' weights are averaged.  The base score beside it is that of a smoothed
@@ -19,10 +25,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epilake.llm.words import LOWER, MIX, TextBlock, mixed, text_blocks
+from epilake.llm.words import LOWER, MIX, TextBlock, mixed, range_hashes, text_blocks
 
 #: Preceding bytes that the predictors see; one more sees the word so far.
 ORDERS = (1, 2, 3, 4, 5)
@@ -40,11 +46,15 @@ GATES, STEPS = 6, 33
 #: One training text in so many is for the mixer.
 MIXING = 20
 
-#: Words that make up at least one in so many are shared with every task; there
-#: can be no more of them than that.
-FREQUENT = 100_000
+#: Words that make up at least one in so many are shared with every task, and so
+#: are phrases; there can be no more of either than that.
+FREQUENT = 500_000
+
+#: A phrase ends at one pair of words in so many, and after the most words at last.
+PHRASE_ENDS, PHRASE_WORDS = 4, 12
 
 SPACE, END = ord(" "), ord("\n")
+LOG2 = np.log10(2)
 
 
 def stretch(p: np.ndarray) -> np.ndarray:
@@ -55,8 +65,9 @@ def squash(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -12, 12)))
 
 
-def events(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
-    """For every byte of the texts' words and ends an event, and each text's first.
+def events(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every byte of the texts' words and ends an event, each text's first, and
+    the number of events before each byte of the block, ends of texts left out.
 
     An event holds the place in the word, the bytes before and, last, the byte.
     """
@@ -65,7 +76,8 @@ def events(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
     follows[block.word_bounds[:-1][block.n_words > 0]] = False
     keep[block.starts[follows] - 1] = True
     data = np.where(block.inside, LOWER[block.data], SPACE)[keep].astype(np.uint8)
-    ends = np.concatenate([[0], np.cumsum(keep)])[block.bounds]
+    kept = np.concatenate([[0], np.cumsum(keep)])
+    ends = kept[block.bounds]
     data = np.insert(data, ends[1:], END)
     first = ends[:-1] + np.arange(len(block))
     before = np.uint64(sum(END << 8 * i for i in range(ORDERS[-1])) << 8)
@@ -83,7 +95,45 @@ def events(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
         alive[back:] &= letter[:-back]
         alive[:back] = False
         place += alive
-    return found | place.astype(np.uint64) << np.uint64(56), first
+    return found | place.astype(np.uint64) << np.uint64(56), first, kept
+
+
+class Phrases:
+    """The phrases of a block's texts: hashes, the text of each, the words from
+    ``starts`` up to ``ends``, how many phrases of the text come before it, and how
+    many of these are the same (``same``) or repeat an earlier one (``repeats``)."""
+
+    def __init__(self, block: TextBlock, hashes: np.ndarray):
+        count = len(hashes)
+        pair = hashes.copy()
+        pair[1:] += hashes[:-1] * MIX[2]
+        begins = np.zeros(count + 1, bool)
+        begins[1:] = mixed(pair) % np.uint64(PHRASE_ENDS) == 0
+        begins[block.word_bounds] = True
+        word = np.arange(count)
+        last = np.maximum.accumulate(np.where(begins[:-1], word, 0))
+        self.starts = np.flatnonzero((word - last) % PHRASE_WORDS == 0)
+        self.ends = np.append(self.starts[1:], count)[: len(self.starts)]
+        self.hashes = range_hashes(hashes, self.starts, self.ends)
+        bounds = np.searchsorted(self.starts, block.word_bounds)
+        self.text = np.repeat(np.arange(len(block)), np.diff(bounds))
+        self.before = np.arange(len(self.starts)) - bounds[self.text]
+        order = np.lexsort((self.hashes, self.text))
+        new = np.ones(len(order), bool)
+        new[1:] = (np.diff(self.hashes[order]) != 0) | (np.diff(self.text[order]) != 0)
+        place = np.arange(len(order))
+        self.same = np.empty(len(order), np.int64)
+        self.same[order] = place - np.maximum.accumulate(np.where(new, place, 0))
+        repeats = np.concatenate([[0], np.cumsum(self.same > 0)])
+        self.repeats = repeats[:-1] - repeats[bounds[self.text]]
+
+
+def look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The values of sorted keys; 0 for others."""
+    if not len(keys):
+        return np.zeros(len(wanted), np.int64)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, values[at], 0)
 
 
 def gate(found: np.ndarray) -> np.ndarray:
@@ -174,16 +224,26 @@ class Mixer:
         return result
 
 
-def count_words(texts: DataFrame) -> DataFrame:
-    """``key``, the hash of a word, and ``n``; tasks count before the shuffle."""
+def count_keys(texts: DataFrame) -> DataFrame:
+    """``key``, the hash of a word or phrase, and ``n``: how often the word occurs,
+    or how many texts hold the phrase.  Tasks count before the shuffle."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hashes = [block.word_hashes() for _, block in text_blocks(batch.column(0))]
-            words, times = np.unique(np.concatenate([*hashes, np.zeros(0, np.uint64)]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(times.astype(np.int64))], ["key", "n"])
+            words, phrases = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
+            for _, block in text_blocks(batch.column(0)):
+                words.append(block.word_hashes())
+                own = Phrases(block, words[-1])
+                phrases.append(own.hashes[own.same == 0])
+            for phrase, hashes in ((False, words), (True, phrases)):
+                keys, times = np.unique(np.concatenate(hashes), return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(keys), phrase)), pa.array(keys.view(np.int64)), pa.array(times.astype(np.int64))],
+                    ["phrase", "key", "n"],
+                )
 
-    return texts.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).checkpoint()
+    counted = texts.select("text").mapInArrow(count, "phrase boolean, key long, n long")
+    return counted.groupBy("phrase", "key").agg(F.sum("n").alias("n")).checkpoint()
 
 
 def predictor_table(texts: DataFrame) -> np.ndarray:
@@ -212,7 +272,7 @@ def predictor_table(texts: DataFrame) -> np.ndarray:
         for batch in batches:
             for _, block in text_blocks(batch.column(0)):
                 parts.append(np.unique(events(block)[0], return_counts=True))
-                if sum(len(x) for x, _ in parts) > 6_000_000:
+                if sum(len(x) for x, _ in parts) > 3_000_000:
                     add(parts)
                     parts = []
         if parts:
@@ -266,14 +326,21 @@ def fit_mixer(texts: DataFrame, table: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return (weights / total if total else Mixer(table).weights), stretch(np.clip(refined, 1e-5, 1 - 1e-5))
 
 
+def gain(odds: Column) -> Column:
+    """log10(1 + 10 ** odds), for odds of any size."""
+    return F.when(odds > 15, odds).otherwise(F.log10(1 + F.pow(F.lit(10.0), odds)))
+
+
 def score_texts(documents: DataFrame, held_out: str = "pmod(crc32(cast(doc_id AS string)), 7) = 2") -> DataFrame:
     """Scores of every row by models that learn from the rows not ``held_out``.
 
     ``score`` and ``base_score`` are log10 probabilities of the text's words and
     its end; ``bits_per_byte`` is ``score`` per byte.  ``n_tokens`` counts words
     and the end, ``n_known`` those seen in training, ``train_tokens`` all tokens of
-    the training texts.  A null text has no words.  Rows with a null ``doc_id``
-    are held out.  Columns other than ``doc_id`` and ``text`` are ignored.
+    the training texts.  A training text's own phrases don't count as known for its
+    ``score``, but those of an equal text do.  A null text has no words.  Rows with
+    a null ``doc_id`` are held out.  Columns other than ``doc_id`` and ``text`` are
+    ignored.
     """
     texts = documents.select(
         F.col("doc_id").cast("long"),
@@ -282,61 +349,99 @@ def score_texts(documents: DataFrame, held_out: str = "pmod(crc32(cast(doc_id AS
         (F.pmod(F.xxhash64("doc_id"), F.lit(MIXING)) == 0).alias("mixing"),
     )
     training = texts.where("NOT held_out")
-    words = count_words(training)
+    counts = count_keys(training)
     table = predictor_table(training.where("NOT mixing"))
     weights, refined = fit_mixer(training.where("mixing"), table)
 
     ends = training.count()
-    total, vocabulary = words.agg(F.coalesce(F.sum("n"), F.lit(0)) + ends, F.count("*") + int(ends > 0)).first()
+    several = F.sum(F.when(F.col("n") > 1, F.col("n")))
+    kinds = counts.groupBy("phrase").agg(F.sum("n").alias("n"), F.count("*").alias("keys"), several.alias("shared"))
+    sums = {row.phrase: row for row in kinds.collect()}
+    total = ends + (sums[False].n if False in sums else 0)
+    vocabulary = int(ends > 0) + (sums[False].keys if False in sums else 0)
     floor = float(np.log10(total + vocabulary + 1))
-    common = words.where(F.col("n") * FREQUENT >= total).toArrow().sort_by("key")
-    shared = documents.sparkSession.sparkContext.broadcast(
-        (table, weights, refined, common.column("key").to_numpy(), common.column("n").to_numpy())
-    )
+    # How often a phrase comes from the table, and the odds of one that a single text holds.
+    phrases, shared_phrases = (sums[True].n, sums[True].shared or 0) if True in sums else (1, 0)
+    known_share = (shared_phrases + 0.5) / (phrases + 1)
+    spelled, table_odds = float(np.log10(1 - known_share)), float(np.log10(known_share / (1 - known_share) / phrases))
+
+    def common(phrase: bool, of: int) -> tuple[np.ndarray, np.ndarray]:
+        found = counts.where((F.col("phrase") == phrase) & (F.col("n") * FREQUENT >= of) & (F.col("n") > 1))
+        found = found.select("key", "n").toArrow().sort_by("key")
+        return found.column("key").to_numpy(), found.column("n").to_numpy()
+
+    shared = documents.sparkSession.sparkContext.broadcast((table, weights, refined, common(False, total), common(True, phrases)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, weights, refined, keys, known = shared.value
+        table, weights, refined, common_words, common_phrases = shared.value
         mixer = Mixer(table, weights, refined)
         for batch in batches:
             for first, block in text_blocks(batch.column(1)):
-                found, begins = events(block)
-                hashes = block.word_hashes().view(np.int64)
-                at = np.minimum(np.searchsorted(keys, hashes), max(len(keys) - 1, 0))
-                hit = keys[at] == hashes if len(keys) else np.zeros(len(hashes), bool)
-                base = np.zeros(len(hashes))
-                base[hit] = np.log10(known[at[hit]] + 1)
-                rare = np.concatenate([[0], np.cumsum(~hit)])[block.word_bounds].astype(np.int32)
-                sums = np.concatenate([[0], np.cumsum(base)])[block.word_bounds]
+                own = batch.slice(first, len(block))
+                found, begins, kept = events(block)
+                hashes = block.word_hashes()
+                times = look_up(*common_words, hashes.view(np.int64))
+                rare = np.concatenate([[0], np.cumsum(times == 0)])[block.word_bounds].astype(np.int32)
+                base = np.where(times > 0, np.log10(times + 1), 0)
+
+                bytewise = np.concatenate([[0], np.cumsum(mixer.score(found))])
+                cut = Phrases(block, hashes)
+                spelling = bytewise[kept[block.ends[cut.ends - 1]] + cut.text] - bytewise[kept[block.starts[cut.starts]] + cut.text]
+                # The text itself: how often its phrases repeat, and how often this one came.
+                again = np.where(cut.before > 0, (cut.repeats + 0.1) / (cut.before + 1), 0)
+                more = np.log10(1 - again) + spelled
+                old = np.flatnonzero(cut.same)
+                recalled = np.log10(again[old] * cut.same[old] / cut.before[old])
+                more[old] = np.logaddexp2((more[old] + spelling[old]) / LOG2, recalled / LOG2) * LOG2 - spelling[old]
+                holders = look_up(*common_phrases, cut.hashes.view(np.int64))
+                others = holders - ~own.column(2).to_numpy(zero_copy_only=False)[cut.text]
+                hit = np.flatnonzero((holders > 0) & (cut.same == 0))
+                more[hit] += np.logaddexp2(0, (np.log10(others[hit]) + table_odds - spelling[hit]) / LOG2) * LOG2
+                ask = (holders == 0) & (cut.same == 0)
+                asked = np.concatenate([[0], np.cumsum(np.bincount(cut.text[ask], minlength=len(block)))]).astype(np.int32)
                 columns = {
                     "n_tokens": block.n_words + 1,
                     "known": block.n_words - np.diff(rare) + int(ends > 0),
-                    "base": np.diff(sums) + np.log10(ends + 1) - (block.n_words + 1) * floor,
-                    "score": np.add.reduceat(mixer.score(found), begins),
+                    "base": block.totals(base) + np.log10(ends + 1) - (block.n_words + 1) * floor,
+                    "score": np.diff(bytewise[np.append(begins, len(found))]) + np.bincount(cut.text, more, len(block)),
                     "bytes": np.diff(np.append(begins, len(found))),
                 }
-                own = batch.slice(first, len(block))
-                lists = pa.ListArray.from_arrays(pa.array(rare), pa.array(hashes[~hit]))
+                lists = {
+                    "rare": pa.ListArray.from_arrays(pa.array(rare), pa.array(hashes[times == 0].view(np.int64))),
+                    "phrases": pa.ListArray.from_arrays(pa.array(asked), pa.array(cut.hashes[ask].view(np.int64))),
+                    "spellings": pa.ListArray.from_arrays(pa.array(asked), pa.array(spelling[ask].astype(np.float32))),
+                }
                 yield pa.RecordBatch.from_arrays(
-                    [own.column(0), own.column(2), *map(pa.array, columns.values()), lists], ["doc_id", "held_out", *columns, "rare"]
+                    [own.column(0), own.column(2), *map(pa.array, columns.values()), *lists.values()],
+                    ["doc_id", "held_out", *columns, *lists],
                 )
 
-    result = "doc_id long, held_out boolean, n_tokens long, known long, base double, score double, bytes long, rare array<long>"
+    result = (
+        "doc_id long, held_out boolean, n_tokens long, known long, base double, score double, bytes long, "
+        "rare array<long>, phrases array<long>, spellings array<float>"
+    )
     scored = (
         texts.select("doc_id", "text", "held_out")
         .mapInArrow(score, result)
         .withColumn("row", F.monotonically_increasing_id())
         .checkpoint()
     )
-    # Words that are not shared are rare by definition, so no key here is hot.
-    rare = (
-        scored.select("row", F.explode("rare").alias("key"))
-        .join(words, "key")
+    # Keys that are not shared are rare by definition, so none here is hot.
+    words = scored.select("row", F.explode("rare").alias("key")).join(counts.where("NOT phrase"), "key")
+    words = words.groupBy("row").agg(F.count("*").alias("more_known"), F.sum(F.log10(F.col("n") + 1)).alias("more"))
+    asked = scored.select("row", "held_out", F.inline(F.arrays_zip(F.col("phrases").alias("key"), F.col("spellings").alias("spelling"))))
+    others = F.col("n") - F.when(F.col("held_out"), 0).otherwise(1)
+    recalled = (
+        asked.join(counts.where("phrase"), "key")
+        .where(others > 0)
         .groupBy("row")
-        .agg(F.count("*").alias("more_known"), F.sum(F.log10(F.col("n") + 1)).alias("more"))
+        .agg(F.sum(gain(F.log10(others) + table_odds - F.col("spelling"))).alias("recalled"))
     )
+    total_score = F.col("score") + F.coalesce("recalled", F.lit(0.0))
     return (
-        scored.drop("rare")
-        .join(rare, "row", "left")
+        scored.drop("rare", "phrases", "spellings")
+        .join(words, "row", "left")
+        .join(recalled, "row", "left")
         .select(
             "doc_id",
             "held_out",
@@ -344,7 +449,7 @@ def score_texts(documents: DataFrame, held_out: str = "pmod(crc32(cast(doc_id AS
             (F.col("known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
             F.lit(total).cast("long").alias("train_tokens"),
             (F.col("base") + F.coalesce("more", F.lit(0.0))).alias("base_score"),
-            "score",
-            (-F.col("score") * float(np.log2(10)) / F.col("bytes")).alias("bits_per_byte"),
+            total_score.alias("score"),
+            (-total_score * float(np.log2(10)) / F.col("bytes")).alias("bits_per_byte"),
         )
     )

@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epilake.llm.joins import stored
 from epilake.llm.words import LOWER, MIX, TextBlock, mixed, range_hashes, text_blocks
 
 #: Preceding bytes that the predictors see; one more sees the word so far.
@@ -48,7 +49,7 @@ MIXING = 20
 
 #: Words that make up at least one in so many are shared with every task, and so
 #: are phrases; there can be no more of either than that.
-FREQUENT = 500_000
+FREQUENT = 1_000_000
 
 #: A phrase ends at one pair of words in so many, and after the most words at last.
 PHRASE_ENDS, PHRASE_WORDS = 4, 12
@@ -243,7 +244,7 @@ def count_keys(texts: DataFrame) -> DataFrame:
                 )
 
     counted = texts.select("text").mapInArrow(count, "phrase boolean, key long, n long")
-    return counted.groupBy("phrase", "key").agg(F.sum("n").alias("n")).checkpoint()
+    return stored(counted.groupBy("phrase", "key").agg(F.sum("n").alias("n")), "word-counts")
 
 
 def predictor_table(texts: DataFrame) -> np.ndarray:
@@ -292,7 +293,9 @@ def predictor_table(texts: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array(found, pa.binary())], ["chunk", "odds"])
 
     table = np.zeros((PREDICTORS * SLOTS // CHUNK, CHUNK), np.float16)
-    parts = texts.select("text").mapInArrow(count, "chunk int, sums binary").repartition("chunk")
+    # Every task sends sums for all slots, so fewer and longer tasks shuffle less.
+    tasks = max(2 * texts.sparkSession.sparkContext.defaultParallelism, texts.rdd.getNumPartitions() // 16)
+    parts = texts.select("text").coalesce(tasks).mapInArrow(count, "chunk int, sums binary").repartition("chunk")
     for row in parts.mapInArrow(odds, "chunk int, odds binary").collect():
         table[row.chunk] = np.frombuffer(row.odds, np.float16)
     return table.reshape(-1)
@@ -420,12 +423,8 @@ def score_texts(documents: DataFrame, held_out: str = "pmod(crc32(cast(doc_id AS
         "doc_id long, held_out boolean, n_tokens long, known long, base double, score double, bytes long, "
         "rare array<long>, phrases array<long>, spellings array<float>"
     )
-    scored = (
-        texts.select("doc_id", "text", "held_out")
-        .mapInArrow(score, result)
-        .withColumn("row", F.monotonically_increasing_id())
-        .checkpoint()
-    )
+    scored = texts.select("doc_id", "text", "held_out").mapInArrow(score, result)
+    scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "scored-texts")
     # Keys that are not shared are rare by definition, so none here is hot.
     words = scored.select("row", F.explode("rare").alias("key")).join(counts.where("NOT phrase"), "key")
     words = words.groupBy("row").agg(F.count("*").alias("more_known"), F.sum(F.log10(F.col("n") + 1)).alias("more"))

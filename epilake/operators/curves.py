@@ -7,7 +7,7 @@ not the habits of the reporters.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Values that differ by less than this share of their size count as equal.
@@ -109,3 +109,56 @@ def quarterly_profiles(days: DataFrame) -> DataFrame:
     )
     share = F.transform("quarters", lambda q: F.coalesce(F.try_element_at("sums", q), F.lit(0.0)) / F.col("total"))
     return listed.select("country_code", F.when(F.col("total") > 0, share).alias("profile"))
+
+
+def best_delays(deaths: DataFrame, cases: DataFrame, max_delay: int = 42) -> DataFrame:
+    """By how many days each country's deaths follow its cases, from daily curves
+    of both (``comparable_days``).
+
+    Every day with deaths is held against the cases of that day and of each of
+    the ``max_delay`` days before; days without all of these don't count, nor do
+    delays at which either curve is flat.  Of equally good delays the shortest wins.
+    """
+    country = Window.partitionBy("country_code")
+    days_before = country.orderBy("date").rowsBetween(-max_delay, 0)
+    earlier = F.reverse(F.collect_list(F.struct(F.col("average_7d").alias("cases_7d"), "new_cases")).over(days_before))
+    # Calendars have no gaps, so the rows before are the days before.
+    history = cases.select(
+        "country_code", "date", earlier.alias("earlier"), (ROUNDING * F.max(F.abs("new_cases")).over(country)).alias("no_cases")
+    ).where(F.size("earlier") == max_delay + 1)
+    no_deaths = (ROUNDING * F.max(F.abs("new_deaths")).over(country)).alias("no_deaths")
+    pairs = (
+        deaths.select("country_code", "date", "new_deaths", F.col("average_7d").alias("deaths_7d"), no_deaths)
+        .join(history, ["country_code", "date"])
+        .select("*", F.posexplode("earlier").alias("delay", "then"))
+        .select("*", "then.*")
+    )
+
+    def varies(value: str, nothing: str) -> Column:
+        return F.stddev_pop(value) > F.greatest(SAME * F.max(F.abs(value)), F.max(nothing))
+
+    # corr() fails on flat curves.
+    spread = F.stddev_pop("deaths_7d") * F.stddev_pop("cases_7d")
+    correlation = F.try_divide(F.covar_pop("deaths_7d", "cases_7d"), spread)
+    fits = pairs.groupBy("country_code", "delay").agg(
+        F.count("*").alias("days"),
+        F.when(varies("deaths_7d", "no_deaths") & varies("cases_7d", "no_cases"), correlation).alias("fit"),
+        F.when(F.sum("new_cases") > F.max("no_cases"), 100 * F.sum("new_deaths") / F.sum("new_cases")).alias("per_100"),
+    )
+    best = F.max("fit").over(country)
+    chosen = F.when(F.col("fit") >= F.col("best") - 1e-6, F.struct("delay", "per_100"))
+    found = fits.withColumn("best", best).groupBy("country_code").agg(
+        F.max("days").alias("days"), F.max("best").alias("correlation"), F.min(chosen).alias("chosen")
+    )
+    return (
+        deaths.select("country_code")
+        .distinct()
+        .join(found, "country_code", "left")
+        .select(
+            "country_code",
+            F.coalesce("days", F.lit(0)).cast("int").alias("days"),
+            F.col("chosen.delay").alias("delay_days"),
+            "correlation",
+            F.col("chosen.per_100").alias("deaths_per_100_cases"),
+        )
+    )

@@ -82,6 +82,37 @@ SELECT country_code, CAST(row_number() OVER (PARTITION BY country_code ORDER BY
 FROM waves"""
 
 
+def case_death_delay(spark: SparkSession, source_dir: str, max_delay: int = 42) -> DataFrame:
+    """By how many days deaths follow cases in each country, and how many deaths
+    100 cases led to."""
+    current = _current_daily(spark, source_dir)
+    return curves.best_delays(curves.comparable_days(current), curves.comparable_days(current, "new_cases"), max_delay)
+
+
+CASE_DEATH_DELAY_SQL = with_ctes(DATED_DAILY_CTE, DAILY_CURRENT_CTE, COMPARABLE_DAYS_CTE) + f"""
+, cases AS (WITH {COMPARABLE_DAYS_CTE.replace("new_deaths", "new_cases")} SELECT * FROM comparable),
+spans AS (SELECT country_code, min(date) AS first_day FROM cases GROUP BY country_code),
+usable AS (
+  SELECT d.* FROM comparable d JOIN spans s USING (country_code) JOIN cases c USING (country_code, date)
+  WHERE d.date - 42 >= s.first_day),
+delayed AS (
+  SELECT country_code, CAST(unnest(generate_series(date, date + 42, INTERVAL 1 DAY)) AS DATE) AS date, date AS case_date,
+         new_cases, average_7d AS cases_7d FROM cases),
+fits AS (
+  SELECT country_code, CAST(date - case_date AS INTEGER) AS delay, count(*) AS days,
+         CASE WHEN stddev_pop(average_7d) > 1e-9 * max(abs(average_7d))
+               AND stddev_pop(cases_7d) > 1e-9 * max(abs(cases_7d)) THEN corr(average_7d, cases_7d) END AS fit,
+         CASE WHEN sum(new_cases) > 0 THEN 100 * sum(new_deaths) / sum(new_cases) END AS per_100
+  FROM usable JOIN delayed USING (country_code, date) GROUP BY ALL),
+best AS (SELECT country_code, max(days) AS days, max(fit) AS correlation FROM fits GROUP BY country_code),
+chosen AS (
+  SELECT country_code, min(delay) AS delay FROM fits JOIN best USING (country_code) WHERE fit >= correlation - 1e-6 GROUP BY ALL)
+SELECT country_code, CAST(coalesce(b.days, 0) AS INTEGER) AS days, c.delay AS delay_days, correlation,
+       per_100 AS deaths_per_100_cases
+FROM (SELECT DISTINCT country_code FROM comparable) LEFT JOIN best b USING (country_code)
+LEFT JOIN chosen c USING (country_code) LEFT JOIN fits f USING (country_code, delay)"""
+
+
 def country_trajectory_groups(spark: SparkSession, source_dir: str, groups: int = 5) -> DataFrame:
     """Countries in groups whose deaths were spread over the quarters in a similar way."""
     return group_profiles(curves.quarterly_profiles(comparable_daily_deaths(spark, source_dir)), "country_code", groups).select(

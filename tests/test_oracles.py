@@ -80,6 +80,7 @@ JOBS = {
     "comparable_daily_deaths": (trends.comparable_daily_deaths, trends.COMPARABLE_DAILY_DEATHS_SQL),
     "monthly_deaths_nowcast": (trends.monthly_deaths_nowcast, trends.MONTHLY_DEATHS_NOWCAST_SQL),
     "death_waves": (trends.death_waves, trends.DEATH_WAVES_SQL),
+    "case_death_delay": (trends.case_death_delay, trends.CASE_DEATH_DELAY_SQL),
     "mortality_by_vaccination_coverage": (
         trends.mortality_by_vaccination_coverage,
         trends.MORTALITY_BY_VACCINATION_COVERAGE_SQL,

@@ -211,3 +211,28 @@ def test_one_point_for_countries_that_share_a_code(spark):
     deaths = spark.createDataFrame([("A", 7.0)], "country_code string, deaths_per_100k double")
     people = population_feed(spark, [("AAA", "A", "Aland", 10)])
     assert [tuple(r) for r in mortality_vs_vaccination_points(people, status, deaths).collect()] == [("AAA", "A", 50.0, 7.0)]
+
+
+def curve(spark, code, first, values, name):
+    rows = [(code, first + timedelta(days=n), float(v), float(v)) for n, v in enumerate(values)]
+    return spark.createDataFrame(rows, f"country_code string, date date, {name} double, average_7d double")
+
+
+def test_deaths_follow_cases_at_the_delay_that_fits_best(spark):
+    first = date(2021, 1, 1)
+    cases = [100 + 10 * (n * n % 17) for n in range(60)]
+    deaths = [0] * 5 + [c / 50 for c in cases[:-5]]
+    found = curves.best_delays(
+        curve(spark, "AA", first, deaths, "new_deaths")
+        .union(curve(spark, "BB", first, [3] * 60, "new_deaths"))
+        .union(curve(spark, "CC", first, deaths[:9], "new_deaths")),
+        curve(spark, "AA", first, cases, "new_cases").union(curve(spark, "BB", first, cases, "new_cases")),
+        max_delay=8,
+    )
+    rows = {r.country_code: r for r in found.collect()}
+    best = rows["AA"]
+    assert (best.days, best.delay_days) == (52, 5)
+    assert math.isclose(best.correlation, 1) and math.isclose(best.deaths_per_100_cases, 2)
+    # A flat curve fits no delay; a country without cases has no days.
+    assert tuple(rows["BB"])[1:] == (52, None, None, None)
+    assert tuple(rows["CC"])[1:] == (0, None, None, None)

@@ -68,6 +68,24 @@ def mortality_by_coverage(current: DataFrame, reports: DataFrame, population: Da
     )
 
 
+def monthly_panel(current: DataFrame, reports: DataFrame, population: DataFrame, delays: range) -> DataFrame:
+    """Deaths per million residents and day for each country and ``month`` with any
+    count, as ``rate``, and for each delay the coverage in percent so many months
+    before, on the last day of that month, as ``coverage_<delay>``."""
+    countries = population.where("population > 0").select("iso3", "iso2", "population")
+    deaths = current.groupBy("country_code", F.trunc("date_reported", "month").alias("month")).agg(F.sum("new_deaths").alias("deaths"))
+    counted = deaths.where("deaths IS NOT NULL").join(countries, deaths.country_code == countries.iso2)
+    rate = 1_000_000.0 * F.col("deaths") / (F.col("population") * F.dayofmonth(F.last_day("month")))
+    before = counted.select(
+        "iso3", "population", "month", rate.alias("rate"), F.explode(F.array(*map(F.lit, delays))).alias("delay")
+    ).withColumn("date", F.last_day(F.add_months("month", -F.col("delay"))))
+    covered = join_as_of(before, coverage_steps(countries, reports), "iso3", "date", "persons")
+    percent = 100.0 * F.col("persons") / F.col("population")
+    return covered.groupBy("iso3", "month").agg(
+        F.first("rate").alias("rate"), *[F.max(F.when(F.col("delay") == d, percent)).alias(f"coverage_{d}") for d in delays]
+    )
+
+
 def monthly_doses(reports: DataFrame) -> DataFrame:
     """Doses given per country and month, from running totals at irregular dates.
 

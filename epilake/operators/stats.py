@@ -71,18 +71,19 @@ def least_squares(points: DataFrame, x: str, y: str) -> DataFrame:
     )
 
 
+def latest_doses_per_100(latest_status: DataFrame) -> DataFrame:
+    """``doses_per_100`` per ``iso3``.  Several countries may share one: of their
+    finite rates, that with the latest date holds, and of several the greatest."""
+    latest = F.max(F.struct("date_updated", "doses_per_100")).getField("doses_per_100")
+    return latest_status.where(is_finite("doses_per_100")).groupBy("iso3").agg(latest.alias("doses_per_100"))
+
+
 def mortality_vs_vaccination_points(
     population: DataFrame, latest_status: DataFrame, deaths_per_100k: DataFrame
 ) -> DataFrame:
     """One point per population row: x = doses per 100 (by iso3), y = deaths
-    per 100,000 (by iso2).
-
-    Several countries may share an iso3: of their finite rates, the one with the
-    latest date holds, and of several on that date the greatest.
-    """
-    rates = latest_status.where(is_finite("doses_per_100"))
-    latest = F.max(F.struct("date_updated", "doses_per_100")).getField("doses_per_100")
-    xs = rates.groupBy(F.col("iso3").alias("_x_iso3")).agg(latest.alias("x"))
+    per 100,000 (by iso2)."""
+    xs = latest_doses_per_100(latest_status).toDF("_x_iso3", "x")
     ys = deaths_per_100k.select(F.col("country_code").alias("_y_iso2"), F.col("deaths_per_100k").alias("y"))
     pop = population.select("iso3", "iso2")
     return (

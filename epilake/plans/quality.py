@@ -9,16 +9,11 @@ from epilake.operators import quality
 from epilake.operators.cleaning import daily_checks, split_quarantine, vaccination_checks
 from epilake.operators.upsert import daily_current, daily_current_candidates
 from epilake.plans import inputs
-from epilake.plans.sql_fragments import DAILY_CURRENT_CTE, DATED_DAILY_CTE, strict_date_sql, with_ctes
+from epilake.plans.sql_fragments import DAILY_CURRENT_CTE, DATED_DAILY_CTE, WHITE_SPACE_SQL, strict_date_sql, with_ctes
 from epilake.sources.feeds import daily_reports, vaccination_reports
 from epilake.sources.tables import read_table, write_table
 
 
-# White space trimmed from names: space, tab, line feed, carriage return,
-# form feed and vertical tab.
-_WHITE_SPACE_SQL = "' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)"
-
-
 def quarantine_feed(
     feed: DataFrame, checks, root: str, quarantine_name: str, clean_name: str
 ) -> DataFrame:
@@ -42,7 +37,7 @@ DAILY_REPORTS_QUARANTINE_SQL = f"""
 SELECT * FROM (
   SELECT *, list_filter([
       CASE WHEN {strict_date_sql('Date_reported')} IS NULL THEN 'bad_date' END,
-      CASE WHEN trim(coalesce(Country, ''), {_WHITE_SPACE_SQL}) = '' THEN 'blank_country' END,
+      CASE WHEN trim(coalesce(Country, ''), {WHITE_SPACE_SQL}) = '' THEN 'blank_country' END,
       CASE WHEN coalesce(Cumulative_cases < 0, false) OR coalesce(Cumulative_deaths < 0, false)
            THEN 'negative_cumulative' END], lambda x: x IS NOT NULL) AS reasons
   FROM daily_reports)
@@ -107,9 +102,9 @@ def country_name_reconciliation(spark: SparkSession, source_dir: str) -> DataFra
 COUNTRY_NAME_RECONCILIATION_SQL = f"""
 WITH names AS (SELECT Country AS daily_country, count(*) AS rows FROM daily_reports GROUP BY 1),
 vacc AS (SELECT DISTINCT COUNTRY AS v FROM vaccination_reports),
-folded AS (SELECT lower(trim(v, {_WHITE_SPACE_SQL})) AS k, min(v) AS vaccination_country FROM vacc GROUP BY 1)
+folded AS (SELECT lower(trim(v, {WHITE_SPACE_SQL})) AS k, min(v) AS vaccination_country FROM vacc GROUP BY 1)
 SELECT n.daily_country, f.vaccination_country, n.rows
-FROM names n LEFT JOIN folded f ON lower(trim(n.daily_country, {_WHITE_SPACE_SQL})) = f.k
+FROM names n LEFT JOIN folded f ON lower(trim(n.daily_country, {WHITE_SPACE_SQL})) = f.k
 WHERE NOT EXISTS (SELECT 1 FROM vacc WHERE vacc.v = n.daily_country)"""
 
 

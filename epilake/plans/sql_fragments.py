@@ -8,6 +8,10 @@ with the Spark result, as an independent statement of what the job returns.
 
 from __future__ import annotations
 
+# White space trimmed from names: space, tab, line feed, carriage return,
+# form feed and vertical tab.
+WHITE_SPACE_SQL = "' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)"
+
 
 def strict_date_sql(col: str) -> str:
     """Text exactly yyyy-MM-dd naming a real day, as a DATE; else NULL."""

@@ -6,10 +6,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epilake.functions import is_finite, per_population
 from epilake.operators import coverage, curves
 from epilake.operators.grouping import group_profiles
 from epilake.operators.history import versions, with_periods
 from epilake.operators.nowcast import estimate_final, reported_by_month_end
+from epilake.operators.panel import two_way_slopes
+from epilake.operators.peers import compare_with_peers
+from epilake.operators.stats import latest_doses_per_100
 from epilake.operators.upsert import (
     daily_current,
     daily_current_candidates,
@@ -17,6 +21,7 @@ from epilake.operators.upsert import (
     vaccination_current_candidates,
 )
 from epilake.plans.sql_fragments import DAILY_CURRENT_CTE, DATED_DAILY_CTE, VACCINATION_CURRENT_CTE, with_ctes
+from epilake.plans.vaccination import latest_status
 from epilake.sources.feeds import country_population, daily_reports, population_by_year, vaccination_reports
 
 
@@ -240,3 +245,62 @@ SELECT CAST(m // 12 AS INTEGER) AS year, CAST(m % 12 + 1 AS INTEGER) AS month, C
        deaths * times AS estimated_deaths, last_value(deaths) OVER (
          PARTITION BY m ORDER BY t ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS final_deaths
 FROM r JOIN to_come USING (m, t)"""
+
+
+
+def vaccination_effect_by_delay(spark: SparkSession, source_dir: str, delays: range = range(1, 7)) -> DataFrame:
+    """By how much monthly death rates differ per percent of residents with a first
+    dose one to six months before, apart from lasting differences between countries
+    and from waves common to all."""
+    panel = coverage.monthly_panel(
+        _current_daily(spark, source_dir), _current_reports(spark, source_dir), country_population(spark, source_dir), delays
+    )
+    month = (12 * F.year("month") + F.month("month")).alias("month")
+    columns = [f"coverage_{d}" for d in delays]
+    points, slopes = two_way_slopes(panel.select("iso3", month, "rate", *columns), "iso3", "month", "rate", columns)
+    rows = [(d, points, slope) for d, slope in zip(delays, slopes, strict=True)]
+    return spark.createDataFrame(rows, "delay_months int, points long, slope double")
+
+
+def peer_country_comparison(spark: SparkSession, source_dir: str, peers: int = 10) -> DataFrame:
+    """Each country's deaths and doses per resident beside those of the countries
+    most like it in population and density."""
+    population = country_population(spark, source_dir)
+    countries = population.where(is_finite("land_area_km2") & (F.col("land_area_km2") > 0) & (F.col("population") > 0))
+    deaths = _current_daily(spark, source_dir).groupBy(F.col("country_code").alias("iso2")).agg(F.sum("new_deaths").alias("new_deaths"))
+    doses = latest_doses_per_100(latest_status(vaccination_reports(spark, source_dir), population))
+    measured = (
+        countries.join(deaths, "iso2", "left")
+        .join(doses, "iso3", "left")
+        .select(
+            "iso3", "population", (F.col("population") / F.col("land_area_km2")).alias("density"),
+            per_population("new_deaths", "population", 100_000).alias("deaths_per_100k"), "doses_per_100",
+        )
+    )
+    return compare_with_peers(measured, ["deaths_per_100k", "doses_per_100"], peers)
+
+
+# Compares every country with every other.
+PEER_COUNTRY_COMPARISON_SQL = with_ctes(DATED_DAILY_CTE, DAILY_CURRENT_CTE, VACCINATION_CURRENT_CTE) + """
+, deaths AS (SELECT country_code, sum(new_deaths) AS new_deaths FROM daily_current GROUP BY 1),
+latest AS (SELECT * FROM vacc_current QUALIFY row_number() OVER (PARTITION BY country ORDER BY date_updated DESC) = 1),
+doses AS (
+  SELECT iso3, 100.0 * total_vaccinations / population AS doses_per_100
+  FROM latest JOIN country_population USING (iso3) WHERE population > 0 AND isfinite(total_vaccinations)
+  QUALIFY row_number() OVER (PARTITION BY iso3 ORDER BY date_updated DESC, total_vaccinations DESC) = 1),
+measured AS (
+  SELECT iso3, population / land_area_km2 AS density, log10(population) AS x, log10(population / land_area_km2) AS y,
+         100000.0 * new_deaths / population AS deaths_per_100k, doses_per_100
+  FROM country_population LEFT JOIN deaths ON iso2 = country_code LEFT JOIN doses USING (iso3)
+  WHERE population > 0 AND land_area_km2 > 0 AND isfinite(land_area_km2)),
+pairs AS (
+  SELECT a.iso3, b.iso3 AS peer, b.deaths_per_100k, b.doses_per_100, sqrt((a.x - b.x) ** 2 + (a.y - b.y) ** 2) AS distance
+  FROM measured a JOIN measured b ON a.iso3 <> b.iso3),
+nearest AS (
+  SELECT *, row_number() OVER (PARTITION BY iso3 ORDER BY round(distance, 9), peer) AS rank FROM pairs QUALIFY rank <= 10),
+peers AS (
+  SELECT iso3, list(peer ORDER BY rank) AS peers, median(deaths_per_100k) AS peer_deaths_per_100k,
+         median(doses_per_100) AS peer_doses_per_100
+  FROM nearest GROUP BY iso3)
+SELECT iso3, density, deaths_per_100k, doses_per_100, coalesce(peers, []) AS peers, peer_deaths_per_100k, peer_doses_per_100
+FROM measured LEFT JOIN peers USING (iso3)"""

@@ -3,7 +3,7 @@ on the smallest tables and on the odd tables (NULLs, repeats, repeated keys)."""
 
 import pytest
 
-from epilake.plans import deaths, lakehouse, quality, series, trends, upkeep, vaccination
+from epilake.plans import deaths, lakehouse, quality, series, shared_star, trends, upkeep, vaccination
 from epilake.streaming import backfill
 from tests.oracle import data_dir, diff, duck
 
@@ -86,6 +86,8 @@ JOBS = {
         trends.MORTALITY_BY_VACCINATION_COVERAGE_SQL,
     ),
     "monthly_doses_given": (trends.monthly_doses_given, trends.MONTHLY_DOSES_GIVEN_SQL),
+    "peer_country_comparison": (trends.peer_country_comparison, trends.PEER_COUNTRY_COMPARISON_SQL),
+    "shared_star_build": (shared_star.shared_star_build, shared_star.SHARED_STAR_BUILD_SQL),
     "yearly_population_rates": (trends.yearly_population_rates, trends.YEARLY_POPULATION_RATES_SQL),
     "vaccination_coverage_gap": (vaccination.vaccination_coverage_gap, vaccination.VACCINATION_COVERAGE_GAP_SQL),
 }

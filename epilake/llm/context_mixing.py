@@ -49,7 +49,7 @@ MIXING = 20
 
 #: Words that make up at least one in so many are shared with every task, and so
 #: are phrases; there can be no more of either than that.
-FREQUENT = 1_000_000
+FREQUENT = 4_000_000
 
 #: A phrase ends at one pair of words in so many, and after the most words at last.
 PHRASE_ENDS, PHRASE_WORDS = 4, 12
@@ -294,7 +294,7 @@ def predictor_table(texts: DataFrame) -> np.ndarray:
 
     table = np.zeros((PREDICTORS * SLOTS // CHUNK, CHUNK), np.float16)
     # Every task sends sums for all slots, so fewer and longer tasks shuffle less.
-    tasks = max(2 * texts.sparkSession.sparkContext.defaultParallelism, texts.rdd.getNumPartitions() // 16)
+    tasks = max(texts.sparkSession.sparkContext.defaultParallelism, texts.rdd.getNumPartitions() // 16)
     parts = texts.select("text").coalesce(tasks).mapInArrow(count, "chunk int, sums binary").repartition("chunk")
     for row in parts.mapInArrow(odds, "chunk int, odds binary").collect():
         table[row.chunk] = np.frombuffer(row.odds, np.float16)
@@ -412,7 +412,7 @@ def score_texts(documents: DataFrame, held_out: str = "pmod(crc32(cast(doc_id AS
                 lists = {
                     "rare": pa.ListArray.from_arrays(pa.array(rare), pa.array(hashes[times == 0].view(np.int64))),
                     "phrases": pa.ListArray.from_arrays(pa.array(asked), pa.array(cut.hashes[ask].view(np.int64))),
-                    "spellings": pa.ListArray.from_arrays(pa.array(asked), pa.array(spelling[ask].astype(np.float32))),
+                    "spellings": pa.ListArray.from_arrays(pa.array(asked), pa.array(spelling[ask].astype(np.float16).astype(np.float32))),
                 }
                 yield pa.RecordBatch.from_arrays(
                     [own.column(0), own.column(2), *map(pa.array, columns.values()), *lists.values()],
@@ -424,31 +424,43 @@ def score_texts(documents: DataFrame, held_out: str = "pmod(crc32(cast(doc_id AS
         "rare array<long>, phrases array<long>, spellings array<float>"
     )
     scored = texts.select("doc_id", "text", "held_out").mapInArrow(score, result)
-    scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "scored-texts")
+    scored = scored.withColumn("row", F.monotonically_increasing_id())
+
+    # A text's totals and all it asks for travel together, so texts are scored once
+    # and nothing between is stored.  Totals have no phrase and find no count.
+    totals = F.struct("doc_id", "n_tokens", "known", "base", "score", "bytes")
+    no_totals, no_spelling = F.lit(None).cast(scored.select(totals.alias("t")).schema["t"].dataType), F.lit(None).cast("float")
+
+    def item(phrase: Column, key: Column, spelling: Column, totals: Column) -> Column:
+        return F.struct(phrase.alias("phrase"), key.alias("key"), spelling.alias("spelling"), totals.alias("totals"))
+
+    items = F.concat(
+        F.array(item(F.lit(None).cast("boolean"), F.col("row"), no_spelling, totals)),
+        F.transform("rare", lambda key: item(F.lit(False), key, no_spelling, no_totals)),
+        F.zip_with("phrases", "spellings", lambda key, spelling: item(F.lit(True), key, spelling, no_totals)),
+    )
     # Keys that are not shared are rare by definition, so none here is hot.
-    words = scored.select("row", F.explode("rare").alias("key")).join(counts.where("NOT phrase"), "key")
-    words = words.groupBy("row").agg(F.count("*").alias("more_known"), F.sum(F.log10(F.col("n") + 1)).alias("more"))
-    asked = scored.select("row", "held_out", F.inline(F.arrays_zip(F.col("phrases").alias("key"), F.col("spellings").alias("spelling"))))
+    found = scored.select("row", "held_out", F.inline(items)).join(counts, ["key", "phrase"], "left")
     others = F.col("n") - F.when(F.col("held_out"), 0).otherwise(1)
-    recalled = (
-        asked.join(counts.where("phrase"), "key")
-        .where(others > 0)
-        .groupBy("row")
-        .agg(F.sum(gain(F.log10(others) + table_odds - F.col("spelling"))).alias("recalled"))
-    )
-    total_score = F.col("score") + F.coalesce("recalled", F.lit(0.0))
-    return (
-        scored.drop("rare", "phrases", "spellings")
-        .join(words, "row", "left")
-        .join(recalled, "row", "left")
-        .select(
-            "doc_id",
-            "held_out",
-            "n_tokens",
-            (F.col("known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
-            F.lit(total).cast("long").alias("train_tokens"),
-            (F.col("base") + F.coalesce("more", F.lit(0.0))).alias("base_score"),
-            total_score.alias("score"),
-            (-total_score * float(np.log2(10)) / F.col("bytes")).alias("bits_per_byte"),
+    recalled = F.when(F.col("phrase") & (others > 0), gain(F.log10(others) + table_odds - F.col("spelling")))
+    texts_found = (
+        found.where("n IS NOT NULL OR totals IS NOT NULL")
+        .groupBy("row", "held_out")
+        .agg(
+            F.first("totals", ignorenulls=True).alias("totals"),
+            F.count_if(~F.col("phrase") & F.col("n").isNotNull()).alias("more_known"),
+            F.coalesce(F.sum(F.when(~F.col("phrase"), F.log10(F.col("n") + 1))), F.lit(0.0)).alias("more"),
+            F.coalesce(F.sum(recalled), F.lit(0.0)).alias("recalled"),
         )
     )
+    total_score = F.col("totals.score") + F.col("recalled")
+    return texts_found.select(
+        "totals.doc_id",
+        "held_out",
+        "totals.n_tokens",
+        (F.col("totals.known") + F.col("more_known")).alias("n_known"),
+        F.lit(total).cast("long").alias("train_tokens"),
+        (F.col("totals.base") + F.col("more")).alias("base_score"),
+        total_score.alias("score"),
+        (-total_score * float(np.log2(10)) / F.col("totals.bytes")).alias("bits_per_byte"),
+    )

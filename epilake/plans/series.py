@@ -7,9 +7,10 @@ to the latest observation over all countries.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epilake.functions import parse_year_month
 from epilake.operators import timeseries as ts
 from epilake.plans import inputs
 from epilake.plans.sql_fragments import FACT_CTE, OBSERVATIONS_CTE, SILVER_VACCINATIONS_CTE, with_ctes
@@ -106,6 +107,35 @@ COUNTRY_PROGRESS_ALL_SQL = _OBS + _GRID_SQL.format(
 )
 
 
+def month_start(month: str) -> Column:
+    """First day of a month given as text such as ``2022-07``."""
+    parts = parse_year_month(F.lit(month))
+    return F.make_date(parts["year"], parts["month"], F.lit(1))
+
+
+def single_country_progress(
+    spark: SparkSession, source_dir: str, country: str | None = None, first_month: str = "2022-01", last_month: str = "2022-12"
+) -> DataFrame:
+    """One country's gap-filled totals and running sums from the first to the last
+    of the months, on the calendar of all countries.
+
+    Without a name it is the country with the greatest total; of several, the last
+    by name.  The running sum starts with the calendar and not with the first month.
+    """
+    obs = inputs.observation_rows(spark, source_dir)
+    greatest = F.max(F.struct("total_vaccinations_sum", "country")).getField("country")
+    chosen = F.lit(country) if country is not None else obs.select(greatest).scalar()
+    filled = ts.interpolate_linear(obs.filter(F.col("country") == chosen), calendar_source=obs)
+    course = ts.running_total(filled, "country", "date_updated", "total_vaccinations_sum", "cumulative_vaccinations")
+    day = F.col("date_updated")
+    return course.filter((day >= month_start(first_month)) & (day <= F.last_day(month_start(last_month))))
+
+
+SINGLE_COUNTRY_PROGRESS_SQL = "SELECT * FROM (" + _OBS + _GRID_SQL.format(
+    entities="entities AS (SELECT country FROM obs ORDER BY total_vaccinations_sum DESC, country DESC LIMIT 1)"
+) + ") WHERE year(date_updated) = 2022"
+
+
 def dense_country_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per observed country and calendar day, NULL where unobserved."""
     return ts.densify(inputs.observation_rows(spark, source_dir))

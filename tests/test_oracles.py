@@ -41,6 +41,7 @@ JOBS = {
     "latest_vaccination_status": (vaccination.latest_vaccination_status, vaccination.LATEST_VACCINATION_STATUS_SQL),
     "incremental_monthly_deaths": (upkeep.incremental_monthly_deaths, upkeep.INCREMENTAL_MONTHLY_DEATHS_SQL),
     "country_progress_all": (series.country_progress_all, series.COUNTRY_PROGRESS_ALL_SQL),
+    "single_country_progress": (series.single_country_progress, series.SINGLE_COUNTRY_PROGRESS_SQL),
     "country_date_totals": (vaccination.country_date_totals, vaccination.COUNTRY_DATE_TOTALS_SQL),
     "yearly_totals": (vaccination.yearly_totals, vaccination.YEARLY_TOTALS_SQL),
     "deaths_by_month": (deaths.deaths_by_month, deaths.DEATHS_BY_MONTH_SQL),

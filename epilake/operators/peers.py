@@ -11,6 +11,12 @@ WIDTH, LEVELS = 16.0, 12
 #: Distances that differ by less are equal.
 SAME = 1e-9
 
+#: Equal distances may follow each other; so far beyond the last one they are looked for.
+TIES = 1e-6
+
+#: Points whose pairs one task finds.
+POINTS_PER_TASK = 2_000
+
 
 def _square(measure: str) -> Column:
     """Number of the square along one measure; level 0 is a single square for all."""
@@ -22,30 +28,47 @@ def nearest_rows(points: DataFrame, key: str, count: int) -> DataFrame:
     """``key``, ``peer`` and ``rank`` of the ``count`` nearest other points by ``x``
     and ``y``; all, if there are fewer.
 
-    Each point takes the smallest square around it that holds enough others.
-    The nearest lie within that square's diagonal, so in the 25 squares around:
-    points are compared with their surroundings, not all with all.  At equal
-    distances the smaller key comes first.
+    Each point takes the smallest square around it that holds enough others.  The
+    distances within it bound how far the nearest can be; they lie in the 25
+    squares around.  So points are compared with their surroundings, not all with
+    all, and only pairs within that bound are kept.  At equal distances the smaller
+    key comes first, so of many points in one place the first few are enough.
     """
+    points = points.select(key, "x", "y").checkpoint()
+    # Few points make many pairs: their number, not their bytes, says how many tasks share them.
+    tasks = points.count() // POINTS_PER_TASK + 1
     place = ["level", "column", "line"]
-    levels = points.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(LEVELS))))
+    in_place = F.row_number().over(Window.partitionBy("x", "y").orderBy(key))
+    first = points.withColumn("_n", in_place).where(F.col("_n") <= count + 1).drop("_n")
+    levels = first.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(LEVELS))))
     squares = levels.withColumns({"column": _square("x"), "line": _square("y")})
     enough = squares.groupBy(place).agg(F.count("*").alias("points")).where(F.col("points") > count)
-    chosen = squares.join(enough, place).groupBy(key).agg(F.max("level").alias("level"))
+    chosen = squares.join(enough, place).groupBy("x", "y").agg(F.max("level").alias("level"))
+    own = (
+        points.join(chosen, ["x", "y"], "left")
+        .withColumn("level", F.coalesce("level", F.lit(0)))
+        .withColumns({"column": _square("x"), "line": _square("y")})
+    )
+    others = squares.select(*place, F.col(key).alias("peer"), F.col("x").alias("_x"), F.col("y").alias("_y")).repartition(tasks, *place)
+    distance = F.hypot(F.col("x") - F.col("_x"), F.col("y") - F.col("_y"))
+
+    near = own.repartition(tasks, *place).join(others, place).where(F.col(key) != F.col("peer")).select(key, distance.alias("distance"))
+    nth = F.row_number().over(Window.partitionBy(key).orderBy("distance"))
+    bounds = near.repartition(tasks, key).withColumn("nth", nth).where(F.col("nth") == count).select(key, F.col("distance").alias("bound"))
 
     steps = F.when(F.col("level") == 0, F.array(F.lit(0))).otherwise(F.sequence(F.lit(-2), F.lit(2)))
     around = (
-        points.join(chosen, key, "left")
-        .withColumn("level", F.coalesce("level", F.lit(0)))
-        .withColumns({"column": _square("x"), "line": _square("y")})
+        own.join(bounds, key, "left")
+        .withColumn("bound", F.coalesce("bound", F.lit(float("inf"))) + TIES)
         .withColumn("column", F.explode(F.transform(steps, lambda s: F.col("column") + s)))
         .withColumn("line", F.explode(F.transform(steps, lambda s: F.col("line") + s)))
     )
-    others = squares.select(*place, F.col(key).alias("peer"), F.col("x").alias("_x"), F.col("y").alias("_y"))
     found = (
-        around.join(others, place)
-        .where(F.col(key) != F.col("peer"))
-        .select(key, "peer", F.hypot(F.col("x") - F.col("_x"), F.col("y") - F.col("_y")).alias("distance"))
+        around.repartition(tasks, *place)
+        .join(others, place)
+        .where((F.col(key) != F.col("peer")) & (distance <= F.col("bound")))
+        .select(key, "peer", distance.alias("distance"))
+        .repartition(tasks, key)
     )
     by_distance = Window.partitionBy(key).orderBy("distance", "peer")
     further = F.coalesce(F.col("distance") - F.lag("distance").over(by_distance) >= SAME, F.lit(False)).cast("int")
@@ -60,6 +83,7 @@ def compare_with_peers(countries: DataFrame, measures: list[str], count: int = 1
 
     ``countries`` has ``iso3``, ``population`` and ``density``, both above 0.
     """
+    countries = countries.checkpoint()  # used three times
     points = countries.select("iso3", F.log10("population").alias("x"), F.log10("density").alias("y"))
     values = countries.select(F.col("iso3").alias("peer"), *measures)
     ranked = F.array_sort(F.collect_list(F.struct("rank", "peer")))

@@ -7,6 +7,7 @@ from datetime import date
 import numpy as np
 import pytest
 
+from epilake.operators import peers
 from epilake.operators.coverage import monthly_panel
 from epilake.operators.panel import two_way_slopes
 from epilake.operators.peers import compare_with_peers, nearest_rows
@@ -78,3 +79,15 @@ def test_monthly_panel_takes_the_coverage_of_earlier_month_ends(spark):
     (row,) = monthly_panel(current, reports, population_feed(spark, [("AAA", "AA", "Aland", 200)]), range(1, 4)).collect()
     assert (row.iso3, row.month, row.rate) == ("AAA", date(2023, 4, 1), 1_000_000 * 3 / (200 * 30))
     assert (row.coverage_1, row.coverage_2, row.coverage_3) == (15.0, 5.0, 0.0)
+
+
+def test_more_tasks_share_more_points_and_copies_in_one_place(spark, monkeypatch):
+    monkeypatch.setattr(peers, "POINTS_PER_TASK", 20)
+    rows = [(f"C{i:03}", 6.0, 1.0) for i in range(50)] + [("D", 6.5, 1.0), ("E", 9.0, 1.0)]
+    found = nearest_rows(spark.createDataFrame(rows, "iso3 string, x double, y double"), "iso3", 3)
+    assert found.rdd.getNumPartitions() == 3
+    nearest = {}
+    for r in sorted(found.collect()):
+        nearest.setdefault(r.iso3, {})[r.rank] = r.peer
+    assert nearest["C000"] == {1: "C001", 2: "C002", 3: "C003"} and nearest["C049"] == nearest["D"] == {1: "C000", 2: "C001", 3: "C002"}
+    assert nearest["E"] == {1: "D", 2: "C000", 3: "C001"}

@@ -17,7 +17,12 @@ SAME = 1e-9
 ROUNDING = 1e-12
 
 
-def spread_reports(current: DataFrame, value: str = "new_deaths") -> DataFrame:
+def _by(rows: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
+    """``rows`` by ``keys`` in ``tasks`` parts; Spark chooses their number if None."""
+    return rows.repartition(tasks, *keys) if tasks else rows
+
+
+def spread_reports(current: DataFrame, value: str = "new_deaths", tasks: int | None = None) -> DataFrame:
     """``country_code``, ``date`` and the day's share of ``value``, one row per
     reporting unit and day, from current daily rows.
 
@@ -26,7 +31,7 @@ def spread_reports(current: DataFrame, value: str = "new_deaths") -> DataFrame:
     """
     unit = ["country_code", "admin_area"]
     reports = (
-        current.where(F.col(value).isNotNull())
+        _by(current.where(F.col(value).isNotNull()).select(*unit, "date_reported", value), tasks, *unit)
         .groupBy(*unit, "date_reported")
         .agg(F.sum(value).cast("double").alias(value))
     )
@@ -40,10 +45,15 @@ def spread_reports(current: DataFrame, value: str = "new_deaths") -> DataFrame:
     )
 
 
-def comparable_days(current: DataFrame, value: str = "new_deaths") -> DataFrame:
+def comparable_days(current: DataFrame, value: str = "new_deaths", tasks: int | None = None) -> DataFrame:
     """One row per country code and calendar day, from its first to its last
-    report, with the day's ``value`` and its mean over up to seven days."""
-    days = spread_reports(current, value).groupBy("country_code", "date").agg(F.sum(value).alias(value))
+    report, with the day's ``value`` and its mean over up to seven days.
+
+    Days compress so well that Spark, which goes by bytes, would put too many into
+    one task to sort them in memory.  For large feeds, ``tasks`` sets the number.
+    """
+    shares = _by(spread_reports(current, value, tasks), tasks, "country_code", "date")
+    days = _by(shares.groupBy("country_code", "date").agg(F.sum(value).alias(value)), tasks, "country_code")
     by_day = Window.partitionBy("country_code").orderBy("date")
     # Areas of a country may leave days between them that nobody covers.
     until = F.coalesce(F.date_sub(F.lead("date").over(by_day), 1), F.col("date"))

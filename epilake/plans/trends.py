@@ -24,11 +24,19 @@ from epilake.plans.sql_fragments import DAILY_CURRENT_CTE, DATED_DAILY_CTE, VACC
 from epilake.plans.vaccination import latest_status
 from epilake.sources.feeds import country_population, daily_reports, population_by_year, vaccination_reports
 
+#: Rows of the daily feed for each task that sorts days by country.
+ROWS_PER_TASK = 250_000
+
 
 def _current_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     return daily_current(daily_current_candidates(daily_reports(spark, source_dir)))
 
 
+def _tasks(feed: DataFrame) -> int:
+    """How many tasks share the days of a feed's countries."""
+    return max(feed.sparkSession.sparkContext.defaultParallelism, feed.count() // ROWS_PER_TASK)
+
+
 def _current_reports(spark: SparkSession, source_dir: str) -> DataFrame:
     return vaccination_current(vaccination_current_candidates(vaccination_reports(spark, source_dir)))
 
@@ -36,7 +44,7 @@ def _current_reports(spark: SparkSession, source_dir: str) -> DataFrame:
 def comparable_daily_deaths(spark: SparkSession, source_dir: str) -> DataFrame:
     """Deaths per country code and day, whatever the rhythm of its reports, with
     a seven-day average."""
-    return curves.comparable_days(_current_daily(spark, source_dir))
+    return curves.comparable_days(_current_daily(spark, source_dir), tasks=_tasks(daily_reports(spark, source_dir)))
 
 
 # Every report spread over its days, then every country over its own calendar.

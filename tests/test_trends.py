@@ -213,7 +213,7 @@ def test_one_point_for_countries_that_share_a_code(spark):
     assert [tuple(r) for r in mortality_vs_vaccination_points(people, status, deaths).collect()] == [("AAA", "A", 50.0, 7.0)]
 
 
-def curve(spark, code, first, values, name):
+def named_curve(spark, code, first, values, name):
     rows = [(code, first + timedelta(days=n), float(v), float(v)) for n, v in enumerate(values)]
     return spark.createDataFrame(rows, f"country_code string, date date, {name} double, average_7d double")
 
@@ -223,10 +223,10 @@ def test_deaths_follow_cases_at_the_delay_that_fits_best(spark):
     cases = [100 + 10 * (n * n % 17) for n in range(60)]
     deaths = [0] * 5 + [c / 50 for c in cases[:-5]]
     found = curves.best_delays(
-        curve(spark, "AA", first, deaths, "new_deaths")
-        .union(curve(spark, "BB", first, [3] * 60, "new_deaths"))
-        .union(curve(spark, "CC", first, deaths[:9], "new_deaths")),
-        curve(spark, "AA", first, cases, "new_cases").union(curve(spark, "BB", first, cases, "new_cases")),
+        named_curve(spark, "AA", first, deaths, "new_deaths")
+        .union(named_curve(spark, "BB", first, [3] * 60, "new_deaths"))
+        .union(named_curve(spark, "CC", first, deaths[:9], "new_deaths")),
+        named_curve(spark, "AA", first, cases, "new_cases").union(named_curve(spark, "BB", first, cases, "new_cases")),
         max_delay=8,
     )
     rows = {r.country_code: r for r in found.collect()}
@@ -236,3 +236,10 @@ def test_deaths_follow_cases_at_the_delay_that_fits_best(spark):
     # A flat curve fits no delay; a country without cases has no days.
     assert tuple(rows["BB"])[1:] == (52, None, None, None)
     assert tuple(rows["CC"])[1:] == (0, None, None, None)
+
+
+def test_days_are_sorted_in_as_many_tasks_as_asked_for(spark):
+    current = daily_current(daily_current_candidates(arrivals(spark, ("2024-01-01", 7, 0), ("2024-01-05", 8, 0))))
+    days = curves.comparable_days(current, tasks=5)
+    assert days.rdd.getNumPartitions() == 5
+    assert sorted(days.collect()) == sorted(curves.comparable_days(current).collect())

@@ -110,7 +110,8 @@ def quarterly_profiles(days: DataFrame) -> DataFrame:
     quarter = F.year("date") * 4 + F.quarter("date")
     sums = days.groupBy("country_code", quarter.alias("quarter")).agg(F.sum("new_deaths").alias("deaths"))
     sums = sums.withColumn("deaths", F.when(F.col("deaths") >= 0.001, F.col("deaths")).otherwise(0.0))
-    span = days.select(F.struct(F.min(quarter).alias("first"), F.max(quarter).alias("last"))).scalar()
+    sums = sums.checkpoint()  # used twice, and far fewer rows than days
+    span = sums.select(F.struct(F.min("quarter").alias("first"), F.max("quarter").alias("last"))).scalar()
     by_quarter = F.map_from_entries(F.collect_list(F.struct("quarter", "deaths")))
     listed = (
         sums.groupBy("country_code")

@@ -243,3 +243,16 @@ def test_days_are_sorted_in_as_many_tasks_as_asked_for(spark):
     days = curves.comparable_days(current, tasks=5)
     assert days.rdd.getNumPartitions() == 5
     assert sorted(days.collect()) == sorted(curves.comparable_days(current).collect())
+
+
+def test_profiles_go_through_the_days_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    days = curve(spark, (91, 1), (91, 2))
+    assert curves.quarterly_profiles(days.mapInArrow(seen, days.schema)).count() == 1
+    assert read.value == 182

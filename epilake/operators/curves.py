@@ -7,7 +7,9 @@ not the habits of the reporters.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Values that differ by less than this share of their size count as equal.
@@ -16,6 +18,9 @@ SAME = 1e-9
 #: Sums of shares that cancel out leave less than this share of a country's largest day.
 ROUNDING = 1e-12
 
+#: Types of days, delay, correlation and deaths per 100 cases.
+KINDS = (pa.int32(), pa.int32(), pa.float64(), pa.float64())
+
 
 def _by(rows: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
     """``rows`` by ``keys`` in ``tasks`` parts; Spark chooses their number if None."""
@@ -130,46 +135,58 @@ def best_delays(deaths: DataFrame, cases: DataFrame, max_delay: int = 42) -> Dat
     the ``max_delay`` days before; days without all of these don't count, nor do
     delays at which either curve is flat.  Of equally good delays the shortest wins.
     """
-    country = Window.partitionBy("country_code")
-    days_before = country.orderBy("date").rowsBetween(-max_delay, 0)
-    earlier = F.reverse(F.collect_list(F.struct(F.col("average_7d").alias("cases_7d"), "new_cases")).over(days_before))
-    # Calendars have no gaps, so the rows before are the days before.
-    history = cases.select(
-        "country_code", "date", earlier.alias("earlier"), (ROUNDING * F.max(F.abs("new_cases")).over(country)).alias("no_cases")
-    ).where(F.size("earlier") == max_delay + 1)
-    no_deaths = (ROUNDING * F.max(F.abs("new_deaths")).over(country)).alias("no_deaths")
-    pairs = (
-        deaths.select("country_code", "date", "new_deaths", F.col("average_7d").alias("deaths_7d"), no_deaths)
-        .join(history, ["country_code", "date"])
-        .select("*", F.posexplode("earlier").alias("delay", "then"))
-        .select("*", "then.*")
-    )
 
-    def varies(value: str, nothing: str) -> Column:
-        return F.stddev_pop(value) > F.greatest(SAME * F.max(F.abs(value)), F.max(nothing))
+    def compare(deaths: pa.Table, cases: pa.Table) -> pa.Table:
+        code = deaths.column("country_code")[:1]
+        days, best, delay, per_100 = 0, None, None, None
+        if len(deaths) and len(cases):
+            days, best, delay, per_100 = _best_delay(*map(_columns, (deaths, cases)), max_delay)
+        found = [pa.array([x] * len(code), kind) for x, kind in zip((days, delay, best, per_100), KINDS, strict=True)]
+        return pa.table([code, *found], ["country_code", "days", "delay_days", "correlation", "deaths_per_100_cases"])
 
-    # corr() fails on flat curves.
-    spread = F.stddev_pop("deaths_7d") * F.stddev_pop("cases_7d")
-    correlation = F.try_divide(F.covar_pop("deaths_7d", "cases_7d"), spread)
-    fits = pairs.groupBy("country_code", "delay").agg(
-        F.count("*").alias("days"),
-        F.when(varies("deaths_7d", "no_deaths") & varies("cases_7d", "no_cases"), correlation).alias("fit"),
-        F.when(F.sum("new_cases") > F.max("no_cases"), 100 * F.sum("new_deaths") / F.sum("new_cases")).alias("per_100"),
-    )
-    best = F.max("fit").over(country)
-    chosen = F.when(F.col("fit") >= F.col("best") - 1e-6, F.struct("delay", "per_100"))
-    found = fits.withColumn("best", best).groupBy("country_code").agg(
-        F.max("days").alias("days"), F.max("best").alias("correlation"), F.min(chosen).alias("chosen")
-    )
+    known = cases.where("country_code IS NOT NULL").select("country_code", "date", "new_cases", "average_7d")
     return (
-        deaths.select("country_code")
-        .distinct()
-        .join(found, "country_code", "left")
-        .select(
-            "country_code",
-            F.coalesce("days", F.lit(0)).cast("int").alias("days"),
-            F.col("chosen.delay").alias("delay_days"),
-            "correlation",
-            F.col("chosen.per_100").alias("deaths_per_100_cases"),
+        deaths.select("country_code", "date", "new_deaths", "average_7d")
+        .groupBy("country_code")
+        .cogroup(known.groupBy("country_code"))
+        .applyInArrow(
+            compare, "country_code string, days int, delay_days int, correlation double, deaths_per_100_cases double"
         )
     )
+
+
+def _columns(days: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Number of the day, value and average."""
+    date, value, average = days.columns[1:]
+    return date.cast(pa.int32()).to_numpy(), value.to_numpy(), average.to_numpy()
+
+
+def _best_delay(
+    deaths: tuple[np.ndarray, ...], cases: tuple[np.ndarray, ...], max_delay: int
+) -> tuple[int, float | None, int | None, float | None]:
+    """Days, correlation, delay and deaths per 100 cases of one country."""
+    order = np.argsort(cases[0])
+    first, new_cases, cases_7d = cases[0][order[0]], cases[1][order], cases[2][order]
+    # Calendars have no gaps, so places in the row of cases are days.
+    at = deaths[0] - first
+    use = (at >= max_delay) & (at < len(order))
+    at, new_deaths, deaths_7d = at[use], deaths[1][use], deaths[2][use]
+    no_deaths, no_cases = (ROUNDING * np.abs(x[1]).max() for x in (deaths, cases))
+
+    def varies(values: np.ndarray, nothing: float) -> bool:
+        return values.std() > max(SAME * np.abs(values).max(), nothing)
+
+    if not len(at) or not varies(deaths_7d, no_deaths):
+        return len(at), None, None, None
+    apart = deaths_7d - deaths_7d.mean()
+    fits = np.full(max_delay + 1, -np.inf)
+    for delay in range(max_delay + 1):
+        then = cases_7d[at - delay]
+        if varies(then, no_cases):
+            fits[delay] = (apart * (then - then.mean())).mean() / (deaths_7d.std() * then.std())
+    best = fits.max()
+    if best == -np.inf:
+        return len(at), None, None, None
+    delay = int(np.argmax(fits >= best - 1e-6))
+    total = new_cases[at - delay].sum()
+    return len(at), float(best), delay, float(100 * new_deaths.sum() / total) if total > no_cases else None

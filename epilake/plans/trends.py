@@ -99,7 +99,9 @@ def case_death_delay(spark: SparkSession, source_dir: str, max_delay: int = 42)
     """By how many days deaths follow cases in each country, and how many deaths
     100 cases led to."""
     current = _current_daily(spark, source_dir)
-    return curves.best_delays(curves.comparable_days(current), curves.comparable_days(current, "new_cases"), max_delay)
+    tasks = _tasks(daily_reports(spark, source_dir))
+    deaths, cases = (curves.comparable_days(current, value, tasks) for value in ("new_deaths", "new_cases"))
+    return curves.best_delays(deaths, cases, max_delay)
 
 
 CASE_DEATH_DELAY_SQL = with_ctes(DATED_DAILY_CTE, DAILY_CURRENT_CTE, COMPARABLE_DAYS_CTE) + f"""

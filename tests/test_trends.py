@@ -256,3 +256,11 @@ def test_profiles_go_through_the_days_once(spark):
     days = curve(spark, (91, 1), (91, 2))
     assert curves.quarterly_profiles(days.mapInArrow(seen, days.schema)).count() == 1
     assert read.value == 182
+
+
+def test_delays_make_no_row_for_every_day_and_delay(spark, capsys):
+    first = date(2021, 1, 1)
+    deaths, cases = (named_curve(spark, "AA", first, range(60), name) for name in ("new_deaths", "new_cases"))
+    curves.best_delays(deaths, cases).explain()
+    plan = capsys.readouterr().out
+    assert "explode" not in plan and "collect_list" not in plan

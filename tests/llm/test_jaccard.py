@@ -6,7 +6,16 @@ import numpy as np
 import pytest
 
 from epilake.llm.components import connected_components
-from epilake.llm.jaccard import jaccard_groups, linked, maybe_linked, parities, segment_keys
+from epilake.llm.jaccard import (
+    jaccard_groups,
+    linked,
+    maybe_linked,
+    parities,
+    rarest_segments,
+    segment_keys,
+    segment_lists,
+    segments,
+)
 
 
 def shingles(text, size=3):
@@ -60,6 +69,25 @@ def test_linked_sets_share_a_segment():
             assert np.intersect1d(segment_keys(base, 90), segment_keys(other, 90)).size
 
 
+def test_quoted_passages_make_no_candidates(spark):
+    draw = np.random.default_rng(3)
+    passages = draw.integers(0, 1 << 63, (5, 60), dtype=np.uint64) * np.uint64(2)
+    sets = []
+    for n in range(300):
+        own = draw.integers(0, 1 << 63, 300, dtype=np.uint64) * np.uint64(2)
+        sets.append(np.unique(np.concatenate([own, passages[n % 5]])))
+    sets.append(np.unique(np.concatenate([sets[0][8:], passages[1][:8]])))  # a near copy of the first
+    keys, times = np.unique(np.concatenate([segment_keys(x, 80) for x in sets[:300]]), return_counts=True)
+    quoting = [n for n, x in enumerate(sets[:300]) if np.isin(segment_keys(x, 80), keys[times > 1]).any()]
+    assert len(quoting) > 50  # any shared segment would chain them
+    rows = zip(range(len(sets)), segment_lists([segments(x, 80) for x in sets]).to_pylist(), strict=True)
+    table = spark.createDataFrame(list(rows), "doc_id long, segments array<struct<spare:long,keys:array<long>>>")
+    found = {}
+    for row in rarest_segments(table).collect():
+        found.setdefault(row.key, set()).add(row.doc_id)
+    assert {frozenset(x) for x in found.values() if len(x) > 1} == {frozenset([0, 300])}
+
+
 @pytest.mark.parametrize("percent", [80, 90])
 def test_parities_keep_every_link_and_few_others(percent):
     draw = np.random.default_rng(percent)

@@ -1,11 +1,12 @@
 """Jaccard join against all pairs, on texts that the tests make up."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
 
-from epilake.llm.components import connected_components
+from epilake.llm.components import connected_components, forest
 from epilake.llm.jaccard import (
     jaccard_groups,
     linked,
@@ -114,3 +115,15 @@ def test_components_of_paths_and_stars(spark):
     links = [(n, n + 1) for n in range(100, 160)] + [(5, n) for n in range(6, 60)] + [(7, 7), (200, 180), (190, 200)]
     found = dict(connected_components(spark.createDataFrame(links, "a long, b long").repartition(7)).collect())
     assert found == {n: 100 for n in range(101, 161)} | {n: 5 for n in range(6, 60)} | {190: 180, 200: 180}
+
+
+def test_near_copies_of_one_text_take_little_memory():
+    draw = np.random.default_rng(8)
+    base = draw.integers(0, 1 << 63, 150, dtype=np.uint64)
+    sets = [np.unique(np.concatenate([base[n:], draw.integers(0, 1 << 63, n, dtype=np.uint64)])) for n in [*range(8)] * 250]
+    tracemalloc.start()
+    node, root = forest(*linked(sets, 80))
+    _, most = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert node.tolist() == list(range(1, 2000)) and not root.any()
+    assert most < 150_000_000

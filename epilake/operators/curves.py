case_death_delay: make the curves of cases and deaths in one pass

Symptom: The job shuffled several times what it reads: every daily row went through four shuffles, the later three once for deaths and once for cases.
Evidence: Over 3.6 million daily rows it wrote 423 MB of shuffle data and read 551 MB; the largest task used 201 MB, as each task held both curves and joined them.
Fix: comparable_days takes several values and spreads their reports together. Areas are added up per day where they already are, so the shuffle by country and day is gone. Tasks get half as many rows of the feed.
Effect: at 1 GB of input CPU 1509 -> 1193 s, shuffle 5.20 -> 2.75 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 27 -> 23 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 7829 -> 5567 s, shuffle 36.54 -> 17.23 GB, spill 0.00 -> 0.00 GB, read 4.46 -> 4.46 GB, longest task 25 -> 26 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1431 -> 1126 s, shuffle 5.04 -> 2.43 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 537 -> 759 MB.

@@ -7,6 +7,8 @@ not the habits of the reporters.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -18,54 +20,81 @@ SAME = 1e-9
 #: Sums of shares that cancel out leave less than this share of a country's largest day.
 ROUNDING = 1e-12
 
+#: Most groups of areas that share the work on a country with very many of them.
+AREA_GROUPS = 64
+
 #: Types of days, delay, correlation and deaths per 100 cases.
 KINDS = (pa.int32(), pa.int32(), pa.float64(), pa.float64())
 
 
 def _by(rows: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
     """``rows`` by ``keys`` in ``tasks`` parts; Spark chooses their number if None."""
-    return rows.repartition(tasks, *keys) if tasks else rows
+    return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
 
 
-def spread_reports(current: DataFrame, value: str = "new_deaths", tasks: int | None = None) -> DataFrame:
-    """``country_code``, ``date`` and the day's share of ``value``, one row per
-    reporting unit and day, from current daily rows.
+def spread_reports(current: DataFrame, values: Sequence[str] = ("new_deaths",), tasks: int | None = None) -> DataFrame:
+    """``country_code``, ``date`` and the day's share of each of ``values``, from
+    current daily rows.
 
     A report covers the days after the unit's previous one up to its own date,
-    a unit's first report only its own date.  Rows without a value are no report.
+    a unit's first report only its own date.  Rows without a value are no report
+    of it.  A country has a row per day for each of its groups of areas.
     """
-    unit = ["country_code", "admin_area"]
-    reports = (
-        _by(current.where(F.col(value).isNotNull()).select(*unit, "date_reported", value), tasks, *unit)
-        .groupBy(*unit, "date_reported")
-        .agg(F.sum(value).cast("double").alias(value))
-    )
-    previous = F.lag("date_reported").over(Window.partitionBy(*unit).orderBy("date_reported"))
-    first_day = F.coalesce(F.date_add(previous, 1), F.col("date_reported"))
-    covered = reports.withColumn("_from", first_day)
-    return covered.select(
-        "country_code",
-        F.explode(F.sequence("_from", "date_reported")).alias("date"),
-        (F.col(value) / (F.date_diff("date_reported", "_from") + 1)).alias(value),
+    groups = min(tasks or current.sparkSession.sparkContext.defaultParallelism, AREA_GROUPS)
+    rows = current.where(F.coalesce(*values).isNotNull()).select(
+        "country_code", F.pmod(F.xxhash64("admin_area"), F.lit(groups)).alias("_areas"), "admin_area", "date_reported", *values
     )
-
-
-def comparable_days(current: DataFrame, value: str = "new_deaths", tasks: int | None = None) -> DataFrame:
+    # The window and the sums per day need no shuffle of their own.
+    unit = Window.partitionBy("country_code", "_areas", "admin_area").orderBy(F.unix_date("date_reported"))
+    before = unit.rangeBetween(Window.unboundedPreceding, -1)
+    first_days = {}
+    for v in values:
+        reported = F.when(F.col(v).isNotNull(), F.col("date_reported"))
+        first_days[f"_{v}_from"] = F.when(F.col(v).isNotNull(), F.coalesce(F.date_add(F.max(reported).over(before), 1), reported))
+    covered = _by(rows, tasks, "country_code", "_areas").withColumns(first_days)
+    days = covered.withColumn("date", F.explode(F.sequence(F.array_min(F.array(*first_days)), "date_reported")))
+    sums = []
+    for v, first_day in zip(values, first_days, strict=True):
+        share = F.col(v) / (F.date_diff("date_reported", first_day) + 1)
+        sums.append(F.sum(F.when(F.col("date") >= F.col(first_day), share)).alias(v))
+    return days.groupBy("country_code", "_areas", "date").agg(*sums).drop("_areas")
+
+
+def comparable_days(current: DataFrame, value: str | Sequence[str] = "new_deaths", tasks: int | None = None) -> DataFrame:
     """One row per country code and calendar day, from its first to its last
-    report, with the day's ``value`` and its mean over up to seven days.
+    report, with the day's ``value`` and its mean over up to seven days,
+    ``average_7d``.
+
+    Several values share the work.  Their means are named after them, such as
+    ``new_deaths_7d``, and a value is NULL outside its own first and last report.
 
     Days compress so well that Spark, which goes by bytes, would put too many into
     one task to sort them in memory.  For large feeds, ``tasks`` sets the number.
     """
-    shares = _by(spread_reports(current, value, tasks), tasks, "country_code", "date")
-    days = _by(shares.groupBy("country_code", "date").agg(F.sum(value).alias(value)), tasks, "country_code")
+    values = [value] if isinstance(value, str) else [*value]
+    shares = _by(spread_reports(current, values, tasks), tasks, "country_code")
     by_day = Window.partitionBy("country_code").orderBy("date")
+    # The sort that finds the next day also adds up the rows of a day.
+    same_day = by_day.rangeBetween(Window.currentRow, Window.currentRow)
+    all_days = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    found = {"_next": F.lead("date").over(by_day)}
+    for v in values:
+        covered = F.when(F.col(v).isNotNull(), F.col("date"))
+        found |= {v: F.sum(v).over(same_day), f"_{v}_first": F.min(covered).over(all_days), f"_{v}_last": F.max(covered).over(all_days)}
+    days = shares.withColumns(found).where("_next IS NULL OR _next > date")
     # Areas of a country may leave days between them that nobody covers.
-    until = F.coalesce(F.date_sub(F.lead("date").over(by_day), 1), F.col("date"))
-    filled = days.withColumn("_until", until).withColumn("_day", F.explode(F.sequence("date", "_until")))
-    share = F.when(F.col("_day") == F.col("date"), F.col(value)).otherwise(0.0)
-    calendar = filled.select("country_code", F.col("_day").alias("date"), share.alias(value))
-    return calendar.withColumn("average_7d", F.avg(value).over(by_day.rowsBetween(-6, 0)))
+    until = F.coalesce(F.date_sub("_next", 1), F.col("date"))
+    filled = days.withColumn("_day", F.explode(F.sequence("date", until)))
+    on_day = [
+        F.when(
+            F.col("_day").between(F.col(f"_{v}_first"), F.col(f"_{v}_last")),
+            F.coalesce(F.when(F.col("_day") == F.col("date"), F.col(v)), F.lit(0.0)),
+        ).alias(v)
+        for v in values
+    ]
+    calendar = filled.select("country_code", F.col("_day").alias("date"), *on_day)
+    week = by_day.rowsBetween(-6, 0)
+    return calendar.withColumns({"average_7d" if len(values) == 1 else f"{v}_7d": F.avg(v).over(week) for v in values})
 
 
 def waves(days: DataFrame, factor: float = 2.0, min_days: int = 28) -> DataFrame:
@@ -127,9 +156,9 @@ def quarterly_profiles(days: DataFrame) -> DataFrame:
     return listed.select("country_code", F.when(F.col("total") > 0, share).alias("profile"))
 
 
-def best_delays(deaths: DataFrame, cases: DataFrame, max_delay: int = 42) -> DataFrame:
+def best_delays(deaths: DataFrame, cases: DataFrame | None = None, max_delay: int = 42) -> DataFrame:
     """By how many days each country's deaths follow its cases, from daily curves
-    of both (``comparable_days``).
+    of both (``comparable_days``).  Without ``cases``, the first has both curves.
 
     Every day with deaths is held against the cases of that day and of each of
     the ``max_delay`` days before; days without all of these don't count, nor do
@@ -144,14 +173,22 @@ def best_delays(deaths: DataFrame, cases: DataFrame, max_delay: int = 42) -> Dat
         found = [pa.array([x] * len(code), kind) for x, kind in zip((days, delay, best, per_100), KINDS, strict=True)]
         return pa.table([code, *found], ["country_code", "days", "delay_days", "correlation", "deaths_per_100_cases"])
 
+    def compare_both(days: pa.Table) -> pa.Table:
+        deaths, cases = (
+            days.select(["country_code", "date", value, f"{value}_7d"]).filter(days.column(value).is_valid())
+            for value in ("new_deaths", "new_cases")
+        )
+        return compare(deaths, cases.filter(cases.column("country_code").is_valid()))
+
+    result = "country_code string, days int, delay_days int, correlation double, deaths_per_100_cases double"
+    if cases is None:
+        return deaths.groupBy("country_code").applyInArrow(compare_both, result)
     known = cases.where("country_code IS NOT NULL").select("country_code", "date", "new_cases", "average_7d")
     return (
         deaths.select("country_code", "date", "new_deaths", "average_7d")
         .groupBy("country_code")
         .cogroup(known.groupBy("country_code"))
-        .applyInArrow(
-            compare, "country_code string, days int, delay_days int, correlation double, deaths_per_100_cases double"
-        )
+        .applyInArrow(compare, result)
     )
 
 

@@ -25,7 +25,7 @@ from epilake.plans.vaccination import latest_status
 from epilake.sources.feeds import country_population, daily_reports, population_by_year, vaccination_reports
 
 #: Rows of the daily feed for each task that sorts days by country.
-ROWS_PER_TASK = 250_000
+ROWS_PER_TASK = 125_000
 
 
 def _current_daily(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -99,9 +99,8 @@ def case_death_delay(spark: SparkSession, source_dir: str, max_delay: int = 42)
     """By how many days deaths follow cases in each country, and how many deaths
     100 cases led to."""
     current = _current_daily(spark, source_dir)
-    tasks = _tasks(daily_reports(spark, source_dir))
-    deaths, cases = (curves.comparable_days(current, value, tasks) for value in ("new_deaths", "new_cases"))
-    return curves.best_delays(deaths, cases, max_delay)
+    both = curves.comparable_days(current, ["new_deaths", "new_cases"], _tasks(daily_reports(spark, source_dir)))
+    return curves.best_delays(both, max_delay=max_delay)
 
 
 CASE_DEATH_DELAY_SQL = with_ctes(DATED_DAILY_CTE, DAILY_CURRENT_CTE, COMPARABLE_DAYS_CTE) + f"""

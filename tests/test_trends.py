@@ -1,6 +1,7 @@
 """Histories, curves, waves, groups, coverage and rates, worked out by hand on
 made-up reports."""
 
+import functools
 import itertools
 import math
 from datetime import date, datetime, timedelta
@@ -16,6 +17,7 @@ from epilake.operators.stats import mortality_vs_vaccination_points
 from epilake.operators.upsert import daily_current, daily_current_candidates, vaccination_current, vaccination_current_candidates
 from epilake.plans.upkeep import merge_daily_history
 from epilake.sources.snapshots import read_snapshot
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tests.feeds import daily_feed, population_feed, vaccination_feed
 
@@ -245,6 +247,45 @@ def test_days_are_sorted_in_as_many_tasks_as_asked_for(spark):
     assert sorted(days.collect()) == sorted(curves.comparable_days(current).collect())
 
 
+def test_curves_of_two_values_share_their_shuffles(spark, capsys):
+    def report(day, cases, deaths, area=None, country="Aland", code="AL", at=0):
+        return (f"2024-01-{day:02}", country, "EURO", deaths, cases, 0, 0, area, DAY + timedelta(days=at), code)
+
+    feed = daily_feed(spark, [
+        report(1, 3, None), report(4, 6, 9), report(4, 6, 9), report(5, None, 4), report(5, None, None, at=-1), report(7, 8, None),
+        report(5, 5, 1, "N"), report(12, 7, 7, "N"), report(12, 1, 2, "N", "Åland"), report(2, 5, None, country="Nodeath", code="ND"),
+    ])
+    current = daily_current(daily_current_candidates(feed))
+    both = curves.comparable_days(current, ["new_deaths", "new_cases"]).persist()
+    for value in ("new_deaths", "new_cases"):
+        alone = curves.comparable_days(current, value).orderBy("country_code", "date").collect()
+        beside = both.where(F.col(value).isNotNull()).select("country_code", "date", value, f"{value}_7d")
+        for one, other in zip(alone, beside.orderBy("country_code", "date").collect(), strict=True):
+            assert one[:2] == other[:2] and one[2:] == pytest.approx(other[2:])
+    both.unpersist()
+    capsys.readouterr()
+    curves.best_delays(curves.comparable_days(current, ["new_deaths", "new_cases"])).explain()
+    # One for the current rows, one by unit and one by country.
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 3
+
+
+def test_delays_are_the_same_from_one_table_of_curves_and_from_two(spark):
+    first = date(2021, 1, 1)
+    cases = [100 + 10 * (n * n % 17) for n in range(60)]
+    deaths, names = [0] * 5 + [c / 50 for c in cases[:-5]], ["country_code", "date"]
+
+    def all_codes(values, name, *codes):
+        return functools.reduce(DataFrame.union, [named_curve(spark, code, first, values, name) for code in codes])
+
+    apart = all_codes(deaths, "new_deaths", "AA", "BB", None), all_codes(cases, "new_cases", "AA", "CC", None)
+    renamed = [x.withColumnRenamed("average_7d", f"{x.columns[2]}_7d") for x in apart]
+    both = renamed[0].unionByName(renamed[1], allowMissingColumns=True).groupBy(names).agg(
+        *[F.max(c).alias(c) for x in renamed for c in x.columns[2:]]
+    )
+    found = [sorted(map(tuple, x.collect()), key=str) for x in (curves.best_delays(*apart), curves.best_delays(both))]
+    assert found[0] == found[1] and [x[:2] for x in found[0]] == [("AA", 18), ("BB", 0), (None, 0)]
+
+
 def test_profiles_go_through_the_days_once(spark):
     read = spark.sparkContext.accumulator(0)
 

monthly_deaths_nowcast: build the history once and with one shuffle

Symptom: The job shuffled each daily row four times to estimate a few thousand monthly figures.
Evidence: Over 3.6 million daily rows it wrote and read 665 MB of shuffle data. The whole history was built a second time only to find its first month, and each time it was shuffled by arrival and again by report.
Fix: The monthly changes, a few rows per month, are stored once and used for both. with_periods brings the rows of a report together before it chooses among them, so its windows need no second shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1071 -> 523 s, shuffle 9.02 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 1.74 -> 0.99 GB, longest task 27 -> 17 s, peak JVM execution memory of a task 537 -> 403 MB; at 6 GB of input CPU 4689 -> 1984 s, shuffle 56.03 -> 11.56 GB, spill 0.00 -> 0.00 GB, read 10.37 -> 5.92 GB, longest task 30 -> 13 s, peak JVM execution memory of a task 638 -> 403 MB; with hot keys, at 1 GB of input CPU 975 -> 518 s, shuffle 9.14 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 1.73 -> 0.99 GB, longest task 24 -> 14 s, peak JVM execution memory of a task 537 -> 403 MB.

@@ -25,7 +25,8 @@ def with_periods(arrivals: DataFrame) -> DataFrame:
     the current-row table.  Columns beyond those of that table are dropped, so
     stored history rows can be passed in again together with new ones.
     """
-    rows = arrivals.select(*DAILY_CURRENT_COLUMNS)
+    # One shuffle brings a unit's rows together for the choice and for its periods.
+    rows = arrivals.select(*DAILY_CURRENT_COLUMNS).repartition(*DAILY_KEY)
     counted = latest_per_key(rows, (*DAILY_KEY, "ingested_at"), DAILY_ORDER[1:])
     arrived = Window.partitionBy(*DAILY_KEY).orderBy("ingested_at")
     values = F.struct(*VERSIONED)

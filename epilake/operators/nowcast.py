@@ -29,8 +29,9 @@ def reported_by_month_end(versions: DataFrame, last_arrival: Column) -> DataFram
         F.struct(F.greatest(went, month).alias("seen"), F.when(F.col("valid_to").isNotNull(), -deaths).alias("step")),
     )
     changes = versions.select(month.alias("month"), F.inline(steps)).where("step IS NOT NULL").groupBy("month", "seen")
-    changes = changes.agg(F.sum("step").alias("step"))
-    first = versions.select(F.min(month)).scalar()
+    # Used twice, and a few rows per month beside the whole history.
+    changes = changes.agg(F.sum("step").alias("step")).checkpoint()
+    first = changes.select(F.min("month")).scalar()
     span = versions.sparkSession.range(1).select(F.explode(F.sequence(first, _month(utc_date(last_arrival)))).alias("month"))
     cells = span.withColumn("seen", F.explode(F.sequence("month", _month(utc_date(last_arrival)))))
     by_end = Window.partitionBy("month").orderBy("seen")

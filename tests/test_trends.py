@@ -74,6 +74,27 @@ def test_history_gives_back_every_past_state(spark):
         assert sorted(in_force(history, moment).select(columns).collect(), key=str) == sorted(then.select(columns).collect(), key=str)
 
 
+def test_history_takes_one_shuffle(spark, capsys):
+    rows = daily_current_candidates(arrivals(spark, ("2024-01-01", 1, 1), ("2024-01-01", 1, 1), ("2024-01-01", 2, 1, "North")))
+    merge_history(None, rows).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+
+
+def test_nowcast_goes_through_the_history_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    history = versions(merge_history(None, daily_current_candidates(arrivals(spark, ("2024-01-05", 1, 9), ("2024-03-05", None, 70)))))
+    watched = history.mapInArrow(seen, history.schema)
+    found = reported_by_month_end(watched, F.lit(DAY + timedelta(days=95))).where("dated").collect()
+    assert read.value == 2
+    assert sorted((r.month % 12 + 1, r.seen % 12 + 1, r.reported) for r in found) == [(1, 1, 1), (1, 2, 1), (1, 3, 1), (1, 4, 1), (3, 3, 0), (3, 4, 0)]
+
+
 def test_nowcast_multiplies_the_growth_of_earlier_months(spark):
     # January grows from 10 to 20 in February; so February's 30 should become 60.
     feed = arrivals(

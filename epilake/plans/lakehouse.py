@@ -43,6 +43,7 @@ from epilake.sources.tables import (
     csv_export,
     csv_read_back,
     describe_tables,
+    path_exists,
     read_table,
     table_path,
     write_table,
@@ -115,6 +116,8 @@ def _missing(err: AnalysisException) -> bool:
 
 def read_manifest(spark: SparkSession, root: str) -> dict[str, dict]:
     """Latest manifest entry per table (empty before the first write)."""
+    if not path_exists(spark, f"{root}/{MANIFEST}"):
+        return {}
     try:
         entries = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{root}/{MANIFEST}/*")
         latest = entries.groupBy("table_name").agg(

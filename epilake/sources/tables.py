@@ -8,7 +8,7 @@ stage reads the stored zone before it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructField, TimestampType
 
@@ -23,13 +23,23 @@ def table_path(root: str, zone: str, name: str) -> str:
     return f"{root.rstrip('/')}/{zone}/{name}"
 
 
+def _located(spark: SparkSession, path: str) -> tuple:
+    """The path and its file system."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return path, path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+
 def _qualified(spark: SparkSession, path: str) -> str:
     """The path with its file system and, if it was relative, the folder it starts from."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    path, system = _located(spark, path)
     return system.makeQualified(path).toUri().toString().rstrip("/")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    path, system = _located(spark, path)
+    return system.exists(path)
+
+
 def write_table(
     df: DataFrame,
     root: str,
@@ -39,7 +49,8 @@ def write_table(
     partition_by: list[str] | None = None,
 ) -> int:
     """Replace the zone table ``<root>/<zone>/<name>`` with ``df``; returns the
-    number of rows written (for Parquet, counted from the new files' footers).
+    number of rows written.  For Parquet they are counted from the new files'
+    footers, for other formats while they are written, which saves a second read.
 
     Fails if ``df`` reads the very table it would replace.
     """
@@ -50,10 +61,17 @@ def write_table(
     if partition_by:
         # Few partition folders per task; adaptive execution splits large ones.
         df = df.hint("rebalance", *partition_by)
+    # Parquet does without: after its first Observation, a session logs an error
+    # for every later read that fails, also where the failure is expected.
+    written = None if fmt == "parquet" else Observation()
+    if written:
+        df = df.observe(written, F.count(F.lit(1)).alias("rows"))
     writer = df.write.format(fmt).mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
+    if written:
+        return written.get["rows"]
     return read_table(df.sparkSession, root, zone, name, fmt).count()
 
 
